@@ -11,6 +11,10 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space as Python's str.strip() sees it: Unicode white space plus the
+# ASCII file, group, record and unit separators.
+_WS = r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
 
 def _strip_marks(text: str) -> str:
     decomposed = unicodedata.normalize("NFKD", text)
@@ -22,10 +26,12 @@ def _decomposition_tables() -> tuple[str, str, list[tuple[str, str]]]:
     differs from themselves, generated from ``unicodedata``.
 
     Ranges: Latin-1 Supplement and Latin Extended-A/B, spacing modifiers,
-    super- and subscripts, and the Latin ligatures. Single-character results
+    Latin Extended Additional, super- and subscripts, letter-like symbols,
+    the Latin ligatures and the full-width forms. Single-character results
     go to a ``translate`` table, longer ones to ``replace`` calls.
     """
-    ranges = [(0x00A0, 0x0250), (0x02B0, 0x0300), (0x2070, 0x20A0), (0xFB00, 0xFB07)]
+    ranges = [(0x00A0, 0x0250), (0x02B0, 0x0300), (0x1E00, 0x1F00), (0x2070, 0x20A0),
+              (0x2100, 0x2190), (0xFB00, 0xFB07), (0xFF01, 0xFF5F)]
     src, dst, multi = [], [], []
     for lo, hi in ranges:
         for code in range(lo, hi):
@@ -46,12 +52,12 @@ _DECOMP_FROM, _DECOMP_TO, _DECOMP_MULTI = _decomposition_tables()
 
 def strip_ws(col: Column) -> Column:
     """Remove white space (tabs and newlines included) at both ends."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, f"^{_WS}+|{_WS}+$", "")
 
 
 def strip_accents(col: Column) -> Column:
     """Compatibility-decompose Latin text and drop combining marks."""
-    out = col
+    out = F.regexp_replace(col, r"\p{M}+", "")
     for ch, rep in _DECOMP_MULTI:
         out = F.replace(out, F.lit(ch), F.lit(rep))
     return F.translate(out, _DECOMP_FROM, _DECOMP_TO)
@@ -62,7 +68,7 @@ def fold_key(col: Column) -> Column:
 
     Used as an equi-join key so name matching stays a hash join.
     """
-    return F.lower(strip_accents(F.trim(col)))
+    return F.lower(strip_accents(strip_ws(col)))
 
 
 def pollutant_code(label: Column, delimiter: str = "(") -> Column:
