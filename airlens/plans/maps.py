@@ -46,3 +46,48 @@ def color_ramp(spark, folder):
 
 def color_classes(spark, folder, low: float = 10.0, high: float = 50.0, classes: int = 5):
     return rs.color_classes(study.idw_surface(spark, folder), low, high, classes)
+
+
+# Map products ---------------------------------------------------------------
+
+def _calendar(spark, folder):
+    from airlens.operators import products as pr
+    return pr.map_calendar(read_table(spark, folder, "readings"))
+
+
+def rasterize_surface(spark, folder, width: int = 1000, height: int = 1000):
+    from airlens.operators import products as pr
+    grid, bounds = study._grid(spark, folder)
+    pixels = pr.pixel_cells(spark, grid, bounds, width, height, study.GRID_SIZE)
+    return pr.rasterize(study.idw_surface(spark, folder), pixels)
+
+
+def map_image_render(spark, folder, pixels_per_cell: int = 4):
+    from airlens.operators import products as pr
+    grid, _ = study._grid(spark, folder)
+    surface = study.idw_surface(spark, folder)
+    plotted = surface.where(surface.pollutant.isin(*study.rd.PLOTTED_POLLUTANTS))
+    return pr.map_images(plotted, grid, study.daily_scale(spark, folder), pr.fixed_scale(spark),
+                         pixels_per_cell)
+
+
+def surface_geojson_export(spark, folder):
+    from airlens.operators import products as pr
+    return pr.geojson_summary(study.idw_surface(spark, folder))
+
+
+def daily_sample_export(spark, folder):
+    from airlens.operators import products as pr
+    return pr.daily_sample_rows(study.station_daily_mean(spark, folder))
+
+
+def map_publish_keys(spark, folder):
+    from airlens.operators import products as pr
+    return pr.map_publish_keys(_calendar(spark, folder), study.daily_scale(spark, folder),
+                               pr.fixed_scale(spark))
+
+
+def daily_surface_build(spark, folder):
+    from airlens.operators import products as pr
+    return pr.surface_status(_calendar(spark, folder), study.idw_surface(spark, folder),
+                             study.daily_scale(spark, folder))
