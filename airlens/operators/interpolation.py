@@ -168,3 +168,149 @@ SELECT pollutant, day, cell_id,
             ELSE sum(z * pow(d2, -{power / 2.0})) / sum(pow(d2, -{power / 2.0})) END AS value
 FROM d GROUP BY ALL
 """
+
+
+# Fitted surfaces: ordinary kriging and thin-plate splines ---------------------------
+#
+# Each surface has one sample per station, so its linear system is small
+# (stations + 3 unknowns at most). It is solved once per surface inside
+# ``applyInPandas`` (one group = one surface's samples), returning the
+# coefficients of a kernel expansion. Grid values are then folded from those
+# coefficients with the same tiled equi-join as the inverse-distance surface.
+
+COEFF_SCHEMA = ("pollutant string, day date, terms array<struct<x:double,y:double,c:double>>, "
+                "a0 double, ax double, ay double, sill double, fit_param double")
+
+
+def coincident_means(daily_means: DataFrame) -> DataFrame:
+    """One sample per (pollutant, day, x, y): coincident stations averaged."""
+    rows = daily_means.where(F.col("mean").isNotNull())
+    return rows.groupBy("pollutant", "day", "x", "y").agg(F.avg("mean").alias("z"))
+
+
+def spherical(h, nugget: float, sill, rng: float):
+    """Spherical variogram: 0 at h = 0, nugget + (sill − nugget)(1.5 h/a −
+    0.5 (h/a)³) below the range a, sill beyond. Works on NumPy arrays and on
+    Spark columns."""
+    import numpy as _np
+    if isinstance(h, _np.ndarray):
+        r = _np.minimum(h / rng, 1.0)
+        g = nugget + (sill - nugget) * (1.5 * r - 0.5 * r ** 3)
+        return _np.where(h == 0, 0.0, g)
+    a = rng if isinstance(rng, Column) else F.lit(rng)
+    r = F.least(h / a, F.lit(1.0))
+    g = F.lit(nugget) + (sill - F.lit(nugget)) * (F.lit(1.5) * r - F.lit(0.5) * r * r * r)
+    return F.when(h == 0, F.lit(0.0)).otherwise(g)
+
+
+def kriging_coefficients(samples: DataFrame, sill: float | None = None, rng: float = 20_000.0,
+                         nugget: float = 0.0) -> DataFrame:
+    """Dual ordinary-kriging coefficients per surface: value(p) =
+    Σ cᵢ γ(|p − xᵢ|) + a0, from [Γ 1; 1ᵀ 0][c; a0] = [z; 0]. Without a
+    ``sill`` each surface uses its samples' variance (1 when that is 0).
+    Groups with fewer than 2 samples or a singular system give no row."""
+    import numpy as np
+    import pandas as pd
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = len(pdf)
+        if n < 2:
+            return pd.DataFrame(columns=["pollutant", "day", "terms", "a0", "ax", "ay", "sill", "fit_param"])
+        x, y, z = (pdf[c].to_numpy(dtype=float) for c in ("x", "y", "z"))
+        s = sill if sill is not None else float(np.var(z, ddof=1))
+        if not s > 0:
+            s = 1.0
+        d = np.hypot(x[:, None] - x[None, :], y[:, None] - y[None, :])
+        a = np.ones((n + 1, n + 1))
+        a[:n, :n] = spherical(d, nugget, s, rng)
+        a[n, n] = 0.0
+        rhs = np.concatenate([z, [0.0]])
+        if np.linalg.cond(a) > 1e12:
+            return pd.DataFrame(columns=["pollutant", "day", "terms", "a0", "ax", "ay", "sill", "fit_param"])
+        sol = np.linalg.solve(a, rhs)
+        terms = [{"x": float(xi), "y": float(yi), "c": float(ci)} for xi, yi, ci in zip(x, y, sol[:n])]
+        return pd.DataFrame({"pollutant": [pdf["pollutant"].iloc[0]], "day": [pdf["day"].iloc[0]],
+                             "terms": [terms], "a0": [float(sol[n])], "ax": [0.0], "ay": [0.0],
+                             "sill": [s], "fit_param": [rng]})
+
+    return samples.groupBy("pollutant", "day").applyInPandas(solve, COEFF_SCHEMA)
+
+
+def _tps_kernel(r):
+    import numpy as _np
+    with _np.errstate(divide="ignore", invalid="ignore"):
+        return _np.where(r > 0, r * r * _np.log(r), 0.0)
+
+
+def spline_coefficients(samples: DataFrame, scale: float = 1000.0,
+                        lambdas=tuple(10.0 ** k for k in range(-8, 5))) -> DataFrame:
+    """Thin-plate spline per surface, value(p) = Σ cᵢ φ(|p − xᵢ|) + a0 +
+    ax·x + ay·y with φ(r) = r² log r (coordinates in units of ``scale``).
+    The smoothing λ minimises generalised cross-validation,
+    GCV(λ) = n‖(I − A)z‖² / tr(I − A)², over the ``lambdas`` grid. Needs
+    three samples not on one line; other groups give no row."""
+    import numpy as np
+    import pandas as pd
+    empty = ["pollutant", "day", "terms", "a0", "ax", "ay", "sill", "fit_param"]
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = len(pdf)
+        if n < 3:
+            return pd.DataFrame(columns=empty)
+        x, y = pdf["x"].to_numpy(float) / scale, pdf["y"].to_numpy(float) / scale
+        z = pdf["z"].to_numpy(float)
+        t = np.column_stack([np.ones(n), x, y])
+        if np.linalg.matrix_rank(t) < 3:
+            return pd.DataFrame(columns=empty)
+        k = _tps_kernel(np.hypot(x[:, None] - x[None, :], y[:, None] - y[None, :]))
+        best = None
+        for lam in lambdas:
+            a = np.zeros((n + 3, n + 3))
+            a[:n, :n] = k + n * lam * np.eye(n)
+            a[:n, n:] = t
+            a[n:, :n] = t.T
+            try:
+                inv = np.linalg.inv(a)
+            except np.linalg.LinAlgError:
+                continue
+            # Hat matrix: fitted = [K T] · inv[:, :n] · z
+            hat = np.hstack([k, t]) @ inv[:, :n]
+            resid = z - hat @ z
+            denom = (n - np.trace(hat)) ** 2
+            # An interpolating fit (λ = 0) leaves GCV undefined; it is kept
+            # only when no smoothing value gives a finite score.
+            gcv = n * float(resid @ resid) / denom if denom > 1e-12 else float("inf")
+            if best is None or gcv < best[0]:
+                sol = inv @ np.concatenate([z, np.zeros(3)])
+                best = (gcv, lam, sol)
+        if best is None:
+            return pd.DataFrame(columns=empty)
+        _, lam, sol = best
+        terms = [{"x": float(xi), "y": float(yi), "c": float(ci)} for xi, yi, ci in zip(x, y, sol[:n])]
+        return pd.DataFrame({"pollutant": [pdf["pollutant"].iloc[0]], "day": [pdf["day"].iloc[0]],
+                             "terms": [terms], "a0": [float(sol[n])], "ax": [float(sol[n + 1])],
+                             "ay": [float(sol[n + 2])], "sill": [0.0], "fit_param": [lam]})
+
+    return samples.groupBy("pollutant", "day").applyInPandas(solve, COEFF_SCHEMA)
+
+
+def kriging_surface(coeffs: DataFrame, grid: DataFrame, nugget: float = 0.0, n_tiles: int = 64) -> DataFrame:
+    cells = _surface_cells(coeffs, grid, n_tiles)
+    total = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["c"] * spherical(
+        F.sqrt((t["x"] - F.col("cx")) * (t["x"] - F.col("cx")) + (t["y"] - F.col("cy")) * (t["y"] - F.col("cy"))),
+        nugget, F.col("sill"), F.col("fit_param")))
+    return cells.select("pollutant", "day", "cell_id", (total + F.col("a0")).alias("value"))
+
+
+def spline_surface(coeffs: DataFrame, grid: DataFrame, scale: float = 1000.0, n_tiles: int = 64) -> DataFrame:
+    cells = _surface_cells(coeffs, grid, n_tiles)
+    px, py = F.col("cx") / scale, F.col("cy") / scale
+
+    def phi(t):
+        r = F.sqrt((t["x"] - px) * (t["x"] - px) + (t["y"] - py) * (t["y"] - py))
+        return F.when(r > 0, r * r * F.log(r)).otherwise(F.lit(0.0))
+
+    total = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["c"] * phi(t))
+    value = total + F.col("a0") + F.col("ax") * px + F.col("ay") * py
+    return cells.select("pollutant", "day", "cell_id", value.alias("value"),
+                        F.col("fit_param").alias("smoothing"))

@@ -205,3 +205,34 @@ def visit_pseudonyms(spark, folder):
 def visit_staging_load(spark, folder):
     good, _rejects = vs.staging_clean(_t(spark, folder, "visits"))
     return good
+
+
+# Geocoding ------------------------------------------------------------------
+
+def geocode_results(spark, folder):
+    from airlens.operators.geocode import geocode_results as results
+    return results(_t(spark, folder, "geocoder_responses"))
+
+
+def geocoded_points(spark, folder):
+    from airlens.operators.geocode import geocoded_points as points
+    return points(_t(spark, folder, "geocoder_responses"))
+
+
+# Fitted surfaces --------------------------------------------------------------
+
+def kriging_surface(spark, folder, sill=None, range_m: float = 20_000.0, nugget: float = 0.0):
+    grid, _ = _grid(spark, folder)
+    samples = ip.coincident_means(station_daily_mean(spark, folder))
+    coeffs = ip.kriging_coefficients(samples, sill, range_m, nugget)
+    return ip.kriging_surface(coeffs, grid, nugget)
+
+
+def spline_surface(spark, folder):
+    grid, _ = _grid(spark, folder)
+    samples = ip.coincident_means(station_daily_mean(spark, folder))
+    return ip.spline_surface(ip.spline_coefficients(samples), grid)
+
+
+def visit_month_promotion(spark, folder):
+    return vs.promotion_rows(_t(spark, folder, "visits"))
