@@ -91,8 +91,12 @@ def page_readings(pages: DataFrame) -> DataFrame:
     """Reading rows of the good, latest pages: page_id, row_no, day, hour,
     station_code, station_name, parameter_name, unit, hourly_mean, valid."""
     judged = page_outcome(pages).where(F.col("outcome") == "good").select("page_id")
-    good = latest_pages(pages).join(judged, "page_id", "left_semi")
-    rows = _data_rows(good)
+    return page_rows(latest_pages(pages).join(judged, "page_id", "left_semi"))
+
+
+def page_rows(pages: DataFrame) -> DataFrame:
+    """Reading rows of the given pages' data tables, columns found by label."""
+    rows = _data_rows(pages)
 
     def field(label):
         pos = F.array_position(F.col("header"), F.lit(label))

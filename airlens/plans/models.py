@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from airlens.session import cut_lineage
+
 from airlens.operators import models as md
 from airlens.plans import study
 
@@ -20,7 +22,7 @@ TRAIN_PARTITIONS = 8
 
 
 def _table(spark, folder):
-    return study.admission_training_table(spark, folder).checkpoint()
+    return cut_lineage(study.admission_training_table(spark, folder))
 
 
 def standardize_features(spark, folder):
@@ -48,7 +50,7 @@ def admission_neural_regressor(spark, folder, seed: int = 42):
     rows = table.join(split, "location_id")
     stats = md.scaling_stats(rows.where(F.col("split") == "train"))
     scaled = md.standardize(rows, stats).join(rows.select("location_id", "admitted", "split"), "location_id")
-    scaled = scaled.repartition(TRAIN_PARTITIONS, "location_id").checkpoint()
+    scaled = cut_lineage(scaled.repartition(TRAIN_PARTITIONS, "location_id"))
     weights = md.fit_neural_regressor(scaled.where(F.col("split") == "train"), seed=seed)
     test = md.neural_predictions(scaled.where(F.col("split") == "test"), weights)
     mse = test.agg(F.avg((F.col("prediction") - F.col("admitted")) ** 2)).first()[0]

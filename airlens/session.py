@@ -39,3 +39,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set for this session")
     return value.rstrip("/")
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def cut_lineage(df, required: bool = False):
+    """Materialise ``df`` and cut its lineage.
+
+    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written
+    there by ``checkpoint()``: later actions read them back, and a lost
+    executor does not replay the plan. Without one the rows are persisted to
+    executor memory and disk instead, which keeps the plan correct but does
+    not cut the lineage; ``required`` makes that case an error, for callers
+    that go on to overwrite the tables the rows were read from.
+    """
+    from pyspark import StorageLevel
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            spark.sparkContext.setCheckpointDir(folder)
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    if required:
+        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
