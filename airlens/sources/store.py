@@ -1,14 +1,20 @@
-"""Parquet stores that are updated in place by key, safely and repeatably.
-
-Spark cannot overwrite a path it is reading in the same job, and a job may
-be stopped between two writes. The helpers here therefore:
-
-* replace whole partitions with dynamic partition overwrite, so only the
-  partitions a change touches are rewritten;
-* cut the lineage of a merged result with ``checkpoint()`` (written to the
-  session's shared checkpoint folder) before overwriting what it was read
-  from;
-* make every write idempotent: replaying it gives the same files.
+"""Parquet stores that are updated by key, safely and repeatably, without
+deleting anything.
+
+Spark cannot overwrite a path it is reading in the same job, a job may be
+stopped between two writes, and a store handed to the library belongs to
+its owner, so nothing here removes files. Two layouts are used:
+
+* **append-only tables** (``append_new``): rows are appended after an anti
+  join on their key, so a rerun after a stop appends nothing twice;
+* **versioned tables** (``replace_by_key``): every change is written as a
+  new ``version=N`` folder holding the complete new content of each
+  partition it touches. Readers (``read_latest``) keep, per partition, the
+  rows of its newest version. A failed write commits no files, so it is
+  invisible, and a replayed change writes the same content again.
+
+Merged results are cut from their lineage with ``checkpoint()`` (in the
+session's shared checkpoint folder) before they are written.
 """
 
 from __future__ import annotations
@@ -18,21 +24,25 @@ from pyspark.sql import functions as F
 
 from airlens.session import cut_lineage
 
+VERSION = "version"
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one data file (Hadoop file system).
 
-    Dynamic partition overwrites leave no ``_SUCCESS`` marker, so the check
-    looks for visible files below the folder instead."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds at least one visible data file."""
+    fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return False
+    root_depth = len(hpath.toUri().getPath().rstrip("/").split("/"))
     files = fs.listFiles(hpath, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith((".", "_")):
+        segments = files.next().getPath().toUri().getPath().split("/")[root_depth:]
+        if not any(seg.startswith(("_", ".")) for seg in segments):
             return True
     return False
 
@@ -41,29 +51,7 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if exists(spark, path) else None
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions present in ``df``; others stay."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
-
-
-def replace_by_key(spark: SparkSession, incoming: DataFrame, path: str, partition_cols: list[str],
-                   key_cols: list[str]) -> None:
-    """Upsert whole rows: in each partition ``incoming`` touches, stored rows
-    whose key is incoming are replaced by the incoming rows; keys that are
-    not incoming are carried over. Rows of untouched partitions are not
-    read or written."""
-    stored = read_or_none(spark, path)
-    if stored is not None:
-        touched = incoming.select(*partition_cols).distinct()
-        kept = stored.join(touched, partition_cols, "left_semi")\
-            .join(incoming.select(*key_cols).distinct(), key_cols, "left_anti")
-        merged = kept.unionByName(incoming.select(*stored.columns))
-        merged = cut_lineage(merged, required=True)
-    else:
-        merged = incoming
-    overwrite_partitions(merged, path, partition_cols)
-
+# Append-only tables ------------------------------------------------------------
 
 def append_new(spark: SparkSession, incoming: DataFrame, path: str, key_cols: list[str],
                partition_cols: list[str] | None = None) -> DataFrame:
@@ -77,3 +65,70 @@ def append_new(spark: SparkSession, incoming: DataFrame, path: str, key_cols: li
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
     return fresh
+
+
+# Versioned tables ------------------------------------------------------------------
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{VERSION}="):
+            if exists(spark, status.getPath().toString()):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame | None:
+    """Current content: per partition, the rows of its newest version."""
+    versions = _versions(spark, path)
+    if not versions:
+        return None
+    every = spark.read.option("basePath", path).parquet(
+        *[f"{path.rstrip('/')}/{VERSION}={v}" for v in versions])
+    if partition_cols:
+        newest = every.groupBy(*partition_cols).agg(F.max(VERSION).alias(VERSION))
+        every = every.join(newest, [*partition_cols, VERSION], "left_semi")
+    else:
+        every = every.where(F.col(VERSION) == F.lit(versions[-1]))
+    return every.drop(VERSION)
+
+
+def write_version(spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str]) -> int:
+    """Write ``content`` as the next version; returns its number."""
+    done = _versions(spark, path)
+    version = (done[-1] + 1) if done else 1
+    writer = content.write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+    return version
+
+
+def replace_by_key(spark: SparkSession, incoming: DataFrame, path: str, partition_cols: list[str],
+                   key_cols: list[str]) -> int:
+    """Upsert whole rows: each partition ``incoming`` touches gets a new
+    version holding its stored rows whose key is not incoming plus the
+    incoming rows. Partitions not touched are neither read nor written."""
+    stored = read_latest(spark, path, partition_cols)
+    if stored is not None:
+        kept = stored
+        if partition_cols:
+            kept = kept.join(incoming.select(*partition_cols).distinct(), partition_cols, "left_semi")
+        kept = kept.join(incoming.select(*key_cols).distinct(), key_cols, "left_anti")
+        merged = kept.unionByName(incoming.select(*stored.columns))
+    else:
+        merged = incoming
+    merged = cut_lineage(merged, required=True)
+    if partition_cols:
+        merged = merged.repartition(*partition_cols)
+    return write_version(spark, merged, path, partition_cols)
+
+
+def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str]) -> int:
+    """New version holding exactly the partitions present in ``content``."""
+    content = cut_lineage(content, required=True)
+    return write_version(spark, content.repartition(*partition_cols), path, partition_cols)
