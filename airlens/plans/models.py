@@ -35,13 +35,16 @@ def random_split(spark, folder, seed: int = 42):
     return md.random_split(study.admission_training_table(spark, folder), seed)
 
 
-def admission_naive_bayes(spark, folder):
+def scored_naive_bayes(spark, folder):
+    """Scored rows of the December window with all training-table columns."""
     table = _table(spark, folder)
     train = table.where(md.in_window(F.col("visit_day"), md.TRAIN_WINDOW))
     score = table.where(md.in_window(F.col("visit_day"), md.SCORE_WINDOW))
-    model = md.fit_naive_bayes(train)
-    scored = md.naive_bayes_scores(score, model)
-    return scored.select("location_id", "admitted", "prediction", "p_admit")
+    return md.naive_bayes_scores(score, md.fit_naive_bayes(train))
+
+
+def admission_naive_bayes(spark, folder):
+    return scored_naive_bayes(spark, folder).select("location_id", "admitted", "prediction", "p_admit")
 
 
 def admission_neural_regressor(spark, folder, seed: int = 42):

@@ -87,7 +87,7 @@ def read_latest(spark: SparkSession, path: str, partition_cols: list[str]) -> Da
     versions = _versions(spark, path)
     if not versions:
         return None
-    every = spark.read.option("basePath", path).parquet(
+    every = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(
         *[f"{path.rstrip('/')}/{VERSION}={v}" for v in versions])
     if partition_cols:
         newest = every.groupBy(*partition_cols).agg(F.max(VERSION).alias(VERSION))
@@ -119,7 +119,8 @@ def replace_by_key(spark: SparkSession, incoming: DataFrame, path: str, partitio
         if partition_cols:
             kept = kept.join(incoming.select(*partition_cols).distinct(), partition_cols, "left_semi")
         kept = kept.join(incoming.select(*key_cols).distinct(), key_cols, "left_anti")
-        merged = kept.unionByName(incoming.select(*stored.columns))
+        # New columns are allowed: rows carried over get nulls in them.
+        merged = kept.unionByName(incoming, allowMissingColumns=True)
     else:
         merged = incoming
     merged = cut_lineage(merged, required=True)
