@@ -56,11 +56,19 @@ def strip_ws(col: Column) -> Column:
 
 
 def strip_accents(col: Column) -> Column:
-    """Compatibility-decompose Latin text and drop combining marks."""
-    out = F.regexp_replace(col, r"\p{M}+", "")
+    """Drop accents: combining marks removed and precomposed letters mapped
+    to their base letter by one ``translate`` (one pass over the text)."""
+    return F.translate(F.regexp_replace(col, r"\p{M}+", ""), _DECOMP_FROM, _DECOMP_TO)
+
+
+def compatibility_fold(col: Column) -> Column:
+    """NFKD-style folding without marks, including the characters that
+    expand to several (ligatures, fractions, letter-like symbols). The
+    expansions only run on text holding a non-ASCII character."""
+    out = col
     for ch, rep in _DECOMP_MULTI:
         out = F.replace(out, F.lit(ch), F.lit(rep))
-    return F.translate(out, _DECOMP_FROM, _DECOMP_TO)
+    return F.when(col.rlike(r"[^\x00-\x7F]"), strip_accents(out)).otherwise(col)
 
 
 def fold_key(col: Column) -> Column:
@@ -88,7 +96,7 @@ def slugify(col: Column) -> Column:
 
     'Área (km²)' gives 'area_km2'.
     """
-    folded = F.lower(strip_accents(col))
+    folded = F.lower(compatibility_fold(col))
     return F.regexp_replace(F.regexp_replace(folded, "[^a-z0-9]+", "_"), "^_+|_+$", "")
 
 

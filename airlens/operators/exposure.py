@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from airlens.functions.dates import day_first_date, season_flags
 from airlens.functions.text import fold_key
 from airlens.operators.geometry import grid_cell_of
-from airlens.operators.interpolation import idw_value
+from airlens.operators.interpolation import idw_at
 from airlens.operators.readings import PLOTTED_POLLUTANTS
 from airlens.operators.visits import dated_visits, severity_columns
 
@@ -36,39 +36,49 @@ def trusted_locations(locations: DataFrame, min_accuracy: int = 8) -> DataFrame:
         .select("location_id", "visit_id", "x", "y", "accuracy")
 
 
-def surfaces_available(surfaces: DataFrame, pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
-    return surfaces.where(F.col("pollutant").isin(*pollutants))
+def surface_keys(samples: DataFrame, pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
+    """(pollutant, day) of every surface that exists: at least one sample."""
+    return samples.where(F.col("pollutant").isin(*pollutants)).select("pollutant", "day").distinct()
 
 
-def exposure_candidates(trusted: DataFrame, visits: DataFrame, surfaces: DataFrame,
-                        pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
+def exposure_candidates(trusted: DataFrame, visits: DataFrame, keys: DataFrame) -> DataFrame:
     """Trusted locations of dated visits paired with every existing surface
-    of the visit day. Carries the surface samples for the fold."""
+    of the visit day. The surface keys are a few rows per day, so adaptive
+    execution broadcasts them from their measured size."""
     located = trusted.join(dated_visits(visits), "visit_id")
-    avail = surfaces_available(surfaces, pollutants).select(
-        "pollutant", F.col("day").alias("visit_day"), "samples")
-    return located.join(avail, "visit_day")
+    return located.join(keys.select("pollutant", F.col("day").alias("visit_day")), "visit_day")
 
 
-def _value_at_cell(rows: DataFrame, grid: DataFrame, bounds, size: float, power: float) -> DataFrame:
-    celled = grid_cell_of(rows, grid, bounds, size)
-    centres = grid.select("cell_id", F.col("cx").alias("_cx"), F.col("cy").alias("_cy"))
-    joined = celled.join(centres, "cell_id", "left")
-    value = F.when(F.col("matched"),
-                   F.coalesce(idw_value(F.col("samples"), F.col("_cx"), F.col("_cy"), power), F.lit(0.0)))\
-        .otherwise(F.lit(0.0))
-    has_value = F.col("matched") & idw_value(F.col("samples"), F.col("_cx"), F.col("_cy"), power).isNotNull()
-    return joined.withColumn("value", value).withColumn("matched", F.coalesce(has_value, F.lit(False)))
-
+def values_at_locations(rows: DataFrame, day_col: str, samples: DataFrame, grid: DataFrame, bounds,
+                        size: float, power: float) -> DataFrame:
+    """Add ``value`` and ``matched`` to rows holding x, y, pollutant and a
+    day: the surface value of the cell around the point, 0 and false
+    outside every cell or where the cell has no value.
 
-def visit_exposure(candidates: DataFrame, grid: DataFrame, bounds, size: float = 1000.0,
+    The cell of each point is found arithmetically; the surface is then
+    interpolated only at the distinct (pollutant, day, cell) targets the rows
+    need, and joined back on that key.
+    """
+    celled = grid_cell_of(rows, grid, bounds, size)
+    centres = grid.select("cell_id", "cx", "cy")
+    targets = celled.where("matched").select("pollutant", F.col(day_col).alias("day"), "cell_id").distinct()\
+        .join(centres, "cell_id")
+    values = idw_at(targets, samples, power).select(
+        "pollutant", F.col("day").alias(day_col), "cell_id", F.col("value").alias("_value"))
+    joined = celled.join(values, ["pollutant", day_col, "cell_id"], "left")
+    return joined.select(*[c for c in celled.columns if c != "matched"],
+                         F.coalesce(F.col("_value"), F.lit(0.0)).alias("value"),
+                         F.col("_value").isNotNull().alias("matched"))
+
+
+def visit_exposure(candidates: DataFrame, samples: DataFrame, grid: DataFrame, bounds, size: float = 1000.0,
                    power: float = 3.0, stored: DataFrame | None = None) -> DataFrame:
     """Same-day value per (location, pollutant); 0 and matched false outside
     the grid. Pairs already in ``stored`` are skipped before any work."""
     todo = candidates
     if stored is not None:
         todo = todo.join(stored.select("location_id", "pollutant"), ["location_id", "pollutant"], "left_anti")
-    valued = _value_at_cell(todo, grid, bounds, size, power)
+    valued = values_at_locations(todo, "visit_day", samples, grid, bounds, size, power)
     return valued.select("location_id", "pollutant", "visit_day", "value", "matched")
 
 
@@ -83,14 +93,12 @@ def oldest_candidates(candidates: DataFrame, n: int = 100_000) -> DataFrame:
                       "location_id", "visit_id", "visit_day", "pollutant")
 
 
-def lookback_exposure(trusted: DataFrame, lookback: DataFrame, surfaces: DataFrame, grid: DataFrame,
+def lookback_exposure(trusted: DataFrame, lookback: DataFrame, samples: DataFrame, grid: DataFrame,
                       bounds, size: float = 1000.0, power: float = 3.0,
                       pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
     """Value at each trusted location on each look-back day with a surface."""
-    rows = trusted.join(lookback, "visit_id")
-    avail = surfaces_available(surfaces, pollutants).select("pollutant", "day", "samples")
-    rows = rows.join(avail, "day")
-    valued = _value_at_cell(rows, grid, bounds, size, power)
+    rows = trusted.join(lookback, "visit_id").join(surface_keys(samples, pollutants), "day")
+    valued = values_at_locations(rows, "day", samples, grid, bounds, size, power)
     return valued.select("location_id", "pollutant", "offset", "day", "value", "matched")
 
 

@@ -124,15 +124,14 @@ def _cells_inside(spark: SparkSession, candidates: DataFrame, key_cols: list[str
 
 
 def square_grid(spark: SparkSession, boundaries: DataFrame, boundary_id: int = 1,
-                size: float = 1000.0) -> DataFrame:
+                size: float = 1000.0, bounds: tuple[float, float, float, float] | None = None) -> DataFrame:
     """Square cells of ``size`` metres over the boundary's box, kept when the
     centre is inside. cell_id = j × 1,000,000 + i; i runs east, j south.
 
     Candidate cells come from ``spark.range``, so generation is spread over
     tasks; the count depends on the box and the size, not on any data volume.
     """
-    min_x, _min_y, max_x, max_y = bounds_of(boundaries, boundary_id)
-    min_y = _min_y
+    min_x, min_y, max_x, max_y = bounds or bounds_of(boundaries, boundary_id)
     n_i = max(1, math.ceil((max_x - min_x) / size))
     n_j = max(1, math.ceil((max_y - min_y) / size))
     if n_i >= 1_000_000:

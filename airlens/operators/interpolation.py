@@ -63,12 +63,14 @@ def nearest(samples: Column, px: Column, py: Column, k: int) -> Column:
 
 
 def _surface_cells(surfaces: DataFrame, grid: DataFrame, n_tiles: int) -> DataFrame:
-    """Every (surface, cell) pair, produced by an equi-join on a tile number.
+    """Every (surface row, cell) pair, produced by an equi-join on a tile
+    number.
 
     Each surface row is copied once per tile and the copies are spread over
     an explicit number of partitions (explicit counts are not coalesced by
-    adaptive execution), so the fold over samples runs in many tasks even
-    though the surface table itself is tiny.
+    adaptive execution), so the work runs in many tasks even though the
+    surface table itself is tiny. The grid is broadcast: its size is fixed by
+    the boundary's box and the cell size, not by the data.
     """
     spark = surfaces.sparkSession
     tasks = max(n_tiles, spark.sparkContext.defaultParallelism * 2)
@@ -76,15 +78,46 @@ def _surface_cells(surfaces: DataFrame, grid: DataFrame, n_tiles: int) -> DataFr
                         F.pmod(F.xxhash64("cell_id"), F.lit(n_tiles)).cast("int").alias("_tile"))
     spread = surfaces.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias("_tile"))
     spread = spread.repartition(tasks, "_tile", "pollutant", "day")
-    return spread.join(tiled, "_tile").drop("_tile")
+    return spread.join(F.broadcast(tiled), "_tile").drop("_tile")
 
 
-def idw_surface(surfaces: DataFrame, grid: DataFrame, power: float = 3.0,
+def idw_samples(daily_means: DataFrame) -> DataFrame:
+    """Sample rows of every surface: (pollutant, day, station_code, x, y, z)
+    for station means that are not null."""
+    return daily_means.where(F.col("mean").isNotNull()).select(
+        "pollutant", "day", "station_code", "x", "y", F.col("mean").alias("z"))
+
+
+def _idw_sums(pairs: DataFrame, keys: list[str], power: float) -> DataFrame:
+    """Σ z/dᵖ ÷ Σ 1/dᵖ per key over (sample, target) pairs; the mean of the
+    coincident samples where a target sits on one or more stations."""
+    d2 = (F.col("x") - F.col("cx")) * (F.col("x") - F.col("cx")) \
+        + (F.col("y") - F.col("cy")) * (F.col("y") - F.col("cy"))
+    w = F.when(d2 > 0, F.pow(d2, -power / 2.0))
+    agg = pairs.groupBy(*keys).agg(F.sum(w).alias("_w"), F.sum(w * F.col("z")).alias("_wz"),
+                                   F.avg(F.when(d2 == 0, F.col("z"))).alias("_z0"))
+    return agg.select(*keys, F.coalesce(F.col("_z0"), F.col("_wz") / F.col("_w")).alias("value"))
+
+
+def idw_surface(samples: DataFrame, grid: DataFrame, power: float = 3.0,
                 n_tiles: int = 64) -> DataFrame:
-    """Inverse-distance value of every surface at every grid cell centre."""
-    cells = _surface_cells(surfaces, grid, n_tiles)
-    return cells.select("pollutant", "day", "cell_id",
-                        idw_value(F.col("samples"), F.col("cx"), F.col("cy"), power).alias("value"))
+    """Inverse-distance value of every surface at every grid cell centre.
+
+    Sample rows meet the grid through the tiled equi-join, and the weighted
+    sums are grouped per (pollutant, day, cell). All rows of one group are
+    produced in one task, so partial aggregation leaves one row per group
+    before the shuffle. Groups without samples give no rows."""
+    pairs = _surface_cells(samples, grid, n_tiles)
+    return _idw_sums(pairs, ["pollutant", "day", "cell_id"], power)
+
+
+def idw_at(targets: DataFrame, samples: DataFrame, power: float = 3.0) -> DataFrame:
+    """Inverse-distance value at given targets (pollutant, day, cell_id, cx,
+    cy): an equi-join of each target to its surface's samples on
+    (pollutant, day), then the grouped sums. Each key has one surface's
+    samples (bounded by the station network) on one side."""
+    pairs = targets.join(samples.select("pollutant", "day", "x", "y", "z"), ["pollutant", "day"])
+    return _idw_sums(pairs, ["pollutant", "day", "cell_id"], power)
 
 
 def idw_nearest_k(surfaces: DataFrame, grid: DataFrame, k: int = 4, power: float = 3.0,

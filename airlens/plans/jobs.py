@@ -74,7 +74,8 @@ def store_visit_exposure(spark: SparkSession, folder: str, out: str) -> DataFram
     stored; pairs already stored are skipped before any interpolation."""
     grid, bounds = study._grid(spark, folder)
     stored = store.read_or_none(spark, out)
-    rows = ex.visit_exposure(study._candidates(spark, folder), grid, bounds, study.GRID_SIZE, stored=stored)
+    rows = ex.visit_exposure(study._candidates(spark, folder), study._samples(spark, folder), grid, bounds,
+                             study.GRID_SIZE, stored=stored)
     return store.append_new(spark, rows, out, ["location_id", "pollutant"])
 
 
@@ -142,7 +143,7 @@ def build_surfaces(spark: SparkSession, folder: str, out: str, touched: DataFram
     grid, _ = study._grid(spark, folder)
     from airlens.operators import interpolation as ip
     from airlens.operators import readings as rd
-    surface = ip.idw_surface(ip.surface_samples(means), grid)
+    surface = ip.idw_surface(ip.idw_samples(means), grid)
     daily = rd.daily_scale(means)
     status = pr.catalogue_rows(pr.surface_status(calendar, surface, daily))
     plotted = surface.join(calendar, ["pollutant", "day"], "left_semi")

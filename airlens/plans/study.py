@@ -75,6 +75,8 @@ def layer_bounds(spark, folder):
 
 
 def square_grid(spark, folder, boundary_id: int = GRID_BOUNDARY, size: float = GRID_SIZE):
+    if (boundary_id, size) == (GRID_BOUNDARY, GRID_SIZE):
+        return _grid(spark, folder)[0]
     return geo.square_grid(spark, _t(spark, folder, "boundaries"), boundary_id, size)
 
 
@@ -86,10 +88,20 @@ def cell_centroids(spark, folder):
     return geo.cell_centroids(hex_grid(spark, folder))
 
 
+# The study grid is a small derived dimension (its cell count is fixed by the
+# boundary's box and the cell size) used by most jobs of a session, so it is
+# built once per (application, folder) and kept in executor memory.
+_GRIDS: dict = {}
+
+
 def _grid(spark, folder):
-    boundaries = _t(spark, folder, "boundaries")
-    bounds = geo.bounds_of(boundaries, GRID_BOUNDARY)
-    return geo.square_grid(spark, boundaries, GRID_BOUNDARY, GRID_SIZE), bounds
+    key = (spark.sparkContext.applicationId, folder, GRID_BOUNDARY, GRID_SIZE)
+    if key not in _GRIDS:
+        boundaries = _t(spark, folder, "boundaries")
+        bounds = geo.bounds_of(boundaries, GRID_BOUNDARY)
+        grid = geo.square_grid(spark, boundaries, GRID_BOUNDARY, GRID_SIZE, bounds=bounds).cache()
+        _GRIDS[key] = (grid, bounds)
+    return _GRIDS[key]
 
 
 def location_grid_cell(spark, folder):
@@ -110,9 +122,13 @@ def _surfaces(spark, folder):
     return ip.surface_samples(station_daily_mean(spark, folder))
 
 
+def _samples(spark, folder):
+    return ip.idw_samples(station_daily_mean(spark, folder))
+
+
 def idw_surface(spark, folder, power: float = 3.0):
     grid, _ = _grid(spark, folder)
-    return ip.idw_surface(_surfaces(spark, folder), grid, power)
+    return ip.idw_surface(_samples(spark, folder), grid, power)
 
 
 def idw_nearest_k(spark, folder, k: int = 4):
@@ -140,7 +156,7 @@ def trusted_locations(spark, folder):
 
 def _candidates(spark, folder):
     return ex.exposure_candidates(trusted_locations(spark, folder), _t(spark, folder, "visits"),
-                                  _surfaces(spark, folder))
+                                  ex.surface_keys(_samples(spark, folder)))
 
 
 def exposure_candidates(spark, folder):
@@ -149,7 +165,7 @@ def exposure_candidates(spark, folder):
 
 def visit_exposure(spark, folder):
     grid, bounds = _grid(spark, folder)
-    return ex.visit_exposure(_candidates(spark, folder), grid, bounds, GRID_SIZE)
+    return ex.visit_exposure(_candidates(spark, folder), _samples(spark, folder), grid, bounds, GRID_SIZE)
 
 
 def oldest_exposure_candidates(spark, folder, n: int = 100_000):
@@ -159,7 +175,7 @@ def oldest_exposure_candidates(spark, folder, n: int = 100_000):
 def lookback_exposure(spark, folder):
     grid, bounds = _grid(spark, folder)
     lookback = vs.lookback_days(_t(spark, folder, "visits"))
-    return ex.lookback_exposure(trusted_locations(spark, folder), lookback, _surfaces(spark, folder),
+    return ex.lookback_exposure(trusted_locations(spark, folder), lookback, _samples(spark, folder),
                                 grid, bounds, GRID_SIZE)
 
 
