@@ -18,7 +18,10 @@ from airlens.functions.text import fold_key
 from airlens.operators.geometry import grid_cell_of
 from airlens.operators.interpolation import idw_at
 from airlens.operators.readings import PLOTTED_POLLUTANTS
-from airlens.operators.visits import dated_visits, severity_columns
+from airlens.operators.geometry import LOCATION_GRID_CELL_SQL
+from airlens.operators.interpolation import IDW_SURFACE_SQL
+from airlens.operators.readings import STATION_DAILY_MEAN_SQL
+from airlens.operators.visits import DAY_SQL, LOOKBACK_DAYS_SQL, dated_visits, severity_columns
 
 TRUSTED_COUNTRY = "BRAZIL"
 TRUSTED_COUNTIES = ("São Paulo", "Região Metropolitana de São Paulo")
@@ -174,3 +177,55 @@ def exposure_wide_sql(exposure_sql: str) -> str:
 SELECT location_id, max(visit_day) FILTER (WHERE pollutant = 'MP10') AS exposure_day, {cols}
 FROM ({exposure_sql}) GROUP BY location_id HAVING {having}
 """
+
+
+EXPOSURE_CANDIDATES_SQL = exposure_candidates_sql(STATION_DAILY_MEAN_SQL, DAY_SQL)
+VISIT_EXPOSURE_SQL = visit_exposure_sql(EXPOSURE_CANDIDATES_SQL, LOCATION_GRID_CELL_SQL, IDW_SURFACE_SQL)
+EXPOSURE_WIDE_SQL = exposure_wide_sql(VISIT_EXPOSURE_SQL)
+
+OLDEST_EXPOSURE_CANDIDATES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY visit_day, visit_id, pollutant, location_id) AS INTEGER) AS rank,
+       location_id, visit_id, visit_day, pollutant
+FROM ({EXPOSURE_CANDIDATES_SQL}) QUALIFY rank <= 100000
+"""
+
+LOOKBACK_EXPOSURE_SQL = f"""
+WITH t AS ({TRUSTED_LOCATIONS_SQL}), lb AS ({LOOKBACK_DAYS_SQL}),
+s AS (SELECT DISTINCT pollutant, day FROM ({STATION_DAILY_MEAN_SQL})
+      WHERE mean IS NOT NULL AND pollutant IN ('MP10', 'NO', 'NO2', 'O3', 'TEMP', 'UR')),
+lc AS ({LOCATION_GRID_CELL_SQL}), srf AS ({IDW_SURFACE_SQL})
+SELECT t.location_id, s.pollutant, CAST(lb."offset" AS INTEGER) AS "offset", lb.day,
+       coalesce(srf.value, 0.0) AS value, srf.value IS NOT NULL AS matched
+FROM t JOIN lb ON lb.visit_id = t.visit_id JOIN s ON s.day = lb.day
+LEFT JOIN lc ON lc.location_id = t.location_id
+LEFT JOIN srf ON srf.pollutant = s.pollutant AND srf.day = lb.day AND srf.cell_id = lc.cell_id
+"""
+
+_SEVERITY = "CASE WHEN v.bed IS NULL THEN 'LEVE' WHEN upper(v.bed) LIKE '%UTI%' THEN 'GRAVE' ELSE 'MODERADO' END"
+_MD = "(month({0}) * 100 + day({0}))"
+
+ADMISSION_TRAINING_TABLE_SQL = f"""
+WITH w AS ({EXPOSURE_WIDE_SQL}),
+j AS (SELECT w.*, v.diagnosis_text, v.diagnosis_code, v.bed,
+             {DAY_SQL.format('v.visit_date')} AS visit_day, {DAY_SQL.format('v.discharge_date')} AS discharge_day
+      FROM w JOIN visit_locations l ON l.location_id = w.location_id JOIN visits v ON v.visit_id = l.visit_id)
+SELECT location_id, MP10, "NO", NO2, O3, TEMP, UR, diagnosis_text, exposure_day, visit_day, bed, discharge_day,
+       CASE WHEN bed IS NULL THEN 0 ELSE 1 END AS admitted,
+       {_SEVERITY.replace('v.', '')} AS severity,
+       diagnosis_code || '_' || {_SEVERITY.replace('v.', '')} AS diagnosis_severity,
+       CASE WHEN {_MD.format('visit_day')} BETWEEN 320 AND 620 THEN 1 ELSE 0 END AS autumn,
+       CASE WHEN {_MD.format('visit_day')} BETWEEN 621 AND 922 THEN 1 ELSE 0 END AS winter,
+       CASE WHEN {_MD.format('visit_day')} BETWEEN 923 AND 1220 THEN 1 ELSE 0 END AS spring,
+       CASE WHEN {_MD.format('visit_day')} >= 1221 OR {_MD.format('visit_day')} <= 319 THEN 1 ELSE 0 END AS summer
+FROM j
+"""
+
+_FEATURES = ("MP10", "NO", "NO2", "O3", "TEMP", "UR", "autumn", "winter", "spring", "summer")
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH t AS ({ADMISSION_TRAINING_TABLE_SQL}),
+st AS (SELECT {", ".join(f'avg("{f}") AS m_{f}, stddev_pop("{f}") AS s_{f}' for f in _FEATURES)}
+       FROM t WHERE visit_day BETWEEN DATE '2022-01-01' AND DATE '2022-10-30')
+SELECT location_id, {", ".join(f'("{f}" - m_{f}) / CASE WHEN s_{f} IS NULL OR s_{f} = 0 THEN 1 ELSE s_{f} END AS "{f}"' for f in _FEATURES)}
+FROM t, st
+"""

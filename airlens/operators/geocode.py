@@ -63,3 +63,33 @@ def geocoded_points(responses: DataFrame) -> DataFrame:
                  F.struct("requested_at", "response_id")).alias("_r"))
     flat = latest.select("visit_id", "_r.response_id", "_r.provider", "_r.lat", "_r.lon")
     return with_utm(flat, "lat", "lon").select("visit_id", "response_id", "provider", "x", "y")
+
+
+# Reference SQL (DuckDB): the first result read with JSON paths; bodies that
+# are not valid JSON give nothing.
+
+_NUM = "TRY_CAST(trim(json_extract_string(body, '{0}')) AS DOUBLE)"
+_LAT = (f"CASE provider WHEN '{FREE_SEARCH}' THEN {_NUM.format('$[0].lat')} "
+        f"WHEN '{MAPS_API}' THEN {_NUM.format('$.results[0].geometry.location.lat')} "
+        f"WHEN '{GEO_CAGE}' THEN {_NUM.format('$.results[0].geometry.lat')} END")
+_LON = (f"CASE provider WHEN '{FREE_SEARCH}' THEN {_NUM.format('$[0].lon')} "
+        f"WHEN '{MAPS_API}' THEN {_NUM.format('$.results[0].geometry.location.lng')} "
+        f"WHEN '{GEO_CAGE}' THEN {_NUM.format('$.results[0].geometry.lng')} END")
+_QUALITY = (f"CASE provider WHEN '{FREE_SEARCH}' THEN json_extract_string(body, '$[0].place_rank') "
+            f"WHEN '{MAPS_API}' THEN coalesce(json_extract_string(body, '$.results[0].geometry.location_type'), "
+            f"json_extract_string(body, '$.results[0].location_type')) "
+            f"WHEN '{GEO_CAGE}' THEN json_extract_string(body, '$.results[0].confidence') END")
+
+GEOCODE_RESULTS_SQL = f"""
+WITH p AS (SELECT response_id, visit_id, provider,
+                  CASE WHEN json_valid(body) THEN {_LAT} END AS lat,
+                  CASE WHEN json_valid(body) THEN {_LON} END AS lon,
+                  CASE WHEN json_valid(body) THEN {_QUALITY} END AS q
+           FROM geocoder_responses)
+SELECT response_id, visit_id, provider,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lat END AS lat,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lon END AS lon,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN q END AS quality,
+       lat IS NOT NULL AND lon IS NOT NULL AS found
+FROM p
+"""

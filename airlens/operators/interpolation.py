@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlens.operators.geometry import SQUARE_GRID_SQL
+from airlens.operators.readings import STATION_DAILY_MEAN_SQL
+
 SAMPLE_FIELDS = ("station_code", "x", "y", "z")
 
 
@@ -188,7 +191,9 @@ def semivariogram(surfaces: DataFrame, lag: float = 5000.0, azimuth: float | Non
                       (F.col("_s") / F.col("n_pairs") / 2).alias("gamma"))
 
 
-# Reference SQL (DuckDB), built on the station daily mean and grid SQL.
+# Reference SQL (DuckDB), built on the station daily mean and grid SQL: every
+# station sample is paired with every cell (brute force), which states the
+# result without the tiled join.
 
 def idw_surface_sql(daily_mean_sql: str, grid_sql: str, power: float = 3.0) -> str:
     return f"""
@@ -203,6 +208,9 @@ FROM d GROUP BY ALL
 """
 
 
+IDW_SURFACE_SQL = idw_surface_sql(STATION_DAILY_MEAN_SQL, SQUARE_GRID_SQL)
+
+
 # Fitted surfaces: ordinary kriging and thin-plate splines ---------------------------
 #
 # Each surface has one sample per station, so its linear system is small

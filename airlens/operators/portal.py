@@ -189,3 +189,20 @@ def combined_readings(stored: DataFrame, page_rows: DataFrame, temperature: Data
     c = temperature.select(F.lit("temperature").alias("source"), F.col("file_id").alias("source_id"),
                            F.col("line_no").alias("row_no"), *cols[3:])
     return a.select(*cols).unionByName(b.select(*cols)).unionByName(c.select(*cols))
+
+
+# Reference SQL (DuckDB) of the page outcome.
+
+PAGE_OUTCOME_SQL = f"""
+SELECT page_id, file_name, outcome,
+       CASE WHEN outcome = 'good' THEN '{DONE_STATUS}'
+            ELSE substr('error: ' || CASE outcome WHEN 'updating' THEN '{UPDATING_TEXT}'
+                                                 WHEN 'no_records' THEN '{NO_RECORDS_TEXT}'
+                                                 ELSE 'no table' END, 1, 50) END AS status
+FROM (SELECT page_id, file_name,
+             CASE WHEN contains(html, '{UPDATING_TEXT}') THEN 'updating'
+                  WHEN contains(html, '{NO_RECORDS_TEXT}') THEN 'no_records'
+                  WHEN len(regexp_extract_all(html, '(?i)<table\\b')) < 2 THEN 'no_table'
+                  ELSE 'good' END AS outcome
+      FROM portal_pages)
+"""

@@ -273,3 +273,57 @@ def map_images(surface: DataFrame, grid: DataFrame, daily: DataFrame, fixed: Dat
     schema = ("pollutant string, day date, scale string, file_name string, width int, height int, "
               "n_cells long, png binary")
     return coloured.groupBy("pollutant", "day", "scale").applyInPandas(render, schema)
+
+
+# Reference SQL (DuckDB) of the calendar-based products.
+
+_YMD = "strftime({0}, '%Y%m%d')"
+_CALENDAR_SQL = """
+SELECT CAST(d AS DATE) AS day, p.pollutant
+FROM (SELECT min(CAST(reading_date AS DATE)) AS d0, max(CAST(reading_date AS DATE)) AS d1 FROM readings) b,
+     range(b.d0, b.d1 + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d),
+     (VALUES ('MP10'), ('NO'), ('NO2'), ('O3'), ('TEMP'), ('UR')) p(pollutant)
+"""
+_FIXED_SQL = "(VALUES " + ", ".join(f"('{p}', 0.0, {v})" for p, v in FIXED_MAX) + ") f(pollutant, vmin, vmax)"
+
+
+def _products_sql():
+    from airlens.operators.interpolation import IDW_SURFACE_SQL
+    from airlens.operators.readings import DAILY_SCALE_SQL, STATION_DAILY_MEAN_SQL
+    sample = f"""
+SELECT 'csv/AMOSTRA_' || pollutant || '_' || {_YMD.format('day')} || '.csv' AS path, station_code, station_name,
+       pollutant, day, mean, x, y
+FROM ({STATION_DAILY_MEAN_SQL})
+"""
+    keys = f"""
+WITH c AS ({_CALENDAR_SQL}),
+b AS (SELECT c.day, c.pollutant, 'fixa' AS scale, f.vmin, f.vmax FROM c JOIN {_FIXED_SQL} ON f.pollutant = c.pollutant
+      UNION ALL
+      SELECT c.day, c.pollutant, 'movel', d.vmin, d.vmax FROM c JOIN ({DAILY_SCALE_SQL}) d
+        ON d.pollutant = c.pollutant AND d.day = c.day),
+n AS (SELECT *, 'png_' || scale || '/' || pollutant || '_' || {_YMD.format('day')} || '_'
+                || CAST(CAST(trunc(vmin) AS BIGINT) AS VARCHAR) || '_' || CAST(CAST(trunc(vmax) AS BIGINT) AS VARCHAR)
+                || '_' || scale || '.png' AS file_name FROM b)
+SELECT day, pollutant, scale, file_name,
+       'png_' || scale || '/' || pollutant || '_' || {_YMD.format('day')} || '.png' AS publish_key
+FROM n
+"""
+    build = f"""
+WITH c AS ({_CALENDAR_SQL}),
+n AS (SELECT pollutant, day, count(*) AS n_cells FROM ({IDW_SURFACE_SQL}) GROUP BY ALL),
+d AS ({DAILY_SCALE_SQL})
+SELECT c.day, c.pollutant, CASE WHEN d.vmin IS NOT NULL THEN '{FINISHED}' ELSE '{FAILED}' END AS status,
+       CASE WHEN d.vmin IS NOT NULL THEN coalesce(n.n_cells, 0) ELSE 0 END AS n_cells, d.vmin, d.vmax
+FROM c LEFT JOIN n ON n.pollutant = c.pollutant AND n.day = c.day
+LEFT JOIN d ON d.pollutant = c.pollutant AND d.day = c.day
+"""
+    classes = f"""
+SELECT pollutant, day, cell_id,
+       CASE WHEN value IS NULL THEN NULL
+            ELSE CAST(least(greatest(1 + floor(5 * (value - 10.0) / 40.0), 1), 5) AS INTEGER) END AS class
+FROM ({IDW_SURFACE_SQL})
+"""
+    return sample, keys, build, classes
+
+
+DAILY_SAMPLE_EXPORT_SQL, MAP_PUBLISH_KEYS_SQL, DAILY_SURFACE_BUILD_SQL, COLOR_CLASSES_SQL = _products_sql()

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.geometry import boundary_edges, polygon_hits
+from airlens.operators.geometry import BOUNDARY_EDGES_SQL, boundary_edges, polygon_hits, polygon_test_sql
 
 # Largest image (in pixels) labelled as one unit by ``largest_region``.
 MAX_REGION_PIXELS = 64_000_000
@@ -303,3 +303,48 @@ def color_classes(surface: DataFrame, low: float = 10.0, high: float = 50.0, cla
     clamped = F.when(k < 1, 1).when(k > classes, classes).otherwise(k).cast("int")
     return surface.select("pollutant", "day", "cell_id",
                           F.when(F.col("value").isNotNull(), clamped).alias("class"))
+
+
+# Reference SQL (DuckDB). Copies of a pixel are equal rows, so DISTINCT
+# leaves one row per pixel; the clip test is the brute-force polygon test.
+
+_GREY = "CAST((299 * CAST(red AS INTEGER) + 587 * CAST(green AS INTEGER) + 114 * CAST(blue AS INTEGER) + 500) // 1000 AS INTEGER)"
+
+ALPHA_MASK_SQL = f"""
+SELECT raster_id, "row", col, {_GREY} AS grey, CASE WHEN {_GREY} = 255 THEN 0 ELSE 190 END AS alpha
+FROM (SELECT DISTINCT * FROM raster_pixels)
+"""
+
+THRESHOLD_RASTER_SQL = f"""
+SELECT raster_id, "row", col, CASE WHEN {_GREY} > 127 THEN 255 ELSE 0 END AS value
+FROM (SELECT DISTINCT * FROM raster_pixels)
+"""
+
+RASTER_SAMPLE_SQL = """
+WITH pairs AS (
+  SELECT r.raster_id, s.station_code,
+         CAST(floor((s.x - r.origin_x) / r.pixel_width) AS INTEGER) AS c,
+         CAST(floor((s.y - r.origin_y) / r.pixel_height) AS INTEGER) AS rr, r.width, r.height
+  FROM rasters r, stations s WHERE s.x IS NOT NULL AND s.y IS NOT NULL),
+loc AS (SELECT raster_id, station_code,
+               CASE WHEN c >= 0 AND c < width AND rr >= 0 AND rr < height THEN rr END AS "row",
+               CASE WHEN c >= 0 AND c < width AND rr >= 0 AND rr < height THEN c END AS col FROM pairs)
+SELECT loc.raster_id, loc.station_code, loc."row", loc.col, p.red, p.green, p.blue
+FROM loc LEFT JOIN (SELECT DISTINCT * FROM raster_pixels) p
+  ON p.raster_id = loc.raster_id AND p."row" = loc."row" AND p.col = loc.col
+"""
+
+CLIP_RASTER_SQL = f"""
+WITH px AS (SELECT DISTINCT p.raster_id, p."row", p.col, p.red, p.green, p.blue,
+                   r.origin_x + (p.col + 0.5) * r.pixel_width AS px, r.origin_y + (p."row" + 0.5) * r.pixel_height AS py
+            FROM raster_pixels p JOIN rasters r ON r.raster_id = p.raster_id),
+e AS (SELECT * FROM ({BOUNDARY_EDGES_SQL}) WHERE boundary_id = 1),
+first AS (SELECT feature_no, polygon_no FROM e ORDER BY feature_no, polygon_no LIMIT 1),
+hits AS ({polygon_test_sql("SELECT raster_id, \"row\", col, px, py FROM px", 'raster_id, "row", col',
+                           "SELECT e.* FROM e JOIN first USING (feature_no, polygon_no)")})
+SELECT px.raster_id, px."row", px.col, coalesce(h.inside, false) AS inside,
+       CASE WHEN h.inside THEN px.red ELSE 255 END AS red,
+       CASE WHEN h.inside THEN px.green ELSE 255 END AS green,
+       CASE WHEN h.inside THEN px.blue ELSE 255 END AS blue
+FROM px LEFT JOIN hits h ON h.raster_id = px.raster_id AND h."row" = px."row" AND h.col = px.col
+"""

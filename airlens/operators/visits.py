@@ -175,7 +175,7 @@ FROM (SELECT visit_id, {_DAY.format('visit_date')} AS d FROM visits), range(0, 7
 WHERE d IS NOT NULL
 """
 
-PROMOTION_SQL = f"""
+VISIT_MONTH_PROMOTION_SQL = f"""
 SELECT visit_id * 314 // 100 AS new_id, visit_id, CAST(year(d) * 100 + month(d) AS INTEGER) AS year_month,
        d AS visit_day
 FROM (SELECT visit_id, {_DAY.format('visit_date')} AS d FROM visits) WHERE d IS NOT NULL
