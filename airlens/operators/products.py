@@ -24,6 +24,7 @@ from airlens.operators.geometry import grid_cell_of
 from airlens.operators.raster import FIXED_MAX, ramp_level, ramp_rgb
 from airlens.operators.readings import PLOTTED_POLLUTANTS
 
+PENDING = "gerar_csv"
 FINISHED = "finalizado"
 FAILED = "erro"
 SCALES = ("fixa", "movel")
@@ -46,6 +47,13 @@ def map_calendar(readings: DataFrame, pollutants=PLOTTED_POLLUTANTS, start: str
     return days.select("day", F.explode(F.array(*[F.lit(p) for p in pollutants])).alias("pollutant"))
 
 
+def map_catalogue_plan(calendar: DataFrame, fixed: DataFrame) -> DataFrame:
+    """Calendar rows with the fixed colour scale and the first status of a
+    map, 'gerar_csv' (its daily sample is still to be written)."""
+    return calendar.join(fixed, "pollutant").select("day", "pollutant", "vmin", "vmax",
+                                                    F.lit(PENDING).alias("status"))
+
+
 def sample_file(pollutant, day):
     return F.format_string("csv/AMOSTRA_%s_%s.csv", pollutant, yyyymmdd(day))
 
@@ -323,7 +331,12 @@ SELECT pollutant, day, cell_id,
             ELSE CAST(least(greatest(1 + floor(5 * (value - 10.0) / 40.0), 1), 5) AS INTEGER) END AS class
 FROM ({IDW_SURFACE_SQL})
 """
-    return sample, keys, build, classes
+    calendar = f"""
+SELECT c.day, c.pollutant, f.vmin, f.vmax, '{PENDING}' AS status
+FROM ({_CALENDAR_SQL}) c JOIN {_FIXED_SQL} ON f.pollutant = c.pollutant
+"""
+    return sample, keys, build, classes, calendar
 
 
-DAILY_SAMPLE_EXPORT_SQL, MAP_PUBLISH_KEYS_SQL, DAILY_SURFACE_BUILD_SQL, COLOR_CLASSES_SQL = _products_sql()
+(DAILY_SAMPLE_EXPORT_SQL, MAP_PUBLISH_KEYS_SQL, DAILY_SURFACE_BUILD_SQL, COLOR_CLASSES_SQL,
+ MAP_CALENDAR_SQL) = _products_sql()

@@ -91,3 +91,8 @@ def daily_surface_build(spark, folder):
     from airlens.operators import products as pr
     return pr.surface_status(_calendar(spark, folder), study.idw_surface(spark, folder),
                              study.daily_scale(spark, folder))
+
+
+def map_calendar(spark, folder):
+    from airlens.operators import products as pr
+    return pr.map_catalogue_plan(_calendar(spark, folder), pr.fixed_scale(spark))
