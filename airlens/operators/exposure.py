@@ -49,7 +49,9 @@ def exposure_candidates(trusted: DataFrame, visits: DataFrame, keys: DataFrame)
     of the visit day. The surface keys are a few rows per day, so adaptive
     execution broadcasts them from their measured size."""
     located = trusted.join(dated_visits(visits), "visit_id")
-    return located.join(keys.select("pollutant", F.col("day").alias("visit_day")), "visit_day")
+    # At most one row per plotted pollutant and day of the data span: a
+    # bounded table, broadcast so the hot days of the visits never shuffle.
+    return located.join(F.broadcast(keys.select("pollutant", F.col("day").alias("visit_day"))), "visit_day")
 
 
 def values_at_locations(rows: DataFrame, day_col: str, samples: DataFrame, grid: DataFrame, bounds,
@@ -100,7 +102,7 @@ def lookback_exposure(trusted: DataFrame, lookback: DataFrame, samples: DataFram
                       bounds, size: float = 1000.0, power: float = 3.0,
                       pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
     """Value at each trusted location on each look-back day with a surface."""
-    rows = trusted.join(lookback, "visit_id").join(surface_keys(samples, pollutants), "day")
+    rows = trusted.join(lookback, "visit_id").join(F.broadcast(surface_keys(samples, pollutants)), "day")
     valued = values_at_locations(rows, "day", samples, grid, bounds, size, power)
     return valued.select("location_id", "pollutant", "offset", "day", "value", "matched")
 

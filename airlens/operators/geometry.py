@@ -213,8 +213,9 @@ def grid_cell_of(points: DataFrame, grid: DataFrame, bounds: tuple[float, float,
     strictly = (F.abs(F.col(x) - cx) < size / 2) & (F.abs(F.col(y) - cy) < size / 2) \
         & (F.col("_i") >= 0) & (F.col("_j") >= 0)
     cand = cand.withColumn("_cand", F.when(strictly, F.col("_j") * 1_000_000 + F.col("_i")))
+    # The grid's size is fixed by its box and cell size, so it is broadcast.
     kept = grid.select(F.col("cell_id").alias("_cand"), F.lit(True).alias("_hit"))
-    out = cand.join(kept, "_cand", "left")
+    out = cand.join(F.broadcast(kept), "_cand", "left")
     return out.select(*points.columns,
                       F.when(F.col("_hit"), F.col("_cand")).cast("long").alias("cell_id"),
                       F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))

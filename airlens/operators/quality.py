@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 def orphans(child: DataFrame, parent: DataFrame, key: str, table_name: str) -> DataFrame:
     """Child rows whose ``key`` is absent from the parent, counted per key.
-    A null key has no parent either and is reported with a null key_value."""
-    missing = child.select(key).join(parent.select(key).distinct(), key, "left_anti")
-    return missing.groupBy(key).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("orphan").alias("check"), F.lit(table_name).alias("table_name"),
-        F.col(key).cast("string").alias("key_value"), "n")
+
+    The child keys are counted first (partial aggregation leaves one row per
+    key and task), so a hot or null key crosses the network as one row per
+    task, not as all of its rows. A null key has no parent either and is
+    reported with a null key_value."""
+    counted = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    missing = counted.join(parent.select(key).distinct(), key, "left_anti")
+    return missing.select(F.lit("orphan").alias("check"), F.lit(table_name).alias("table_name"),
+                          F.col(key).cast("string").alias("key_value"), "n")
 
 
 def key_violation_report(visits: DataFrame, locations: DataFrame, responses: DataFrame,

@@ -16,9 +16,11 @@ from airlens.session import cut_lineage
 from airlens.operators import models as md
 from airlens.plans import study
 
-# Fixed partition count for model training, so weight averaging and
-# per-partition shuffles repeat exactly between runs.
-TRAIN_PARTITIONS = 8
+# Training partitions: at least this many, and enough that each holds at
+# most ROWS_PER_PARTITION rows. The count depends only on the row count, so
+# weight averaging and per-partition shuffles repeat exactly between runs.
+MIN_TRAIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 250_000
 
 
 def _table(spark, folder):
@@ -53,7 +55,9 @@ def admission_neural_regressor(spark, folder, seed: int = 42):
     rows = table.join(split, "location_id")
     stats = md.scaling_stats(rows.where(F.col("split") == "train"))
     scaled = md.standardize(rows, stats).join(rows.select("location_id", "admitted", "split"), "location_id")
-    scaled = cut_lineage(scaled.repartition(TRAIN_PARTITIONS, "location_id"))
+    n_rows = table.count()
+    parts = max(MIN_TRAIN_PARTITIONS, -(-n_rows // ROWS_PER_PARTITION))
+    scaled = cut_lineage(scaled.repartition(parts, "location_id"))
     weights = md.fit_neural_regressor(scaled.where(F.col("split") == "train"), seed=seed)
     test = md.neural_predictions(scaled.where(F.col("split") == "test"), weights)
     mse = test.agg(F.avg((F.col("prediction") - F.col("admitted")) ** 2)).first()[0]
