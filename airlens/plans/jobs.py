@@ -201,3 +201,13 @@ def export_naive_bayes(spark: SparkSession, folder: str, out: str) -> DataFrame:
     scored = models.scored_naive_bayes(spark, folder)
     md.write_predictions(scored, out)
     return md.accuracy(scored)
+
+
+def export_neural(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the test rows with their prediction beside them (pipe-separated,
+    nulls as 'None') and return the held-out mean squared error."""
+    from airlens.plans import models
+    test = models.admission_neural_regressor(spark, folder)
+    (test.select("location_id", "admitted", "prediction").write.mode("append")
+     .option("sep", "|").option("nullValue", "None").csv(out))
+    return test.agg(F.count(F.lit(1)).alias("n"), F.first("test_mse").alias("test_mse"))
