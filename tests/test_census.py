@@ -65,7 +65,7 @@ def _header(name):
     return "cd_setor" if name == "setor" else name
 
 
-def reference_cells(folder):
+def csv_module_cells(folder):
     out = {}
     for name, lines in _files(folder).items():
         enc, delim = _encoding(lines), _delimiter(lines)
@@ -91,7 +91,7 @@ def test_dialect_matches_python_codecs(spark, small):
 def test_rows_scan_matches_csv_module(spark, small):
     got = {(r["file_name"], r["line_no"], r["column"]): (r["raw"], r["clean"])
            for r in jobs.census_rows_scan(spark, small).collect()}
-    want = reference_cells(small)
+    want = csv_module_cells(small)
     assert got == want
 
 

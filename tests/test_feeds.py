@@ -36,7 +36,7 @@ class _Tables(HTMLParser):
             self._cell.append(data)
 
 
-def _reference_cells(folder):
+def _parser_cells(folder):
     out = {}
     for page in pq.read_table(os.path.join(folder, "portal_pages.parquet")).to_pylist():
         p = _Tables()
@@ -57,7 +57,7 @@ def test_table_extract_matches_html_parser(spark, data_root, sub):
     folder = os.path.join(data_root, sub)
     got = {(r["page_id"], r["row_no"], r["col_no"]): (r["header"], r["value"])
            for r in feeds.page_table_extract(spark, folder).collect()}
-    assert got == _reference_cells(folder)
+    assert got == _parser_cells(folder)
 
 
 def test_page_outcome_examples(spark):
@@ -96,7 +96,7 @@ def test_entities_are_decoded(spark):
     assert df.select(cell_text(F.col("c"))).first()[0] == "A&B éé <x> t"
 
 
-def _reference_temperature(folder):
+def _python_temperature(folder):
     out = {}
     for f in pq.read_table(os.path.join(folder, "temperature_exports.parquet")).to_pylist():
         if not f["file_name"].endswith(".csv"):
@@ -124,7 +124,7 @@ def test_temperature_parse_matches_python(spark, data_root, sub):
     folder = os.path.join(data_root, sub)
     got = {(r["file_id"], r["line_no"]): (r["station_code"], r["station_name"], r["hour"], r["value"])
            for r in feeds.temperature_file_parse(spark, folder).collect()}
-    assert got == _reference_temperature(folder)
+    assert got == _python_temperature(folder)
 
 
 def test_temperature_ingest_drops_files_with_bad_dates(spark, data_root):

@@ -9,7 +9,7 @@ from airlens.operators import raster as rs
 
 
 def _brute_largest(img):
-    """Flood-fill reference: 8-connected bright regions; size counts pixels
+    """Flood-fill version: 8-connected bright regions; size counts pixels
     not reachable from outside the image without crossing the region."""
     h, w = img.shape
     fg = img == 255
