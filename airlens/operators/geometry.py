@@ -119,7 +119,8 @@ def _cells_inside(spark: SparkSession, candidates: DataFrame, key_cols: list[str
                   boundaries: DataFrame, boundary_id: int, band: float) -> DataFrame:
     edges = boundary_edges(boundaries.where(F.col("boundary_id") == boundary_id))
     hits = polygon_hits(candidates, key_cols, edges, band=band, x="cx", y="cy")
-    kept = hits.where("inside").select(*key_cols).distinct()
+    # A semi join ignores repeated keys, so the inside hits need no distinct.
+    kept = hits.where("inside").select(*key_cols)
     return candidates.join(kept, key_cols, "left_semi")
 
 
