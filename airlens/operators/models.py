@@ -71,15 +71,27 @@ def fit_naive_bayes(train: DataFrame, features=FEATURES, label: str = LABEL,
     per_class = train.groupBy(label).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(c).alias(f"m_{f}") for c, f in zip(x, features)],
-        *[F.var_pop(c).alias(f"v_{f}") for c, f in zip(x, features)]).collect()
-    overall = train.agg(*[F.var_pop(c).alias(f) for c, f in zip(x, features)]).first()
-    eps = var_smoothing * max((overall[f] or 0.0) for f in features)
+        *[F.var_pop(c).alias(f"v_{f}") for c, f in zip(x, features)],
+        *[F.count(c).alias(f"k_{f}") for c, f in zip(x, features)]).collect()
     total = sum(r["n"] for r in per_class)
+    # Whole-set variance from the class statistics (law of total variance,
+    # over each feature's non-null values), so one pass serves both.
+    overall = []
+    for f in features:
+        parts = [r for r in per_class if r[f"k_{f}"]]
+        k = sum(r[f"k_{f}"] for r in parts)
+        if not k:
+            overall.append(0.0)
+            continue
+        mean = sum(r[f"k_{f}"] * r[f"m_{f}"] for r in parts) / k
+        overall.append(sum(r[f"k_{f}"] * ((r[f"v_{f}"] or 0.0) + (r[f"m_{f}"] - mean) ** 2)
+                           for r in parts) / k)
+    eps = var_smoothing * max(overall)
     model = {"classes": [], "eps": eps}
     for r in sorted(per_class, key=lambda r: r[label]):
         model["classes"].append({
             "label": int(r[label]), "log_prior": math.log(r["n"] / total),
-            "mean": [float(r[f"m_{f}"]) for f in features],
+            "mean": [float(r[f"m_{f}"] or 0.0) for f in features],
             "var": [float(r[f"v_{f}"] or 0.0) + eps for f in features]})
     return model
 
