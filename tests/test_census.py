@@ -88,7 +88,9 @@ def test_dialect_matches_python_codecs(spark, small):
     assert got == want
 
 
-def test_rows_scan_matches_csv_module(spark, small):
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_rows_scan_matches_csv_module(spark, data_root, sub):
+    small = os.path.join(data_root, sub)
     got = {(r["file_name"], r["line_no"], r["column"]): (r["raw"], r["clean"])
            for r in jobs.census_rows_scan(spark, small).collect()}
     want = csv_module_cells(small)
@@ -159,17 +161,37 @@ def _lenient(value):
     return ("text", None, None, value)
 
 
-def test_documents_typing(spark, small):
-    docs = jobs.census_documents(spark, small).collect()
-    assert docs
-    for r in docs:
-        raw = r["text_value"] if r["kind"] == "text" else None
-        if r["field"].startswith("v") or r["field"] == "area_km2":
-            value = {"int": r["int_value"], "double": r["double_value"], "text": r["text_value"]}[r["kind"]]
-            text = str(value) if r["kind"] != "text" else raw
-            assert _lenient(text if r["kind"] == "text" else str(value))[0] == r["kind"] or r["kind"] != "text"
-        else:
-            assert r["kind"] == "text"
+def _dictionary(spark, folder):
+    from airlens.operators.census import variable_dictionary
+    from airlens.sources.tables import read_table
+    return {(r["sheet"], r["code"]): r["field_name"]
+            for r in variable_dictionary(read_table(spark, folder, "census_dictionary")).collect()}
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_documents_match_python(spark, data_root, sub):
+    small = os.path.join(data_root, sub)
+    mapping = _dictionary(spark, small)
+    cells = csv_module_cells(small)
+    lines = {}
+    for (name, line, col), (_raw, clean) in cells.items():
+        lines.setdefault((name, line), {})[col] = clean
+    want = set()
+    for (name, line), row in lines.items():
+        dataset = name.split("/")[-1].rsplit(".", 1)[0].replace("Agregados_por_", "", 1).lower()
+        sheet = "Dicionário Básico" if "basico" in dataset else "Dicionário não PCT"
+        for col, clean in row.items():
+            if clean is None:
+                continue
+            if re.match(r"^v\d+$", col):
+                field, typed = mapping[(sheet, col)], True
+            else:
+                field, typed = col, col == "area_km2"
+            kind = _lenient(clean)[0] if typed else "text"
+            value = _lenient(clean)[1:] if typed else (None, None, clean)
+            want.add((dataset, name, line, row.get("cd_setor"), field, kind) + value)
+    got = {tuple(r) for r in jobs.census_documents(spark, small).collect()}
+    assert got == want
 
 
 def test_document_upsert_keeps_last_line(spark, small):
