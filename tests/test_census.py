@@ -225,3 +225,42 @@ def test_tract_upsert_strict_values(spark):
     _, rejects = tract_rows(df)
     reasons = {r["cd_setor"]: r["reason"] for r in rejects.collect()}
     assert reasons["2"].startswith("v0001") and reasons["3"].startswith("v0005")
+
+
+def _strict(clean, sql_type):
+    from decimal import ROUND_HALF_UP, Decimal
+    if clean is None:
+        return True, None
+    if sql_type == "int":
+        if not re.match(r"^[+-]?\d+$", clean) or not -2 ** 31 <= int(clean) < 2 ** 31:
+            return False, None
+        return True, int(clean)
+    p, sc = map(int, re.findall(r"\d+", sql_type))
+    text = clean.replace(".", "").replace(",", ".") if "," in clean else clean
+    if not re.match(r"^[+-]?(\d+\.?\d*|\.\d+)$", text):
+        return False, None
+    value = Decimal(text).quantize(Decimal(1).scaleb(-sc), rounding=ROUND_HALF_UP)
+    if len(value.as_tuple().digits) - sc > p - sc and abs(value) >= Decimal(10) ** (p - sc):
+        return False, None
+    return True, value
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_tract_upsert_matches_python(spark, data_root, sub):
+    from airlens.operators.census import TRACT_COLUMNS
+    folder = os.path.join(data_root, sub)
+    lines = {}
+    for (name, line, col), (_raw, clean) in csv_module_cells(folder).items():
+        if "basico" in name.lower():
+            lines.setdefault((name, line), {})[col] = clean
+    best = {}
+    for (name, line), row in sorted(lines.items()):
+        key = row.get("cd_setor")
+        if key is None:
+            continue
+        parsed = [_strict(row.get(c), t) for c, t in TRACT_COLUMNS]
+        if all(ok for ok, _ in parsed):
+            best[key] = tuple(v for _, v in parsed)
+    got = {r["cd_setor"]: tuple(r[c] for c, _ in TRACT_COLUMNS)
+           for r in jobs.census_tract_upsert(spark, folder).collect()}
+    assert got == best
