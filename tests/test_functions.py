@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import day_first_date, season_flags, year_month

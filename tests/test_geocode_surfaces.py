@@ -7,7 +7,6 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from airlens.functions.geo import project_utm_point
 from airlens.operators import interpolation as ip

@@ -4,7 +4,6 @@ import glob
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from airlens.plans import census, jobs, maps, study

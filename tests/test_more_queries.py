@@ -12,8 +12,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.operators import census as cs
-from airlens.operators import products as pr
 from airlens.operators import raster as rs
 from airlens.plans import census, feeds, maps, study
 from airlens.sources.tables import read_table
@@ -158,7 +156,7 @@ def test_key_violation_orphans(spark, data_root, sub):
 
 
 def test_page_coverage_status(spark, small):
-    rows = study_rows = feeds.page_coverage_status(spark, small).collect()
+    rows = feeds.page_coverage_status(spark, small).collect()
     stations = {r["station_code"] for r in _table(small, "stations")}
     assert {(r["station_code"], r["parameter_code"]) for r in rows} == \
         {(s, c) for s in stations for c in (12, 17, 15, 63, 25, 28)}
