@@ -115,3 +115,18 @@ def test_naive_bayes_export(spark, data_root, scratch):
     assert 0.0 <= acc["accuracy"] <= 1.0 and acc["n"] > 0
     lines = [l for f in glob.glob(f"{scratch}/nb/*.csv") for l in open(f)]
     assert len(lines) == acc["n"] and all(len(l.rstrip("\n").split("|")) == 12 for l in lines)
+
+
+def test_visit_exposure_skips_partly_stored_pairs(spark, small):
+    from airlens.operators import exposure as ex
+
+    full = study.visit_exposure(spark, small)
+    pollutants = sorted(r[0] for r in full.select("pollutant").distinct().collect())
+    assert len(pollutants) > 1
+    # One pollutant's pairs count as already stored; the rest are to do.
+    stored = full.where(F.col("pollutant") == pollutants[0]).select("location_id", "pollutant")
+    grid, bounds = study._grid(spark, small)
+    rest = ex.visit_exposure(study._candidates(spark, small), study._samples(spark, small), grid, bounds,
+                             study.GRID_SIZE, stored=stored)
+    assert rest.where(F.col("pollutant") == pollutants[0]).count() == 0
+    assert _rows(rest) == _rows(full.where(F.col("pollutant") != pollutants[0]), rest.columns)
