@@ -4,6 +4,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from airlens.plans import census, jobs, maps, study
@@ -117,12 +118,14 @@ def test_naive_bayes_export(spark, data_root, scratch):
     assert len(lines) == acc["n"] and all(len(l.rstrip("\n").split("|")) == 12 for l in lines)
 
 
-def test_visit_exposure_skips_partly_stored_pairs(spark, small):
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_visit_exposure_skips_partly_stored_pairs(spark, data_root, sub):
     from airlens.operators import exposure as ex
 
+    small = os.path.join(data_root, sub)
     full = study.visit_exposure(spark, small)
     pollutants = sorted(r[0] for r in full.select("pollutant").distinct().collect())
-    assert len(pollutants) > 1
+    assert pollutants
     # One pollutant's pairs count as already stored; the rest are to do.
     stored = full.where(F.col("pollutant") == pollutants[0]).select("location_id", "pollutant")
     grid, bounds = study._grid(spark, small)
