@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import byte_bpe, license_scan, secret_scan
+from airlens.llm import byte_bpe, decontamination, language_id, license_scan, ngram_join, quality_rules, secret_scan, url_filter
 from airlens.sources.tables import read_table
 
 
@@ -23,3 +23,37 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of secrets in every document; equal texts are scanned once."""
     found, _ = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's address."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document, against references learned from all documents."""
+    documents = read_table(spark, folder, "documents")
+    return quality_rules.judge_quality(documents, quality_rules.language_references(documents))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of the labelled ones.
+
+    Documents whose id has a CRC-32 of 2 modulo 4 are held out of the learning.
+    """
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    names, likelihoods = language_id.learn_languages(documents.where(~held_out))
+    found = language_id.identify_languages(documents, names, likelihoods)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and a digest of the items concerned."""
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of documents of nearly the same five-word sequences."""
+    return ngram_join.similar_documents(read_table(spark, folder, "documents"))
