@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.session import cut_lineage
+from airlens.llm.tables import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     chains take few rounds. No row ever holds more than one link. Links with a
     null end are ignored; a link from a node to itself makes it a component.
     """
-    links = cut_lineage(links.select("a", "b").dropna().distinct())
+    links = written(links.select("a", "b").dropna().distinct())
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("component"))
     links, turn = links.where("a <> b"), 0
     while not links.isEmpty():
@@ -26,11 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         order = lambda name: F.struct(F.xxhash64(F.col(name), F.lit(turn)), F.col(name).alias("node"))
         ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), order("b").alias("other")),
                                               F.struct(F.col("b").alias("node"), order("a").alias("other")))).alias("end")).select("end.*")
-        merged = cut_lineage(ends.groupBy("node").agg(F.min("other").alias("other"))
+        merged = written(ends.groupBy("node").agg(F.min("other").alias("other"))
                              .select("node", F.least("other", order("node"))["node"].alias("into")))
-        links = cut_lineage(links.join(merged.select(F.col("node").alias("a"), F.col("into").alias("to_a")), "a")
+        links = written(links.join(merged.select(F.col("node").alias("a"), F.col("into").alias("to_a")), "a")
                             .join(merged.select(F.col("node").alias("b"), F.col("into").alias("to_b")), "b")
                             .where("to_a <> to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
-        nodes = cut_lineage(nodes.join(merged.withColumnRenamed("node", "component"), "component", "left")
+        nodes = written(nodes.join(merged.withColumnRenamed("node", "component"), "component", "left")
                             .select("node", F.coalesce("into", "component").alias("component")))
     return nodes

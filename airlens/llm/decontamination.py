@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.session import cut_lineage
+from airlens.llm.tables import broadcast_if_small, written
 
 WINDOW_WORDS = 10  # the least shared span that counts
 GRAM_WORDS = 5  # words per hashed gram
-BROADCAST_ROWS = 500_000  # larger tables are joined by a shuffle
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -66,11 +65,6 @@ def _windows(words: Column, length: int) -> Column:
     return F.transform(starts, lambda i: F.struct(_chained(F.slice(words, i, length), 0).alias("a"), _chained(F.slice(words, i, length), 1).alias("b")))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """The table, to be broadcast if it has few enough rows."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
-
-
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items.
@@ -85,7 +79,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
     result. Items without an id are ignored, repeated ones count once. Other
     columns are ignored.
     """
-    items = cut_lineage(benchmark.where(F.col(item_column).isNotNull())
+    items = written(benchmark.where(F.col(item_column).isNotNull())
                         .select(F.col(item_column).cast("string").alias("item_id"), text_words(F.col(item_text_column)).alias("words"))
                         .where(F.size("words") > 0))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -93,16 +87,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
 
     marks = items.where(F.size("words") >= WINDOW_WORDS).select(F.explode(fingerprints(gram_hashes(F.col("words")))).alias("mark")).distinct()
     marked = texts.where(F.size("words") >= WINDOW_WORDS).select("content", F.explode(fingerprints(gram_hashes(F.col("words")))).alias("mark"))
-    suspects = cut_lineage(marked.join(_sized(marks), "mark", "left_semi").select("content").distinct())
+    suspects = written(marked.join(broadcast_if_small(marks), "mark", "left_semi").select("content").distinct())
 
     lengths = [row["n"] for row in items.select(F.least(F.size("words"), F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()]
     hits = None
     for length in sorted(lengths):
         of_length = F.size("words") >= length if length == WINDOW_WORDS else F.size("words") == length
         passages = items.where(of_length).select("item_id", F.explode(_windows(F.col("words"), length)).alias("window")).select("item_id", "window.*").distinct()
-        among = texts.join(_sized(suspects), "content", "left_semi") if length == WINDOW_WORDS else texts
+        among = texts.join(broadcast_if_small(suspects), "content", "left_semi") if length == WINDOW_WORDS else texts
         places = among.select("content", F.posexplode(_windows(F.col("words"), length)).alias("at", "window")).select("content", "at", "window.*")
-        found = places.join(_sized(passages), ["a", "b"]).select("content", F.struct("at", (F.col("at") + length).alias("end")).alias("span"), "item_id")
+        found = places.join(broadcast_if_small(passages), ["a", "b"]).select("content", F.struct("at", (F.col("at") + length).alias("end")).alias("span"), "item_id")
         hits = found if hits is None else hits.unionByName(found)
 
     counted = rows.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("content"), F.size(text_words(F.col("text"))).cast("long").alias("n_words"))

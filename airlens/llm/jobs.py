@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import byte_bpe, decontamination, language_id, license_scan, ngram_join, quality_rules, secret_scan, url_filter
+from airlens.llm import (byte_bpe, decontamination, language_id, license_scan, ngram_join, quality_rules, repeated_text,
+                         secret_scan, url_filter)
 from airlens.sources.tables import read_table
 
 
@@ -57,3 +58,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of documents of nearly the same five-word sequences."""
     return ngram_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document in long strings that occur elsewhere too, and a digest of what is left."""
+    found = repeated_text.remove_repeated(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from airlens.llm.components import connected_components
 from airlens.llm.textblocks import LOWER, RollingHash, mix, output_batch, shingle_hashes, text_blocks, word_spans
-from airlens.session import cut_lineage
+from airlens.llm.tables import broadcast_if_small, written
 
 WORDS = 5
 PERCENT = 75  # least similarity
 COUNTERS = 1 << 22  # of the table that tells frequent n-grams from rare ones
 TILE_SHINGLES = 1_000_000  # n-grams that meet in one task
 WIDE_GROUP = 64  # documents with an n-gram in common whose pairs are looked at one by one
-BROADCAST_ROWS = 1_000_000
+LONGEST_GROUP = 1_000_000  # documents with an n-gram in common that one task holds at a time
 _SLICE = 1 << 16
 
 
@@ -151,6 +151,10 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
             held = [column[done:] for column in columns]
             if done:
                 yield links([column[:done] for column in columns])
+            if len(held[0]) > LONGEST_GROUP:
+                # Enough of a frequent n-gram's documents stay to chain the next ones to these.
+                yield links(held)
+                held = [column[-WIDE_GROUP - 1:] for column in held]
         if held:
             yield links(held)
 
@@ -215,11 +219,6 @@ def _tiles(blocks: DataFrame) -> DataFrame:
         "name", F.xxhash64("component", "t.b", "t.i", "t.c", "t.j").alias("tile"), F.col("t.side").alias("side"))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """The table, to be broadcast if it has few enough rows."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
-
-
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document with the size of its n-gram set and its group of similar ones.
 
@@ -240,7 +239,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
                                              names=["id", "n_shingles", "name"])
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    named = cut_lineage(rows.mapInArrow(name, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, name long"))
+    named = written(rows.mapInArrow(name, f"id {rows.schema['id'].dataType.simpleString()}, n_shingles long, name long"))
     blocks = connected_components(_candidates(_prefixes(texts, frequency_levels(texts)))).withColumnRenamed("node", "name")
 
     def with_name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,8 +248,8 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in sets], pa.int64()), pa.array([n for _, n in sets], pa.int64()), batch.column("text")],
                                              names=["name", "size", "text"])
 
-    involved = cut_lineage(texts.mapInArrow(with_name, "name long, size long, text string")
-                           .join(_sized(blocks), "name").dropDuplicates(["name"]))
+    involved = written(texts.mapInArrow(with_name, "name long, size long, text string")
+                           .join(broadcast_if_small(blocks), "name").dropDuplicates(["name"]))
     tiles = _tiles(involved.select("name", "size", "component"))
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
@@ -261,7 +260,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     links = tiles.join(involved.select("name", "text"), "name").groupBy("tile").applyInPandas(link, "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("name"), "component")
-    grouped = named.join(_sized(groups), "name", "left").withColumn("component", F.coalesce("component", "name"))
+    grouped = named.join(broadcast_if_small(groups), "name", "left").withColumn("component", F.coalesce("component", "name"))
     smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("smallest"), F.count("*").alias("n")).where("n > 1").drop("n")
     return grouped.join(smallest, "component", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("smallest", "id").alias("component_id"))

@@ -1,6 +1,6 @@
 import re
 
-from airlens.llm import decontamination
+from airlens.llm import decontamination, tables
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {c: c + 32 for c in range(65, 91)}
@@ -44,7 +44,7 @@ def test_hits_equal_brute_force(spark, documents, corpus):
 
 
 def test_shuffled_joins_find_the_same(spark, documents, corpus, monkeypatch):
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     items = _items(corpus)[:6]
     found = decontamination.find_contamination(documents, spark.createDataFrame(items, "item_id string, text string"))
     assert sorted(map(tuple, found.collect())) == _expected([row[:2] for row in corpus], items)

@@ -1,6 +1,6 @@
 import numpy as np
 
-from airlens.llm import ngram_join
+from airlens.llm import ngram_join, tables
 from airlens.llm.components import connected_components
 
 
@@ -32,7 +32,7 @@ def test_groups_equal_brute_force(documents, corpus):
 def test_large_blocks_are_cut_into_tiles_without_losing_links(documents, corpus, monkeypatch):
     monkeypatch.setattr(ngram_join, "TILE_SHINGLES", 150)
     monkeypatch.setattr(ngram_join, "WIDE_GROUP", 3)
-    monkeypatch.setattr(ngram_join, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 2)
     assert sorted(map(tuple, ngram_join.similar_documents(documents).collect())) == _expected(corpus)
 
 
