@@ -192,24 +192,22 @@ def read_ranks(folder: str | None = None, file_name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
-def encode_texts(documents: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Token ids of every text, as little-endian unsigned 32-bit integers in ``ids``.
+def encode_texts(documents: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
+    """The rows with ``ids``, their text's token ids as little-endian unsigned 32-bit integers.
 
     The vocabulary (about a megabyte) travels with the tasks. A null text counts
-    as an empty one and has no ids. Repeated rows come back repeated; columns
-    other than the two named are ignored.
+    as an empty one and has no ids. All rows and their columns stay as they are.
     """
     lines = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(lines.value)
-        for frame in frames:
-            for part in _groups(frame):
-                yield pd.DataFrame({"id": part["id"].to_numpy(), "ids": codec.encode([text or "" for text in part["text"]])})
+        for part in texts:
+            frame = part.to_frame("text")
+            yield pd.Series([ids for group in _groups(frame) for ids in codec.encode([text or "" for text in group["text"]])], dtype=object)
 
-    rows = documents.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(encode, f"id {kind}, ids binary").withColumnRenamed("id", id_column)
+    return documents.withColumn("ids", encoded(F.col(text_column)))
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes, ids_column: str = "ids") -> DataFrame:

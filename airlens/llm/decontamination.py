@@ -10,12 +10,15 @@ from airlens.llm.tables import broadcast_if_small, written
 WINDOW_WORDS = 10  # the least shared span that counts
 GRAM_WORDS = 5  # words per hashed gram
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def text_words(text: Column) -> Column:
     """Words of a text with A-Z in lower case: digits, ASCII letters and all characters beyond ASCII."""
-    return F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), _SEPARATORS), lambda word: word != "")
+    text = F.coalesce(text, F.lit(""))
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.array_remove(F.split(lowered, _SEPARATORS), "")
 
 
 def _ahead(values: Column, steps: int) -> Column:
@@ -83,10 +86,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
                         .select(F.col(item_column).cast("string").alias("item_id"), text_words(F.col(item_text_column)).alias("words"))
                         .where(F.size("words") > 0))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = rows.select(F.md5(F.coalesce("text", F.lit(""))).alias("content"), text_words(F.col("text")).alias("words"))
+    texts = rows.select(F.md5(F.coalesce("text", F.lit(""))).alias("content"), "text")
+    words = text_words(F.col("text")).alias("words")
 
     marks = items.where(F.size("words") >= WINDOW_WORDS).select(F.explode(fingerprints(gram_hashes(F.col("words")))).alias("mark")).distinct()
-    marked = texts.where(F.size("words") >= WINDOW_WORDS).select("content", F.explode(fingerprints(gram_hashes(F.col("words")))).alias("mark"))
+    marked = texts.select("content", words).where(F.size("words") >= WINDOW_WORDS).select("content", F.explode(fingerprints(gram_hashes(F.col("words")))).alias("mark"))
     suspects = written(marked.join(broadcast_if_small(marks), "mark", "left_semi").select("content").distinct())
 
     lengths = [row["n"] for row in items.select(F.least(F.size("words"), F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()]
@@ -95,11 +99,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
         of_length = F.size("words") >= length if length == WINDOW_WORDS else F.size("words") == length
         passages = items.where(of_length).select("item_id", F.explode(_windows(F.col("words"), length)).alias("window")).select("item_id", "window.*").distinct()
         among = texts.join(broadcast_if_small(suspects), "content", "left_semi") if length == WINDOW_WORDS else texts
-        places = among.select("content", F.posexplode(_windows(F.col("words"), length)).alias("at", "window")).select("content", "at", "window.*")
+        places = among.select("content", words).select("content", F.posexplode(_windows(F.col("words"), length)).alias("at", "window")).select("content", "at", "window.*")
         found = places.join(broadcast_if_small(passages), ["a", "b"]).select("content", F.struct("at", (F.col("at") + length).alias("end")).alias("span"), "item_id")
         hits = found if hits is None else hits.unionByName(found)
 
-    counted = rows.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("content"), F.size(text_words(F.col("text"))).cast("long").alias("n_words"))
+    counted = rows.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("content"), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
     if hits is None:
         counted = counted.withColumns({"n_hit": F.lit(0), "n_items": F.lit(0), "items": F.array().cast("array<string>")})
     else:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import (byte_bpe, decontamination, language_id, license_scan, ngram_join, quality_rules, repeated_text,
+from airlens.llm import (byte_bpe, decontamination, language_id, license_scan, line_dedup, ngram_join, quality_rules, repeated_text,
                          secret_scan, url_filter)
 from airlens.sources.tables import read_table
 
@@ -64,3 +64,8 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document in long strings that occur elsewhere too, and a digest of what is left."""
     found = repeated_text.remove_repeated(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without boilerplate lines, with the number of lines that it had and lost."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")

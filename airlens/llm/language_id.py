@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.textblocks import LOWER, output_batch, text_blocks, word_spans
+from airlens.llm.textblocks import LOWER, text_blocks, word_spans
 
 BINS = 1 << 16
 UNDETERMINED = "und"
@@ -98,35 +98,39 @@ def mix_languages(likelihoods: np.ndarray, bounds: np.ndarray, rounds: int = 12,
     return best, share
 
 
-def identify_languages(documents: DataFrame, names: list[str], likelihoods: np.ndarray, id_column: str = "doc_id",
-                       text_column: str = "text") -> DataFrame:
-    """Main language of every text as ``lang_pred`` with its share of the words as ``score``.
+def language_of(text: Column, names: list[str], likelihoods: np.ndarray) -> Column:
+    """Main language of a text as ``lang_pred`` with its share of the words as ``score``.
 
     Texts that are null or have no letter get ``und`` and score 0, and so does
-    every text if no language was learned. Rows are neither dropped nor merged;
-    columns other than the two named play no part.
+    every text if no language was learned.
     """
-    shipped = documents.sparkSession.sparkContext.broadcast(likelihoods)
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    table = np.ascontiguousarray(likelihoods.T)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def identify(texts: pa.Array) -> pa.Array:
+        found, scores = np.full(len(texts), -1), np.zeros(len(texts))
+        for first, end, data, offsets in text_blocks(texts):
+            starts, ends, bounds = word_spans(data, offsets, _LETTER)
+            bins, fits = _trigrams(data), np.zeros((len(starts), len(table)))
+            for language, column in enumerate(table):
+                sums = np.concatenate([[0.0], np.cumsum(column[bins], dtype=np.float64)])
+                fits[:, language] = sums[ends] - sums[starts]
+            found[first:end], scores[first:end] = mix_languages(fits, bounds)
+            ascii_letters = np.r_[0, np.cumsum(_LETTER[data] & (data < 128))]
+            for row in np.flatnonzero((found[first:end] >= 0) & (ascii_letters[offsets[1:]] == ascii_letters[offsets[:-1]])):
+                if not any(map(str.isalpha, data[offsets[row]:offsets[row + 1]].tobytes().decode())):
+                    found[first + row], scores[first + row] = -1, 0.0
+        return pa.StructArray.from_arrays([pa.array([names[i] if i >= 0 else UNDETERMINED for i in found], pa.string()), pa.array(scores)],
+                                          names=["lang_pred", "score"])
+
+    return identify(text)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.ascontiguousarray(shipped.value.T)
-        for batch in batches:
-            found, scores = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for first, end, data, offsets in text_blocks(batch.column("text")):
-                starts, ends, bounds = word_spans(data, offsets, _LETTER)
-                bins, fits = _trigrams(data), np.zeros((len(starts), len(table)))
-                for language, column in enumerate(table):
-                    sums = np.concatenate([[0.0], np.cumsum(column[bins], dtype=np.float64)])
-                    fits[:, language] = sums[ends] - sums[starts]
-                found[first:end], scores[first:end] = mix_languages(fits, bounds)
-                for row in range(first, end):
-                    text = data[offsets[row - first]:offsets[row - first + 1]]
-                    if found[row] >= 0 and not _LETTER[:128][text[text < 128]].any() and not any(map(str.isalpha, text.tobytes().decode())):
-                        found[row], scores[row] = -1, 0.0
-            labels = [names[i] if i >= 0 else UNDETERMINED for i in found]
-            out = pa.schema([batch.schema.field("id"), ("lang_pred", pa.string()), ("score", pa.float64())])
-            yield output_batch(out, [batch.column("id"), labels, scores])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(identify, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_column)
+
+def identify_languages(documents: DataFrame, names: list[str], likelihoods: np.ndarray, id_column: str = "doc_id",
+                       text_column: str = "text") -> DataFrame:
+    """``lang_pred`` and ``score`` of every text, as ``language_of`` gives them.
+
+    Rows are neither dropped nor merged; columns other than the two named play
+    no part.
+    """
+    return documents.select(F.col(id_column), language_of(F.col(text_column), names, likelihoods).alias("found")).select(id_column, "found.*")

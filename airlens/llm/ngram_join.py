@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.components import connected_components
+from airlens.llm.components import connected_components, tile_blocks
 from airlens.llm.textblocks import LOWER, RollingHash, mix, output_batch, shingle_hashes, text_blocks, word_spans
 from airlens.llm.tables import broadcast_if_small, written
 
@@ -192,33 +192,6 @@ def link_tile(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np
     return roots
 
 
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """The tiles in which each set meets all those that may be similar: ``name, tile, side``.
-
-    A block whose n-grams fit into one task is one tile. A larger one is cut by
-    size band, each band into parts, and every two parts of the same or of
-    neighbouring bands make a tile; similar sets never lie further apart.
-    """
-    band = F.floor(F.log("size") / math.log(100 / PERCENT)).cast("int")
-    blocks = blocks.withColumn("band", band)
-    bands = blocks.groupBy("component", "band").agg(F.sum("size").alias("total"))
-    whole = bands.groupBy("component").agg(F.sum("total").alias("whole"), F.map_from_entries(F.collect_list(
-        F.struct("band", F.ceil(F.col("total") * 2 / TILE_SHINGLES).cast("int")))).alias("parts"))
-    rows = blocks.join(whole, "component").withColumn("small", F.col("whole") <= TILE_SHINGLES)
-    parts = lambda at: F.coalesce(F.try_element_at("parts", at), F.lit(0))
-    own = F.pmod(F.xxhash64("name"), parts(F.col("band"))).cast("int")
-    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    tile = lambda b, i, c, j, side: F.struct(b.alias("b"), i.alias("i"), c.alias("c"), j.alias("j"), side.alias("side"))
-    b, one, two, both = F.col("band"), F.lit(1), F.lit(2), F.lit(3)
-    within = F.transform(upto(parts(b)), lambda j: tile(b, F.least(own, j), b, F.greatest(own, j), F.when(own == j, both).when(own < j, one).otherwise(two)))
-    above = F.transform(upto(parts(b + 1)), lambda j: tile(b, own, b + 1, j, one))
-    below = F.transform(upto(parts(b - 1)), lambda j: tile(b - 1, j, b, own, two))
-    zero = F.lit(0)
-    tiles = F.when(F.col("small"), F.array(tile(zero, zero, zero, zero, both))).otherwise(F.concat(within, above, below))
-    return rows.select("name", F.explode(tiles).alias("t"), "component").select(
-        "name", F.xxhash64("component", "t.b", "t.i", "t.c", "t.j").alias("tile"), F.col("t.side").alias("side"))
-
-
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document with the size of its n-gram set and its group of similar ones.
 
@@ -250,7 +223,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     involved = written(texts.mapInArrow(with_name, "name long, size long, text string")
                            .join(broadcast_if_small(blocks), "name").dropDuplicates(["name"]))
-    tiles = _tiles(involved.select("name", "size", "component"))
+    tiles = tile_blocks(involved.select("name", "size", "component"), TILE_SHINGLES)
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         side = tile["side"].to_numpy()
