@@ -7,14 +7,16 @@ expressions evaluated in the JVM; no page leaves it for a Python parser.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airlens.functions.text import strip_ws
 
-# Named character references decoded in cell text, with their characters.
-NAMED_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-                  ("&apos;", "'"), ("&amp;", "&"))
+# Named character references with their characters; a fixed space counts as a plain one.
+NAMED_ENTITIES = {f"&{name}": text for name, text in html5.items() if name.endswith(";")} | {"&nbsp;": " "}
 
 _NUMERIC_ENTITY = r"&#([xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
 
@@ -48,12 +50,14 @@ def _numeric_char(entity: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    """Decode numeric character references and the common named ones;
+    """Decode numeric and named character references; unknown names stay.
     '&amp;' is decoded last so '&amp;lt;' stays '&lt;'."""
     found = F.array_distinct(F.regexp_extract_all(text, F.lit(f"({_NUMERIC_ENTITY})"), 1))
     out = F.aggregate(found, text, lambda acc, e: F.replace(acc, e, _numeric_char(e)))
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
+    known = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "map<string,string>")
+    names = F.array_remove(F.array_distinct(F.regexp_extract_all(text, F.lit("(&[A-Za-z][A-Za-z0-9]*;)"), 1)), "&amp;")
+    out = F.aggregate(names, out, lambda acc, name: F.replace(acc, name, F.coalesce(F.try_element_at(known, name), name)))
+    out = F.replace(out, F.lit("&amp;"), F.lit("&"))
     return F.when(text.contains("&"), out).otherwise(text)
 
 

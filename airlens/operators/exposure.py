@@ -76,13 +76,16 @@ def values_at_locations(rows: DataFrame, day_col: str, samples: DataFrame, grid:
                          F.col("_value").isNotNull().alias("matched"))
 
 
+def missing_exposures(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Candidates whose (location_id, pollutant) isn't stored, whatever its stored day and value."""
+    return candidates.join(stored.select("location_id", "pollutant").distinct(), ["location_id", "pollutant"], "left_anti")
+
+
 def visit_exposure(candidates: DataFrame, samples: DataFrame, grid: DataFrame, bounds, size: float = 1000.0,
                    power: float = 3.0, stored: DataFrame | None = None) -> DataFrame:
     """Same-day value per (location, pollutant); 0 and matched false outside
     the grid. Pairs already in ``stored`` are skipped before any work."""
-    todo = candidates
-    if stored is not None:
-        todo = todo.join(stored.select("location_id", "pollutant"), ["location_id", "pollutant"], "left_anti")
+    todo = candidates if stored is None else missing_exposures(candidates, stored)
     valued = values_at_locations(todo, "visit_day", samples, grid, bounds, size, power)
     return valued.select("location_id", "pollutant", "visit_day", "value", "matched")
 
@@ -107,6 +110,17 @@ def lookback_exposure(trusted: DataFrame, lookback: DataFrame, samples: DataFram
     return valued.select("location_id", "pollutant", "offset", "day", "value", "matched")
 
 
+def lag_exposure_contrast(lookback: DataFrame, locations: DataFrame, labels: DataFrame) -> DataFrame:
+    """Number and mean of matched look-back values per pollutant and offset,
+    for admitted and for other visits. A mean over no rows is null."""
+    rows = lookback.where("matched").join(locations.select("location_id", "visit_id"), "location_id")\
+        .join(labels.select("visit_id", "admitted"), "visit_id")
+    admitted = F.col("admitted") == 1
+    return rows.groupBy("pollutant", "offset").agg(
+        F.count_if(admitted).alias("n_admitted"), F.avg(F.when(admitted, F.col("value"))).alias("mean_admitted"),
+        F.count_if(~admitted).alias("n_other"), F.avg(F.when(~admitted, F.col("value"))).alias("mean_other"))
+
+
 def exposure_wide(exposures: DataFrame, pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
     """One row per location holding exactly one exposure of each pollutant.
 

@@ -21,7 +21,6 @@ _POLYGON = "array<array<array<double>>>"
 _MULTI = "array<array<array<array<double>>>>"
 
 # Guard on how many boundary ids may be listed into one plan.
-MAX_BOUNDARIES = 10_000
 
 
 def boundary_rings(boundaries: DataFrame) -> DataFrame:
@@ -222,6 +221,16 @@ def grid_cell_of(points: DataFrame, grid: DataFrame, bounds: tuple[float, float,
                       F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))
 
 
+def every_pair(rows: DataFrame, others: DataFrame, parts: int = 64) -> DataFrame:
+    """Each of ``rows`` beside each of ``others``, for results that are defined
+    as one row per pair. ``rows`` are dealt to parts by a hash and the usually
+    fewer ``others`` are copied to every part, so an equi-join pairs them
+    wherever the parts lie and neither table has to fit anywhere whole."""
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(parts)).cast("int"))
+    copied = others.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copied, "_part").drop("_part")
+
+
 def point_in_boundary(spark: SparkSession, locations: DataFrame, boundaries: DataFrame,
                       band: float = 1000.0) -> DataFrame:
     """Per located point and boundary: inside, and the first containing
@@ -231,11 +240,7 @@ def point_in_boundary(spark: SparkSession, locations: DataFrame, boundaries: Dat
     hits = polygon_hits(pts, ["location_id"], boundary_edges(boundaries), band=band)
     first = hits.where("inside").groupBy("location_id", "boundary_id").agg(
         F.min(F.struct("feature_no", "polygon_no")).alias("_first"))
-    ids = [r[0] for r in boundaries.select("boundary_id").distinct().limit(MAX_BOUNDARIES + 1).collect()]
-    if len(ids) > MAX_BOUNDARIES:
-        raise ValueError("too many boundaries to list into one plan")
-    every = pts.select("location_id", F.explode(F.array(*[F.lit(b).cast("long") for b in sorted(ids)]))
-                       .alias("boundary_id"))
+    every = every_pair(pts.select("location_id"), boundaries.select("boundary_id").distinct())
     out = every.join(first, ["location_id", "boundary_id"], "left")
     return out.select("location_id", "boundary_id", F.col("_first").isNotNull().alias("inside"),
                       F.col("_first.polygon_no").alias("polygon_no"))

@@ -263,13 +263,14 @@ def kriging_coefficients(samples: DataFrame, sill: float | None = None, rng: flo
             s = 1.0
         d = np.hypot(x[:, None] - x[None, :], y[:, None] - y[None, :])
         a = np.ones((n + 1, n + 1))
-        a[:n, :n] = spherical(d, nugget, s, rng)
+        # In units of the sill, so that its size doesn't decide what counts as singular.
+        a[:n, :n] = spherical(d, nugget, s, rng) / s
         a[n, n] = 0.0
         rhs = np.concatenate([z, [0.0]])
-        if np.linalg.cond(a) > 1e12:
+        if np.linalg.matrix_rank(a) <= n:
             return pd.DataFrame(columns=["pollutant", "day", "terms", "a0", "ax", "ay", "sill", "fit_param"])
         sol = np.linalg.solve(a, rhs)
-        terms = [{"x": float(xi), "y": float(yi), "c": float(ci)} for xi, yi, ci in zip(x, y, sol[:n])]
+        terms = [{"x": float(xi), "y": float(yi), "c": float(ci)} for xi, yi, ci in zip(x, y, sol[:n] / s)]
         return pd.DataFrame({"pollutant": [pdf["pollutant"].iloc[0]], "day": [pdf["day"].iloc[0]],
                              "terms": [terms], "a0": [float(sol[n])], "ax": [0.0], "ay": [0.0],
                              "sill": [s], "fit_param": [rng]})

@@ -110,6 +110,8 @@ def naive_bayes_scores(rows: DataFrame, model: dict, features=FEATURES) -> DataF
             total = total + t
         jll[cls["label"]] = total
     labels = sorted(jll)
+    if not labels:  # nothing to learn from, so nothing can be scored
+        return rows.select("*", F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("p_admit")).where(F.lit(False))
     scored = rows.select("*", *[jll[c].alias(f"_j{c}") for c in labels])
     best = F.greatest(*[F.col(f"_j{c}") for c in labels]) if len(labels) > 1 else F.col(f"_j{labels[0]}")
     log_norm = best + F.log(sum((F.exp(F.col(f"_j{c}") - best) for c in labels), F.lit(0.0)))

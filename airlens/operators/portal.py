@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import html as H
-from airlens.functions.dates import day_first_date
+from airlens.functions.dates import day_first_date, utc_date
 from airlens.functions.numbers import leading_int
 from airlens.functions.text import strip_ws
 
@@ -134,6 +134,15 @@ def page_coverage_status(stations: DataFrame, pages: DataFrame) -> DataFrame:
                       "data_type", "status", pending.alias("pending"))
 
 
+def page_fetch_list(stations: DataFrame, pages: DataFrame) -> DataFrame:
+    """Plan rows still to be fetched, with the file name to save the page under."""
+    pending = page_coverage_status(stations, pages).where("pending")
+    day = lambda name: F.date_format(name, "ddMMyyyy")
+    name = F.concat(F.concat_ws("_", day("start_date"), day("end_date"), F.col("station_code").cast("string"),
+                                F.col("parameter_code").cast("string")), F.lit(".html"))
+    return pending.select("station_code", "parameter_code", "start_date", "end_date", "network", "data_type", name.alias("file_name"))
+
+
 # Temperature exports ---------------------------------------------------------
 
 def temperature_rows(exports: DataFrame) -> DataFrame:
@@ -181,7 +190,7 @@ def combined_readings(stored: DataFrame, page_rows: DataFrame, temperature: Data
     cols = ["source", "source_id", "row_no", "day", "hour", "station_code", "station_name",
             "parameter_name", "hourly_mean"]
     a = stored.select(F.lit("stored").alias("source"), F.col("reading_id").alias("source_id"),
-                      F.lit(0).alias("row_no"), F.to_date("reading_date").alias("day"), "hour",
+                      F.lit(0).alias("row_no"), utc_date(F.col("reading_date")).alias("day"), "hour",
                       F.col("station_code").cast("string").alias("station_code"), "station_name",
                       "parameter_name", F.col("hourly_mean").cast("int").alias("hourly_mean"))
     b = page_rows.select(F.lit("page").alias("source"), F.col("page_id").alias("source_id"), "row_no",

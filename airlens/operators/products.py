@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from airlens.functions.dates import yyyymmdd
+from airlens.functions.dates import utc_date, yyyymmdd
 from airlens.operators.geometry import grid_cell_of
 from airlens.operators.raster import FIXED_MAX, ramp_level, ramp_rgb
 from airlens.operators.readings import PLOTTED_POLLUTANTS
@@ -41,8 +41,8 @@ def map_calendar(readings: DataFrame, pollutants=PLOTTED_POLLUTANTS, start: str
         span = readings.sparkSession.range(1).select(F.to_date(F.lit(start)).alias("d0"),
                                                      F.to_date(F.lit(end)).alias("d1"))
     else:
-        span = readings.agg(F.min(F.to_date("reading_date")).alias("d0"),
-                            F.max(F.to_date("reading_date")).alias("d1"))
+        span = readings.agg(F.min(utc_date(F.col("reading_date"))).alias("d0"),
+                            F.max(utc_date(F.col("reading_date"))).alias("d1"))
     days = span.where(F.col("d0").isNotNull()).select(F.explode(F.sequence("d0", "d1")).alias("day"))
     return days.select("day", F.explode(F.array(*[F.lit(p) for p in pollutants])).alias("pollutant"))
 
@@ -96,6 +96,12 @@ def map_publish_keys(calendar: DataFrame, daily: DataFrame, fixed: DataFrame) ->
                        publish_key(name).alias("publish_key"))
 
 
+def unpublished_maps(keys: DataFrame, published: DataFrame | None = None) -> DataFrame:
+    """Image files, as ``map_publish_keys`` names them, without a published
+    key. ``published`` holds the file names published so far."""
+    return keys if published is None else keys.join(published.select("file_name").distinct(), "file_name", "left_anti").select(keys.columns)
+
+
 # Surface builds and the catalogue -------------------------------------------------
 
 def surface_status(calendar: DataFrame, surface: DataFrame, daily: DataFrame) -> DataFrame:
@@ -150,7 +156,7 @@ def touched_keys(readings: DataFrame, since) -> DataFrame:
     from airlens.functions.text import pollutant_code
     fresh = readings.where(F.col("loaded_at") > F.lit(since).cast("timestamp"))
     return fresh.select(pollutant_code(F.col("parameter_name")).alias("pollutant"),
-                        F.to_date("reading_date").alias("day")).distinct()
+                        utc_date(F.col("reading_date")).alias("day")).distinct()
 
 
 # Exports ----------------------------------------------------------------------

@@ -3,8 +3,7 @@
 A raster is a header row (size, origin, pixel size) plus one row per pixel.
 Per-pixel rules (grey level, transparency, threshold, clipping, sampling)
 are column expressions. Connected regions need a whole image, so they run
-per raster in ``applyInPandas``; each group is one image, whose size is
-fixed by its header (width × height) and checked before grouping.
+per raster in ``applyInPandas``; each group is one image.
 """
 
 from __future__ import annotations
@@ -14,10 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.geometry import BOUNDARY_EDGES_SQL, boundary_edges, polygon_hits, polygon_test_sql
-
-# Largest image (in pixels) labelled as one unit by ``largest_region``.
-MAX_REGION_PIXELS = 64_000_000
+from airlens.operators.geometry import BOUNDARY_EDGES_SQL, boundary_edges, every_pair, polygon_hits, polygon_test_sql
 
 
 def grey(red: Column, green: Column, blue: Column) -> Column:
@@ -26,27 +22,22 @@ def grey(red: Column, green: Column, blue: Column) -> Column:
         .cast("int")
 
 
-def unique_pixels(pixels: DataFrame) -> DataFrame:
-    """One row per (raster_id, row, col); copies of a pixel are equal rows."""
-    return pixels.dropDuplicates(["raster_id", "row", "col"])
-
-
 def alpha_mask(pixels: DataFrame) -> DataFrame:
     g = grey(F.col("red"), F.col("green"), F.col("blue"))
-    return unique_pixels(pixels).select("raster_id", "row", "col", g.alias("grey"),
+    return pixels.select("raster_id", "row", "col", g.alias("grey"),
                                         F.when(g == 255, 0).otherwise(190).alias("alpha"))
 
 
 def threshold_raster(pixels: DataFrame, level: int = 127) -> DataFrame:
     g = grey(F.col("red"), F.col("green"), F.col("blue"))
-    return unique_pixels(pixels).select("raster_id", "row", "col",
+    return pixels.select("raster_id", "row", "col",
                                         F.when(g > level, 255).otherwise(0).alias("value"))
 
 
 def pixel_centres(rasters: DataFrame, pixels: DataFrame) -> DataFrame:
     """Pixels with the map coordinate of their centre (px, py)."""
     head = rasters.select("raster_id", "origin_x", "origin_y", "pixel_width", "pixel_height")
-    return unique_pixels(pixels).join(head, "raster_id").select(
+    return pixels.join(head, "raster_id").select(
         "raster_id", "row", "col", "red", "green", "blue",
         (F.col("origin_x") + (F.col("col") + 0.5) * F.col("pixel_width")).alias("px"),
         (F.col("origin_y") + (F.col("row") + 0.5) * F.col("pixel_height")).alias("py"))
@@ -74,34 +65,18 @@ def clip_raster(rasters: DataFrame, pixels: DataFrame, boundaries: DataFrame,
                         for b in ("red", "green", "blue")])
 
 
-def raster_sample(rasters: DataFrame, pixels: DataFrame, points: DataFrame,
-                  max_points: int = 100_000) -> DataFrame:
+def raster_sample(rasters: DataFrame, pixels: DataFrame, points: DataFrame) -> DataFrame:
     """Bands of every raster at every point's map coordinate (x, y): the
-    affine transform inverted and floored; null outside the image.
-
-    The result holds one row per (raster, point) by definition. The points
-    are a station dimension: their count is checked against ``max_points``
-    and they are placed beside each raster header as a literal array, so no
-    join pairs the two tables; the pixel look-up is an equi-join.
-    """
-    located = points.where(F.col("x").isNotNull() & F.col("y").isNotNull())\
-        .select("station_code", "x", "y")
-    rows = located.limit(max_points + 1).collect()
-    if len(rows) > max_points:
-        raise ValueError(f"more than {max_points} points to sample")
-    literal = F.array(*[F.struct(F.lit(r["station_code"]).cast("long").alias("station_code"),
-                                 F.lit(float(r["x"])).alias("x"), F.lit(float(r["y"])).alias("y"))
-                        for r in rows]) if rows else \
-        F.array().cast("array<struct<station_code:bigint,x:double,y:double>>")
-    pairs = rasters.select("raster_id", "width", "height", "origin_x", "origin_y", "pixel_width",
-                           "pixel_height", F.explode(literal).alias("p"))
-    col = F.floor((F.col("p.x") - F.col("origin_x")) / F.col("pixel_width")).cast("int")
-    row = F.floor((F.col("p.y") - F.col("origin_y")) / F.col("pixel_height")).cast("int")
+    affine transform inverted and floored; null outside the image. The
+    result holds one row per (raster, point) by definition."""
+    located = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select("station_code", "x", "y")
+    pairs = every_pair(located, rasters.select("raster_id", "width", "height", "origin_x", "origin_y", "pixel_width", "pixel_height"))
+    col = F.floor((F.col("x") - F.col("origin_x")) / F.col("pixel_width")).cast("int")
+    row = F.floor((F.col("y") - F.col("origin_y")) / F.col("pixel_height")).cast("int")
     inside = (col >= 0) & (col < F.col("width")) & (row >= 0) & (row < F.col("height"))
-    located = pairs.select("raster_id", F.col("p.station_code").alias("station_code"),
+    located = pairs.select("raster_id", F.col("station_code").cast("long").alias("station_code"),
                            F.when(inside, row).alias("row"), F.when(inside, col).alias("col"))
-    bands = unique_pixels(pixels).select("raster_id", "row", "col", "red", "green", "blue")
-    out = located.join(bands, ["raster_id", "row", "col"], "left")
+    out = located.join(pixels.select("raster_id", "row", "col", "red", "green", "blue"), ["raster_id", "row", "col"], "left")
     return out.select("raster_id", "station_code", "row", "col",
                       *[F.col(b).cast("smallint").alias(b) for b in ("red", "green", "blue")])
 
@@ -220,9 +195,6 @@ def largest_region_edges(width: int, height: int, rows: np.ndarray, cols: np.nda
 
 def largest_region(rasters: DataFrame, pixels: DataFrame, level: int = 127) -> DataFrame:
     """Outer edge of the largest bright region of each raster, painted green."""
-    big = rasters.where(F.col("width").cast("long") * F.col("height") > MAX_REGION_PIXELS).limit(1).count()
-    if big:
-        raise ValueError(f"a raster exceeds {MAX_REGION_PIXELS} pixels")
     values = threshold_raster(pixels, level)
     sized = values.join(rasters.select("raster_id", "width", "height"), "raster_id")
 

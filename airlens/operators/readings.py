@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import utc_date
-from airlens.functions.text import fold_key, pollutant_code
+from airlens.functions.text import fold_key, pollutant_code, strip_ws
 
 # Pollutants drawn as maps, in the order used by wide tables.
 PLOTTED_POLLUTANTS = ("MP10", "NO", "NO2", "O3", "TEMP", "UR")
@@ -96,6 +96,19 @@ def station_daily_mean_exact(readings: DataFrame, stations: DataFrame) -> DataFr
             .agg(_mean_or_null("hourly_mean").alias("mean")))
 
 
+def latest_hourly_readings(readings: DataFrame) -> DataFrame:
+    """One row per station, pollutant, day and hour: its latest load, the
+    number of loads, and whether any two of them differ in value. The
+    pollutant is the parameter name before its first '('."""
+    loads = readings.select("station_code", strip_ws(F.substring_index("parameter_name", "(", 1)).alias("pollutant"),
+                            utc_date(F.col("reading_date")).alias("day"), "hour", "reading_id", "loaded_at", "hourly_mean")
+    latest = F.max_by(F.struct("reading_id", F.col("hourly_mean").cast("int").alias("hourly_mean")), F.struct("loaded_at", "reading_id"))
+    mixed = (F.min("hourly_mean") < F.max("hourly_mean")) | F.count("hourly_mean").between(F.lit(1), F.count("*") - 1)
+    return loads.groupBy("station_code", "pollutant", "day", "hour").agg(
+        latest.alias("latest"), F.count("*").alias("n_loads"), F.coalesce(mixed, F.lit(False)).alias("changed"))\
+        .select("station_code", "pollutant", "day", "hour", "latest.reading_id", "latest.hourly_mean", "n_loads", "changed")
+
+
 def network_daily_mean(readings: DataFrame) -> DataFrame:
     """Mean of every hourly row per stored parameter label and day."""
     return (readings

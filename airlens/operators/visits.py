@@ -52,7 +52,7 @@ def visit_season_flags(visits: DataFrame) -> DataFrame:
 def staged_months(visits: DataFrame) -> DataFrame:
     dated = dated_visits(visits)
     return dated.groupBy(year_month(F.col("visit_day")).alias("year_month"))\
-        .agg(F.count(F.lit(1)).alias("n_visits"))
+        .agg(F.count(F.lit(1)).alias("n_visits")).orderBy("year_month")
 
 
 def diagnosis_daily_series(visits: DataFrame) -> DataFrame:
@@ -72,12 +72,16 @@ def diagnosis_daily_series(visits: DataFrame) -> DataFrame:
         "visits", "admissions")
 
 
+def unexpanded_visits(visits: DataFrame, expanded: DataFrame) -> DataFrame:
+    """Dated visits without any stored look-back row."""
+    return dated_visits(visits).join(expanded.select("visit_id").distinct(), "visit_id", "left_anti")\
+        .select("visit_id", "visit_day")
+
+
 def lookback_days(visits: DataFrame, expanded: DataFrame | None = None, days: int = 7) -> DataFrame:
     """``days`` rows per dated visit (offset 0 is the visit day), skipping
     visits already present in ``expanded``."""
-    dated = dated_visits(visits)
-    if expanded is not None:
-        dated = dated.join(expanded.select("visit_id").distinct(), "visit_id", "left_anti")
+    dated = dated_visits(visits) if expanded is None else unexpanded_visits(visits, expanded)
     return dated.select("visit_id", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"),
                         "visit_day").select("visit_id", "offset",
                                             F.date_sub("visit_day", F.col("offset")).alias("day"))

@@ -6,6 +6,7 @@ Each takes (spark, folder) and returns one result DataFrame.
 from __future__ import annotations
 
 from airlens.operators import portal as pt
+from airlens.sources.exports import parse_reading_exports
 from airlens.sources.tables import read_table
 
 
@@ -26,6 +27,17 @@ def page_coverage_status(spark, folder):
                                    read_table(spark, folder, "portal_pages"))
 
 
+def page_fetch_list(spark, folder):
+    """Portal pages of the year still to be fetched."""
+    return pt.page_fetch_list(read_table(spark, folder, "stations"), read_table(spark, folder, "portal_pages"))
+
+
+def reading_csv_scan(spark, folder):
+    """Rows of the landed CSV exports in the reading schema."""
+    rows, _rejects, _failures = parse_reading_exports(read_table(spark, folder, "reading_exports"))
+    return rows
+
+
 def temperature_file_parse(spark, folder):
     return pt.temperature_rows(read_table(spark, folder, "temperature_exports"))
 

@@ -87,6 +87,13 @@ def map_publish_keys(spark, folder):
                                pr.fixed_scale(spark))
 
 
+def unpublished_maps(spark, folder):
+    """Image files of finished maps that have no published key yet, with the key to use."""
+    from airlens.operators import products as pr
+    days = study.daily_scale(spark, folder).select("pollutant", "day")
+    return pr.unpublished_maps(map_publish_keys(spark, folder).join(days, ["pollutant", "day"], "left_semi"))
+
+
 def daily_surface_build(spark, folder):
     from airlens.operators import products as pr
     return pr.surface_status(_calendar(spark, folder), study.idw_surface(spark, folder),

@@ -64,6 +64,11 @@ def project_utm(spark, folder):
     return with_utm(stations, "latitude", "longitude").select("station_code", "x", "y")
 
 
+def latest_hourly_readings(spark, folder):
+    """The latest load of every hourly reading, and whether loads differ."""
+    return rd.latest_hourly_readings(_t(spark, folder, "readings"))
+
+
 # Geometry -------------------------------------------------------------------
 
 def boundary_polygons(spark, folder):
@@ -168,6 +173,17 @@ def visit_exposure(spark, folder):
     return ex.visit_exposure(_candidates(spark, folder), _samples(spark, folder), grid, bounds, GRID_SIZE)
 
 
+def missing_exposures(spark, folder):
+    """Exposure candidates that no earlier run has stored."""
+    return ex.missing_exposures(exposure_candidates(spark, folder), _t(spark, folder, "stored_exposures"))\
+        .select("location_id", "visit_id", "visit_day", "pollutant", "x", "y")
+
+
+def lag_exposure_contrast(spark, folder):
+    """Pollution in the week before the visit, of admitted and of other patients."""
+    return ex.lag_exposure_contrast(lookback_exposure(spark, folder), _t(spark, folder, "visit_locations"), severity_labels(spark, folder))
+
+
 def oldest_exposure_candidates(spark, folder, n: int = 100_000):
     return ex.oldest_candidates(_candidates(spark, folder), n)
 
@@ -214,6 +230,11 @@ def visit_lookback_days(spark, folder):
     return vs.lookback_days(_t(spark, folder, "visits"))
 
 
+def unexpanded_visits(spark, folder):
+    """Dated visits without stored look-back rows."""
+    return vs.unexpanded_visits(_t(spark, folder, "visits"), _t(spark, folder, "stored_lookback_days"))
+
+
 def visit_pseudonyms(spark, folder):
     return vs.visit_pseudonyms(_t(spark, folder, "visits"))
 

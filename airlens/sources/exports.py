@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import day_first_date
+from airlens.functions.delimited import split_fields
 from airlens.functions.numbers import leading_int
 from airlens.functions.text import strip_ws
 
@@ -65,16 +66,50 @@ def read_reading_export(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*out, F.col("_metadata.file_path").alias("source_file"))
 
 
+def parse_reading_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows, rejects, failures) of landed reading exports, one file per row.
+
+    The header's trimmed labels name the columns in any order; others are
+    ignored. ``rejects`` has the data rows without a valid day, ``failures``
+    the files that lack a label, with the labels. Empty and missing cells are
+    null; the hourly mean keeps the text before a decimal comma."""
+    lines = exports.select("file_id", F.filter(F.split("content", r"\r?\n"), lambda line: strip_ws(line) != "").alias("lines"))
+    comma = F.lit(",")
+    files = lines.select("file_id", F.transform(split_fields(F.coalesce(F.get("lines", 0), F.lit("")), comma), strip_ws).alias("header"),
+                         F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(0))).alias("lines"))
+    labels = F.array(*[F.lit(label.strip()) for label, _ in READING_EXPORT_COLUMNS])
+    files = files.withColumn("missing", F.array_except(labels, F.col("header")))
+    failures = files.where(F.size("missing") > 0).select("file_id", "missing")
+    cells = files.where(F.size("missing") == 0).select("file_id", "header", F.posexplode("lines").alias("at", "line"))\
+        .select("file_id", (F.col("at") + 1).alias("row_no"), "header", split_fields(F.col("line"), comma).alias("fields"))
+
+    def cell(label: str):
+        text = F.get(F.col("fields"), (F.array_position(F.col("header"), F.lit(label.strip())) - 1).cast("int"))
+        return F.when(strip_ws(text) != "", text)
+
+    named = {"day" if name == "reading_date" else name: cell(label) for label, name in READING_EXPORT_COLUMNS}
+    rows = cells.select("file_id", "row_no", "fields", *[value.alias(name) for name, value in named.items()])
+    typed = rows.withColumns({"day": day_first_date(F.col("day")), "hourly_mean": leading_int(F.col("hourly_mean"))})
+    return (typed.where("day IS NOT NULL").select("file_id", "row_no", *named),
+            typed.where("day IS NULL").select("file_id", "row_no", "fields"), failures)
+
+
 def read_visit_export(spark: SparkSession, path: str) -> DataFrame:
-    """Latin-1, ';'-separated visit exports. Short lines are padded with
-    nulls; a line with more fields than the header fills one spare column
-    and is skipped. ``visit_id`` is a hash of the file and the line's fields,
-    so it repeats from run to run."""
+    """Latin-1, ';'-separated visit exports whose header labels name the
+    columns, in any order. Short lines are padded with nulls; lines with more
+    fields than the header are skipped. ``visit_id`` is a hash of the file and
+    the line's fields, so it repeats from run to run. All files of ``path``
+    have the same column order; a missing label fails the read."""
     names = [name for _, name in VISIT_EXPORT_COLUMNS]
-    schema = ", ".join(f"{n} string" for n in names) + ", _spare string"
-    raw = (spark.read.option("header", True).option("sep", ";").option("encoding", "ISO-8859-1")
-           .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    kept = raw.where(F.col("_spare").isNull()).drop("_spare")
+    reader = spark.read.option("header", True).option("sep", ";").option("encoding", "ISO-8859-1")
+    labels = [label.strip() for label in reader.csv(path).columns]
+    missing = [label for label, _ in VISIT_EXPORT_COLUMNS if label not in labels]
+    if missing:
+        raise ValueError(f"visit export lacks columns: {missing}")
+    places = [f"c{i}" for i in range(len(labels))]
+    raw = reader.option("mode", "PERMISSIVE").schema(", ".join(f"{c} string" for c in [*places, "_spare"])).csv(path)
+    kept = raw.where(F.col("_spare").isNull()).select(
+        *[F.col(places[labels.index(label)]).alias(name) for label, name in VISIT_EXPORT_COLUMNS], "_metadata")
     visit_id = F.xxhash64(F.col("_metadata.file_path"), *[F.coalesce(F.col(n), F.lit("\u0000")) for n in names])
     return kept.select(visit_id.alias("visit_id"), *names)
 

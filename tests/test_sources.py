@@ -71,13 +71,37 @@ def test_boundary_files_round_trip(spark, small, scratch):
         assert (r["min_x"], r["min_y"], r["max_x"], r["max_y"]) == (w["min_x"], w["min_y"], w["max_x"], w["max_y"])
 
 
-def test_census_projection(spark, small):
-    files = read_table(spark, small, "census_files")
-    basic = files.where(F.col("file_name").contains("basico"))
-    rows = cs.census_projection(basic, ["V0001", "v0002"]).collect()
-    cells = {(r["file_name"], r["line_no"], r["column"]): r["clean"] for r in cs.census_rows_scan(basic).collect()}
-    for r in rows:
-        assert r["values"]["v0001"] == cells[(r["file_name"], r["line_no"], "v0001")]
-    with pytest.raises(ValueError, match="v9999"):
-        cs.census_projection(basic, ["v9999"])
+def test_census_presets_give_cells_or_name_the_missing_columns(spark):
+    # Invented census lines; the second file lacks a preset's column.
+    lines = [("x/setores_basico_a.csv", 1, "v2;CD_SETOR;v1"), ("x/setores_basico_a.csv", 2, "b;001; 7 "), ("x/setores_basico_a.csv", 3, ";002"),
+             ("x/setores_basico_b.csv", 1, "CD_SETOR;v1"), ("x/setores_basico_b.csv", 2, "003;1"), ("x/other.csv", 1, "CD_SETOR;v1;v2")]
+    files = spark.createDataFrame([(name, no, text.encode()) for name, no, text in lines], "file_name string, line_no int, raw binary")
+    cells, failures = cs.census_projection(files, {"p": ("setores_basico", ["v1", "v2"]), "q": ("setores_basico", ["v1"])})
+    assert sorted(tuple(r) for r in cells.where("preset = 'p'").select("line_no", "cd_setor", "column", F.coalesce("value", F.lit("none"))).collect()) == [
+        (2, "001", "v1", "7"), (2, "001", "v2", "b"), (3, "002", "v1", "none"), (3, "002", "v2", "none")]
+    assert cells.where("preset = 'q'").count() == 3
+    assert [tuple(r) for r in failures.collect()] == [("p", "x/setores_basico_b.csv", ["v2"])]
     assert cs.variable_range("v02109", "v02111") == ["v02109", "v02110", "v02111"]
+    assert [len(columns) for _, columns in cs.CENSUS_PRESETS.values()] == [35, 89, 7, 419, 420]
+
+
+def test_visit_export_finds_columns_by_label(spark, scratch):
+    # Made-up visit export whose columns stand in reverse order.
+    labels = [label for label, _ in exports.VISIT_EXPORT_COLUMNS][::-1]
+    os.makedirs(f"{scratch}/r")
+    with open(f"{scratch}/r/v.csv", "w", encoding="iso-8859-1") as fh:
+        fh.write(";".join(labels) + "\n" + ";".join(f"of {label}" for label in labels) + "\n")
+    row = exports.read_visit_export(spark, f"{scratch}/r").first()
+    assert all(row[name] == f"of {label}" for label, name in exports.VISIT_EXPORT_COLUMNS)
+
+
+def test_reading_exports_by_label(spark):
+    labels = [label for label, _ in exports.READING_EXPORT_COLUMNS]
+    line = lambda day, mean: ",".join({"Data": day, "Média Horária ": mean, "Nome Estação ": '"Vale, ""A"""', "Taxa": ""}.get(x, "-") for x in labels)
+    text = "\n".join([",".join(labels), line("5/3/2022", '"21,7"'), line("31/02/2022", "3"), "", line("06/03/2022", "s/d"), ""])
+    table = spark.createDataFrame([(1, text), (2, text.replace("Taxa", "Tax")), (3, "")], "file_id long, content string")
+    rows, rejects, failures = exports.parse_reading_exports(table)
+    got = [(r["row_no"], str(r["day"]), r["hourly_mean"], r["station_name"], r["rate"], r["kind"]) for r in rows.orderBy("row_no").collect()]
+    assert got == [(1, "2022-03-05", 21, 'Vale, "A"', None, "-"), (3, "2022-03-06", None, 'Vale, "A"', None, "-")]
+    assert [(r["file_id"], r["row_no"]) for r in rejects.collect()] == [(1, 2)]
+    assert sorted((r["file_id"], len(r["missing"])) for r in failures.collect()) == [(2, 1), (3, 17)]
