@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Adaptive execution re-plans joins from measured
@@ -45,6 +47,15 @@ def has_checkpoint_dir(spark: SparkSession) -> bool:
     return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables: ``checkpoint_dir`` where the session
+    has one, else a new temporary folder, which becomes the session's. Only
+    sessions on a single machine can do without the setting."""
+    if not has_checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airlens-"))
+    return checkpoint_dir(spark)
+
+
 def cut_lineage(df, required: bool = False):
     """Materialise ``df`` and cut its lineage.
 

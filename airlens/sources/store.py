@@ -10,8 +10,9 @@ its owner, so nothing here removes files. Two layouts are used:
 * **versioned tables** (``replace_by_key``): every change is written as a
   new ``version=N`` folder holding the complete new content of each
   partition it touches. Readers (``read_latest``) keep, per partition, the
-  rows of its newest version. A failed write commits no files, so it is
-  invisible, and a replayed change writes the same content again.
+  rows of its newest version. A version counts once its marker file is
+  there, which is written last; what a stopped write left is never read,
+  and its number isn't used again.
 
 Merged results are cut from their lineage with ``checkpoint()`` (in the
 session's shared checkpoint folder) before they are written.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from airlens.session import cut_lineage
 
 VERSION = "version"
+MARKER = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -69,22 +71,19 @@ def append_new(spark: SparkSession, incoming: DataFrame, path: str, key_cols: li
 
 # Versioned tables ------------------------------------------------------------------
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of all versions in order, and whether each is complete."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{VERSION}="):
-            if exists(spark, status.getPath().toString()):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+        return {}
+    names = {status.getPath().getName(): status.getPath() for status in fs.listStatus(hpath) if status.isDirectory()}
+    numbers = sorted(int(name.split("=", 1)[1]) for name in names if name.startswith(f"{VERSION}="))
+    return {n: fs.exists(_fs(spark, f"{names[f'{VERSION}={n}'].toString()}/{MARKER}")[1]) for n in numbers}
 
 
 def read_latest(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame | None:
     """Current content: per partition, the rows of its newest version."""
-    versions = _versions(spark, path)
+    versions = [n for n, complete in _versions(spark, path).items() if complete and exists(spark, f"{path.rstrip('/')}/{VERSION}={n}")]
     if not versions:
         return None
     every = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(
@@ -99,12 +98,14 @@ def read_latest(spark: SparkSession, path: str, partition_cols: list[str]) -> Da
 
 def write_version(spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str]) -> int:
     """Write ``content`` as the next version; returns its number."""
-    done = _versions(spark, path)
-    version = (done[-1] + 1) if done else 1
+    version = max(_versions(spark, path), default=0) + 1
     writer = content.write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
-    writer.parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+    folder = f"{path.rstrip('/')}/{VERSION}={version}"
+    writer.parquet(folder)
+    fs, marker = _fs(spark, f"{folder}/{MARKER}")
+    fs.create(marker).close()
     return version
 
 
@@ -125,11 +126,11 @@ def replace_by_key(spark: SparkSession, incoming: DataFrame, path: str, partitio
         merged = incoming
     merged = cut_lineage(merged, required=True)
     if partition_cols:
-        merged = merged.repartition(*partition_cols)
+        merged = merged.hint("rebalance", *partition_cols)
     return write_version(spark, merged, path, partition_cols)
 
 
 def replace_partitions(spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str]) -> int:
     """New version holding exactly the partitions present in ``content``."""
     content = cut_lineage(content, required=True)
-    return write_version(spark, content.repartition(*partition_cols), path, partition_cols)
+    return write_version(spark, content.hint("rebalance", *partition_cols), path, partition_cols)
