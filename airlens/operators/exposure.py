@@ -22,6 +22,7 @@ from airlens.operators.geometry import LOCATION_GRID_CELL_SQL
 from airlens.operators.interpolation import IDW_SURFACE_SQL
 from airlens.operators.readings import STATION_DAILY_MEAN_SQL
 from airlens.operators.visits import DAY_SQL, LOOKBACK_DAYS_SQL, dated_visits, severity_columns
+from airlens.session import cut_lineage
 
 TRUSTED_COUNTRY = "BRAZIL"
 TRUSTED_COUNTIES = ("São Paulo", "Região Metropolitana de São Paulo")
@@ -62,9 +63,10 @@ def values_at_locations(rows: DataFrame, day_col: str, samples: DataFrame, grid:
 
     The cell of each point is found arithmetically; the surface is then
     interpolated only at the distinct (pollutant, day, cell) targets the rows
-    need, and joined back on that key.
+    need, and joined back on that key. Both uses of the rows read them from
+    one intermediate table.
     """
-    celled = grid_cell_of(rows, grid, bounds, size)
+    celled = cut_lineage(grid_cell_of(rows, grid, bounds, size))
     centres = grid.select("cell_id", "cx", "cy")
     targets = celled.where("matched").select("pollutant", F.col(day_col).alias("day"), "cell_id").distinct()\
         .join(centres, "cell_id")

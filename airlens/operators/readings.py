@@ -70,8 +70,12 @@ def station_daily_mean(readings: DataFrame, stations: DataFrame) -> DataFrame:
     The aggregate runs partially before the shuffle, so only one partial row
     per (task, station, pollutant, day) crosses the network.
     """
+    return _station_means(_reading_facts(readings), stations)
+
+
+def _station_means(facts: DataFrame, stations: DataFrame) -> DataFrame:
     located = stations.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    joined = _join_stations(_reading_facts(readings), located, "inner")
+    joined = _join_stations(facts, located, "inner")
     return (joined
             .groupBy(F.col("_station_code").alias("station_code"),
                      F.col("_station_name").alias("station_name"),
@@ -80,6 +84,29 @@ def station_daily_mean(readings: DataFrame, stations: DataFrame) -> DataFrame:
             .select("station_code", "station_name", "pollutant", "day", "x", "y", "mean"))
 
 
+def combined_station_means(combined: DataFrame, stations: DataFrame) -> DataFrame:
+    """``station_daily_mean`` over rows of ``combined_readings``, which carry their day."""
+    facts = combined.select("station_name", "hourly_mean", pollutant_code(F.col("parameter_name")).alias("pollutant"), "day")
+    return _station_means(facts.where((F.col("pollutant") != "") & F.col("day").isNotNull()), stations)
+
+
+def outstanding_maps(combined: DataFrame, stations: DataFrame, pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
+    """Daily maps that new rows open or change, with their scale after the load.
+
+    ``combined`` has rows of ``combined_readings``; those from another source
+    than 'stored' are new. A map is outstanding if a new row with a value
+    enters one of its station means."""
+    located = stations.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    valued = combined.where(F.col("hourly_mean").isNotNull() & F.col("day").isNotNull()).select(
+        fold_key(F.col("station_name")).alias("_name_key"), pollutant_code(F.col("parameter_name")).alias("pollutant"), "day",
+        (F.col("source") != "stored").alias("_new"))
+    entering = valued.where(F.col("pollutant").isin(*pollutants)).join(_station_keys(located).select("_name_key").distinct(), "_name_key", "left_semi")
+    maps = entering.groupBy("day", "pollutant").agg(F.count_if("_new").alias("new_rows"), F.bool_or(~F.col("_new")).alias("had_surface"))
+    scale = daily_scale(combined_station_means(combined, stations))
+    return maps.where("new_rows > 0").join(scale, ["day", "pollutant"])\
+        .select("day", "pollutant", "new_rows", "had_surface", "n_stations", "vmin", "vmax")
+
+
 def _mean_or_null(value: str):
     """Mean that is null as soon as any value of the group is null."""
     return F.when(F.count_if(F.col(value).isNull()) > 0, F.lit(None).cast("double"))\

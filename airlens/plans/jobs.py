@@ -19,6 +19,7 @@ from airlens.operators import models as md
 from airlens.operators import products as pr
 from airlens.operators import visits as vs
 from airlens.plans import study
+from airlens.session import cut_lineage, shared_folder
 from airlens.sources import store
 from airlens.sources.tables import read_table
 
@@ -154,6 +155,37 @@ def build_surfaces(spark: SparkSession, folder: str, out: str, touched: DataFram
     return store.read_latest(spark, f"{out}/catalogue", ["pollutant"])
 
 
+def refresh_maps(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Take in the landed pages and temperature exports that weren't yet, and
+    rebuild only the maps they open or change; returns those maps.
+
+    The new rows are appended to ``{out}/readings`` last, so a run that stops
+    earlier is repeated whole, and a second run over the same feeds finds
+    nothing to do."""
+    from airlens.operators import interpolation as ip
+    from airlens.operators import readings as rd
+    from airlens.plans import feeds
+    shared_folder(spark)
+    key = ["source", "source_id", "row_no"]
+    combined = feeds.combined_readings(spark, folder)
+    taken = store.read_or_none(spark, f"{out}/readings")
+    if taken is not None:
+        combined = combined.join(taken.select(*key), key, "left_anti").unionByName(taken.withColumn("source", F.lit("stored")))
+    combined = cut_lineage(combined, required=True)
+    stations = read_table(spark, folder, "stations")
+    outstanding = cut_lineage(rd.outstanding_maps(combined, stations))
+    means = cut_lineage(rd.combined_station_means(combined, stations).join(outstanding.select("day", "pollutant"), ["day", "pollutant"], "left_semi"))
+    grid, _ = study._grid(spark, folder)
+    surface = ip.idw_surface(ip.idw_samples(means), grid)
+    status = pr.catalogue_rows(pr.surface_status(outstanding.select("day", "pollutant"), surface, rd.daily_scale(means)))
+    if not outstanding.isEmpty():
+        store.replace_partitions(spark, surface, f"{out}/surface", ["pollutant", "day"])
+        store.replace_partitions(spark, pr.daily_sample_rows(means), f"{out}/samples", ["pollutant", "day"])
+        store.replace_by_key(spark, status, f"{out}/catalogue", ["pollutant"], ["pollutant", "day"])
+    store.append_new(spark, combined.where("source <> 'stored'"), f"{out}/readings", key)
+    return outstanding
+
+
 def publish_keys(spark: SparkSession, folder: str, catalogue_path: str) -> DataFrame:
     """Record each map image's short published key on its catalogue row;
     rows missing from the catalogue are never inserted."""

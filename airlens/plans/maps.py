@@ -94,6 +94,12 @@ def unpublished_maps(spark, folder):
     return pr.unpublished_maps(map_publish_keys(spark, folder).join(days, ["pollutant", "day"], "left_semi"))
 
 
+def feed_map_refresh(spark, folder):
+    """Daily maps that the landed pages and temperature exports open or change."""
+    from airlens.plans import feeds
+    return study.rd.outstanding_maps(feeds.combined_readings(spark, folder), read_table(spark, folder, "stations"))
+
+
 def daily_surface_build(spark, folder):
     from airlens.operators import products as pr
     return pr.surface_status(_calendar(spark, folder), study.idw_surface(spark, folder),

@@ -14,6 +14,7 @@ from airlens.operators import geometry as geo
 from airlens.operators import interpolation as ip
 from airlens.operators import readings as rd
 from airlens.operators import visits as vs
+from airlens.session import cut_lineage
 from airlens.sources.tables import read_table
 
 GRID_BOUNDARY = 1
@@ -159,9 +160,9 @@ def trusted_locations(spark, folder):
     return ex.trusted_locations(_t(spark, folder, "visit_locations"))
 
 
-def _candidates(spark, folder):
-    return ex.exposure_candidates(trusted_locations(spark, folder), _t(spark, folder, "visits"),
-                                  ex.surface_keys(_samples(spark, folder)))
+def _candidates(spark, folder, samples=None):
+    samples = _samples(spark, folder) if samples is None else samples
+    return ex.exposure_candidates(trusted_locations(spark, folder), _t(spark, folder, "visits"), ex.surface_keys(samples))
 
 
 def exposure_candidates(spark, folder):
@@ -170,7 +171,8 @@ def exposure_candidates(spark, folder):
 
 def visit_exposure(spark, folder):
     grid, bounds = _grid(spark, folder)
-    return ex.visit_exposure(_candidates(spark, folder), _samples(spark, folder), grid, bounds, GRID_SIZE)
+    samples = cut_lineage(_samples(spark, folder))
+    return ex.visit_exposure(_candidates(spark, folder, samples), samples, grid, bounds, GRID_SIZE)
 
 
 def missing_exposures(spark, folder):
@@ -191,7 +193,7 @@ def oldest_exposure_candidates(spark, folder, n: int = 100_000):
 def lookback_exposure(spark, folder):
     grid, bounds = _grid(spark, folder)
     lookback = vs.lookback_days(_t(spark, folder, "visits"))
-    return ex.lookback_exposure(trusted_locations(spark, folder), lookback, _samples(spark, folder),
+    return ex.lookback_exposure(trusted_locations(spark, folder), lookback, cut_lineage(_samples(spark, folder)),
                                 grid, bounds, GRID_SIZE)
 
 

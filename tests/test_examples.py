@@ -14,7 +14,8 @@ from airlens.operators import models as md
 from airlens.operators import products as pr
 from airlens.operators import readings as rd
 from airlens.operators import visits as vs
-from airlens.plans import feeds, maps
+from airlens.plans import feeds, jobs, maps
+from airlens.sources import store
 
 
 def test_latest_hourly_readings(spark):
@@ -40,6 +41,25 @@ def test_work_still_to_do(spark):
     assert [r["publish_key"] for r in pr.unpublished_maps(keys, keys.limit(1)).collect()] == ["l"]
 
 
+def test_outstanding_maps(spark):
+    day = lambda d: dt.date(2022, 1, d)
+    rows = [("stored", 1, day(1), "A", "NO (x)", 4), ("page", 1, day(1), " a", "NO (x)", 7), ("page", 2, day(1), "a", "NO (x)", None), ("page", 3, day(2), "á", "NO (x)", 3),
+            ("stored", 2, day(3), "A", "NO (x)", 1), ("page", 4, day(4), "B", "NO (x)", 1), ("temperature", 5, day(5), "A", "TEMP(y)", 9), ("page", 6, None, "A", "NO (x)", 1),
+            ("page", 7, day(6), "A", "CO (x)", 1), ("stored", 3, day(2), "A", "NO (x)", None)]
+    combined = spark.createDataFrame(rows, "source string, source_id long, day date, station_name string, parameter_name string, hourly_mean int")
+    stations = spark.createDataFrame([(1, "A", 0.0, 0.0), (2, "B", None, None)], "station_code long, station_name string, x double, y double")
+    assert sorted(map(tuple, rd.outstanding_maps(combined, stations).collect())) == [
+        (day(1), "NO", 1, True, 1, 6.0, 6.0), (day(2), "NO", 1, False, 1, 3.0, 3.0), (day(5), "TEMP", 1, False, 1, 9.0, 9.0)]
+
+
+def test_refresh_takes_each_feed_once(spark, small, scratch):
+    first = jobs.refresh_maps(spark, small, scratch).count()
+    assert first == maps.feed_map_refresh(spark, small).count() > 0
+    built = store.read_latest(spark, f"{scratch}/catalogue", ["pollutant"])
+    assert built.count() == first and built.where("status <> 'finalizado'").isEmpty()
+    assert jobs.refresh_maps(spark, small, scratch).count() == 0
+
+
 def test_lag_contrast(spark):
     lookback = spark.createDataFrame([(1, "NO", 0, 4.0, True), (2, "NO", 0, 6.0, True), (3, "NO", 0, 9.0, True), (1, "NO", 1, 5.0, True), (1, "O3", 1, 0.0, False)],
                                      "location_id long, pollutant string, offset int, value double, matched boolean")

@@ -132,4 +132,6 @@ def test_visit_exposure_skips_partly_stored_pairs(spark, data_root, sub):
     rest = ex.visit_exposure(study._candidates(spark, small), study._samples(spark, small), grid, bounds,
                              study.GRID_SIZE, stored=stored)
     assert rest.where(F.col("pollutant") == pollutants[0]).count() == 0
-    assert _rows(rest) == _rows(full.where(F.col("pollutant") != pollutants[0]), rest.columns)
+    # Sums of doubles may differ in the last digits, as their order isn't fixed.
+    values = lambda df: {(r["location_id"], r["pollutant"], r["visit_day"], r["matched"]): r["value"] for r in df.collect()}
+    assert values(rest) == pytest.approx(values(full.where(F.col("pollutant") != pollutants[0])), rel=1e-12)
