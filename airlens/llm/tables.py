@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.session import checkpoint_dir, cut_lineage, has_checkpoint_dir
+from airlens.session import shared_folder
 
 BROADCAST_ROWS = 500_000
 
@@ -16,15 +16,11 @@ def written(table: DataFrame) -> DataFrame:
     """The table, written to the shared checkpoint folder and read again.
 
     Unlike a checkpoint this also forgets what the planner has derived about
-    the rows, which grows with every join of a loop. Without a checkpoint folder
-    the rows are persisted instead.
+    the rows, which grows with every join of a loop.
     """
-    spark = table.sparkSession
-    if not has_checkpoint_dir(spark):
-        return cut_lineage(table)
-    path = f"{checkpoint_dir(spark)}/table-{uuid4()}"
+    path = f"{shared_folder(table.sparkSession)}/table-{uuid4()}"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def broadcast_if_small(table: DataFrame, most: int | None = None) -> DataFrame:
