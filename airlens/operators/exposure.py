@@ -94,8 +94,11 @@ def visit_exposure(candidates: DataFrame, samples: DataFrame, grid: DataFrame, b
 
 def oldest_candidates(candidates: DataFrame, n: int = 100_000) -> DataFrame:
     """The first n candidates by (visit_day, visit_id, pollutant, location_id),
-    ranked from 1. A top-n report: Spark plans it as a per-partition top-n
-    followed by a single merge of at most n rows per partition."""
+    ranked from 1. Counts per day tell the last day that can hold any of
+    them, so what meets in one task is n rows and the rest of that day."""
+    days = candidates.groupBy("visit_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("visit_day")) - F.col("_n")
+    candidates = candidates.join(days.select("visit_day", before.alias("_before")).where(F.col("_before") < n), "visit_day", "left_semi")
     top = candidates.select("location_id", "visit_id", "visit_day", "pollutant")\
         .orderBy("visit_day", "visit_id", "pollutant", "location_id").limit(n)
     order = Window.orderBy("visit_day", "visit_id", "pollutant", "location_id")

@@ -43,13 +43,18 @@ PARAMETER_CODES = (("MP10", 12), ("NO", 17), ("NO2", 15), ("O3", 63), ("TEMP", 2
 
 # Pages ----------------------------------------------------------------------
 
-def page_outcome(pages: DataFrame) -> DataFrame:
-    """outcome and ledger status of each page; tests in order, case-sensitive."""
+def _outcome():
+    """Outcome of a page from its html; tests in order, case-sensitive."""
     html = F.col("html")
-    outcome = (F.when(html.contains(UPDATING_TEXT), F.lit("updating"))
+    return (F.when(html.contains(UPDATING_TEXT), F.lit("updating"))
                .when(html.contains(NO_RECORDS_TEXT), F.lit("no_records"))
                .when(H.table_count(html) < 2, F.lit("no_table"))
                .otherwise(F.lit("good")))
+
+
+def page_outcome(pages: DataFrame) -> DataFrame:
+    """outcome and ledger status of each page."""
+    outcome = _outcome()
     message = (F.when(outcome == "updating", F.lit(UPDATING_TEXT))
                .when(outcome == "no_records", F.lit(NO_RECORDS_TEXT))
                .otherwise(F.lit("no table")))
@@ -90,8 +95,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 def page_readings(pages: DataFrame) -> DataFrame:
     """Reading rows of the good, latest pages: page_id, row_no, day, hour,
     station_code, station_name, parameter_name, unit, hourly_mean, valid."""
-    judged = page_outcome(pages).where(F.col("outcome") == "good").select("page_id")
-    return page_rows(latest_pages(pages).join(judged, "page_id", "left_semi"))
+    return page_rows(latest_pages(pages).where(_outcome() == "good"))
 
 
 def page_rows(pages: DataFrame) -> DataFrame:

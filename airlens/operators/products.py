@@ -104,16 +104,15 @@ def unpublished_maps(keys: DataFrame, published: DataFrame | None = None) -> Dat
 
 # Surface builds and the catalogue -------------------------------------------------
 
-def surface_status(calendar: DataFrame, surface: DataFrame, daily: DataFrame) -> DataFrame:
+def surface_status(calendar: DataFrame, n_cells: int, daily: DataFrame) -> DataFrame:
     """Catalogue rows: 'finalizado' with cell count and daily scale where the
-    day has samples, else 'erro' with no cells."""
-    cells = surface.groupBy("pollutant", "day").agg(F.count(F.lit(1)).alias("n_cells"))
-    joined = calendar.join(cells, ["pollutant", "day"], "left")\
-        .join(daily.select("pollutant", "day", "vmin", "vmax"), ["pollutant", "day"], "left")
+    day has samples, else 'erro' with no cells. A surface with any sample
+    covers all ``n_cells`` cells of the grid."""
+    joined = calendar.join(daily.select("pollutant", "day", "vmin", "vmax"), ["pollutant", "day"], "left")
     ok = F.col("vmin").isNotNull()
     return joined.select("day", "pollutant",
                          F.when(ok, F.lit(FINISHED)).otherwise(F.lit(FAILED)).alias("status"),
-                         F.when(ok, F.coalesce("n_cells", F.lit(0))).otherwise(F.lit(0)).cast("long")
+                         F.when(ok, F.lit(n_cells)).otherwise(F.lit(0)).cast("long")
                          .alias("n_cells"),
                          F.when(ok, F.col("vmin")).alias("vmin"), F.when(ok, F.col("vmax")).alias("vmax"))
 
@@ -206,9 +205,10 @@ def write_geojson(lines: DataFrame, out: str) -> None:
      .select("pollutant", "day", "value").write.mode("overwrite").partitionBy("pollutant", "day").text(out))
 
 
-def geojson_summary(surface: DataFrame) -> DataFrame:
-    return surface.groupBy("pollutant", "day").agg(F.count(F.lit(1)).alias("n_features")).select(
-        "pollutant", "day", geojson_file(F.col("pollutant"), F.col("day")).alias("path"), "n_features")
+def geojson_summary(daily: DataFrame, n_cells: int) -> DataFrame:
+    """File and feature count of each surface; every cell of the grid is a feature."""
+    return daily.select("pollutant", "day", geojson_file(F.col("pollutant"), F.col("day")).alias("path"),
+                        F.lit(n_cells).cast("long").alias("n_features")).where(F.lit(n_cells) > 0)
 
 
 # Rasters and images -------------------------------------------------------------

@@ -106,7 +106,7 @@ def upsert_tracts(spark: SparkSession, census_files: DataFrame, out: str) -> Dat
 def upsert_documents(spark: SparkSession, census_files: DataFrame, dictionary: DataFrame, out: str) -> DataFrame:
     """Replace whole census documents by (dataset, _id), one collection per
     dataset (a partition of the document table)."""
-    docs = cs.latest_documents(cs.census_documents(census_files, dictionary))
+    docs = cs.latest_documents(census_files, dictionary)
     store.replace_by_key(spark, docs, f"{out}/documents", ["dataset"], ["dataset", "_id"])
     return store.read_latest(spark, f"{out}/documents", ["dataset"])
 
@@ -146,7 +146,7 @@ def build_surfaces(spark: SparkSession, folder: str, out: str, touched: DataFram
     from airlens.operators import readings as rd
     surface = ip.idw_surface(ip.idw_samples(means), grid)
     daily = rd.daily_scale(means)
-    status = pr.catalogue_rows(pr.surface_status(calendar, surface, daily))
+    status = pr.catalogue_rows(pr.surface_status(calendar, grid.count(), daily))
     plotted = surface.join(calendar, ["pollutant", "day"], "left_semi")
     store.replace_partitions(spark, plotted, f"{out}/surface", ["pollutant", "day"])
     store.replace_partitions(spark, pr.daily_sample_rows(means.join(calendar, ["pollutant", "day"], "left_semi")),
@@ -177,7 +177,7 @@ def refresh_maps(spark: SparkSession, folder: str, out: str) -> DataFrame:
     means = cut_lineage(rd.combined_station_means(combined, stations).join(outstanding.select("day", "pollutant"), ["day", "pollutant"], "left_semi"))
     grid, _ = study._grid(spark, folder)
     surface = ip.idw_surface(ip.idw_samples(means), grid)
-    status = pr.catalogue_rows(pr.surface_status(outstanding.select("day", "pollutant"), surface, rd.daily_scale(means)))
+    status = pr.catalogue_rows(pr.surface_status(outstanding.select("day", "pollutant"), grid.count(), rd.daily_scale(means)))
     if not outstanding.isEmpty():
         store.replace_partitions(spark, surface, f"{out}/surface", ["pollutant", "day"])
         store.replace_partitions(spark, pr.daily_sample_rows(means), f"{out}/samples", ["pollutant", "day"])
@@ -215,7 +215,7 @@ def export_geojson(spark: SparkSession, folder: str, out: str) -> DataFrame:
     grid, _ = study._grid(spark, folder)
     surface = study.idw_surface(spark, folder)
     pr.write_geojson(pr.geojson_lines(surface, grid, study.GRID_SIZE), out)
-    return pr.geojson_summary(surface)
+    return pr.geojson_summary(study.daily_scale(spark, folder), grid.count())
 
 
 def export_daily_samples(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -73,7 +73,7 @@ def map_image_render(spark, folder, pixels_per_cell: int = 4):
 
 def surface_geojson_export(spark, folder):
     from airlens.operators import products as pr
-    return pr.geojson_summary(study.idw_surface(spark, folder))
+    return pr.geojson_summary(study.daily_scale(spark, folder), study.square_grid(spark, folder).count())
 
 
 def daily_sample_export(spark, folder):
@@ -102,7 +102,7 @@ def feed_map_refresh(spark, folder):
 
 def daily_surface_build(spark, folder):
     from airlens.operators import products as pr
-    return pr.surface_status(_calendar(spark, folder), study.idw_surface(spark, folder),
+    return pr.surface_status(_calendar(spark, folder), study.square_grid(spark, folder).count(),
                              study.daily_scale(spark, folder))
 
 
