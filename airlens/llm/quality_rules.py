@@ -95,7 +95,7 @@ def language_references(documents: DataFrame, min_share: float = 0.002, text_col
             for language, (classes, words, shares) in found.items()}
 
 
-def judge_quality(documents: DataFrame, references: dict, max_distance: float = 0.75, min_words: int = 50,
+def judge_quality(documents: DataFrame, references: dict, max_distance: float = 0.32, min_words: int = 50,
                   id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Counts and verdict of every text.
 
@@ -107,6 +107,8 @@ def judge_quality(documents: DataFrame, references: dict, max_distance: float =
     reference, and with no reference at all the distance is 0. A histogram of n
     words strays from its source by chance, by about ``sqrt(bins / (6 n))``;
     this much is taken off first, so short texts aren't rejected for it.
+    Prose of invented or rare words stays below 0.3; tables, code and other text
+    full of marks lies above.
 
     A null text counts as an empty one. Rows are neither dropped nor merged;
     columns other than those named are ignored.
