@@ -92,6 +92,22 @@ def visit_exposure(candidates: DataFrame, samples: DataFrame, grid: DataFrame, b
     return valued.select("location_id", "pollutant", "visit_day", "value", "matched")
 
 
+def exposure_changes(located: DataFrame, maps: DataFrame, old_samples: DataFrame, new_samples: DataFrame, grid: DataFrame,
+                     bounds, size: float = 1000.0, power: float = 3.0) -> DataFrame:
+    """Old and new value at each location whose map of the visit day changed.
+
+    ``located`` has location_id, x, y and visit_day; ``maps`` the changed
+    (day, pollutant) with ``had_surface``. The old value is null where the map
+    had no surface; both are 0 outside the grid."""
+    rows = located.select("location_id", "x", "y", "visit_day").join(
+        maps.select(F.col("day").alias("visit_day"), "pollutant", "had_surface"), "visit_day")
+    new = values_at_locations(rows, "visit_day", new_samples, grid, bounds, size, power)\
+        .select(*rows.columns, F.col("value").alias("new_value"), F.col("matched").alias("in_cell"))
+    both = values_at_locations(new, "visit_day", old_samples, grid, bounds, size, power)
+    return both.select("location_id", "pollutant", "visit_day", F.when(F.col("had_surface"), F.col("value")).alias("old_value"),
+                       "new_value", F.col("in_cell").alias("matched"))
+
+
 def oldest_candidates(candidates: DataFrame, n: int = 100_000) -> DataFrame:
     """The first n candidates by (visit_day, visit_id, pollutant, location_id),
     ranked from 1. Counts per day tell the last day that can hold any of

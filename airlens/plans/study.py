@@ -197,6 +197,18 @@ def lookback_exposure(spark, folder):
                                 grid, bounds, GRID_SIZE)
 
 
+def exposure_refresh(spark, folder):
+    """Old and new exposure at every visit location whose map the landed feeds change."""
+    from airlens.plans import feeds
+    stations = _t(spark, folder, "stations")
+    combined = cut_lineage(feeds.combined_readings(spark, folder))
+    samples = lambda rows: cut_lineage(ip.idw_samples(rd.combined_station_means(rows, stations)))
+    located = trusted_locations(spark, folder).join(vs.dated_visits(_t(spark, folder, "visits")), "visit_id")
+    grid, bounds = _grid(spark, folder)
+    return ex.exposure_changes(located, rd.outstanding_maps(combined, stations), samples(combined.where("source = 'stored'")),
+                               samples(combined), grid, bounds, GRID_SIZE)
+
+
 def exposure_wide(spark, folder):
     return ex.exposure_wide(visit_exposure(spark, folder))
 

@@ -14,7 +14,7 @@ from airlens.operators import models as md
 from airlens.operators import products as pr
 from airlens.operators import readings as rd
 from airlens.operators import visits as vs
-from airlens.plans import feeds, jobs, maps
+from airlens.plans import feeds, jobs, maps, study
 from airlens.sources import store
 
 
@@ -60,6 +60,17 @@ def test_refresh_takes_each_feed_once(spark, small, scratch):
     assert jobs.refresh_maps(spark, small, scratch).count() == 0
 
 
+def test_exposure_refresh_agrees_with_stored_exposures(spark, small):
+    changed = {(r["location_id"], r["pollutant"]): r for r in study.exposure_refresh(spark, small).collect()}
+    stored = {(r["location_id"], r["pollutant"]): r for r in study.visit_exposure(spark, small).collect()}
+    assert changed
+    for key, row in changed.items():
+        assert (row["old_value"] is None) == (key not in stored)
+        if key in stored:
+            assert row["old_value"] == pytest.approx(stored[key]["value"]) and row["matched"] == stored[key]["matched"]
+        assert row["matched"] or row["new_value"] == 0
+
+
 def test_lag_contrast(spark):
     lookback = spark.createDataFrame([(1, "NO", 0, 4.0, True), (2, "NO", 0, 6.0, True), (3, "NO", 0, 9.0, True), (1, "NO", 1, 5.0, True), (1, "O3", 1, 0.0, False)],
                                      "location_id long, pollutant string, offset int, value double, matched boolean")
