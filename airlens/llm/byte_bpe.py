@@ -25,9 +25,9 @@ NO_RANK = np.int64(1 << 40)
 # Pieces above this many bytes hold the matrix back for long; they merge with a heap instead.
 LONGEST_ROW = 256
 # Characters whose pieces are encoded together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 # Known pieces are forgotten beyond this count, which bounds a worker's memory.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 250_000
 
 
 class BytePairCodec:
@@ -154,10 +154,14 @@ class BytePairCodec:
             for start in range(0, len(rows), 4096):
                 self._known.update(zip(names[start:start + 4096], self._merge_rows(rows[start:start + 4096])))
 
+    def forget(self) -> None:
+        """Drop the known pieces, so that an idle worker doesn't hold their memory."""
+        self._known = {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
+            self.forget()
         split = [(self._split_ascii if text.isascii() else self._split).findall(text) for text in texts]
         new: set[str] = set()
         for pieces in split:
@@ -193,21 +197,26 @@ def read_ranks(folder: str | None = None, file_name: str = RANK_FILE) -> bytes:
 
 
 def encode_texts(documents: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
-    """The rows with ``ids``, their text's token ids as little-endian unsigned 32-bit integers.
+    """The rows with ``ids``, their text's token ids as little-endian unsigned
+    32-bit integers, and ``decodes``, whether these give the text again.
 
     The vocabulary (about a megabyte) travels with the tasks. A null text counts
     as an empty one and has no ids. All rows and their columns stay as they are.
     """
     lines = documents.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decodes boolean")
+    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(lines.value)
         for part in texts:
-            frame = part.to_frame("text")
-            yield pd.Series([ids for group in _groups(frame) for ids in codec.encode([text or "" for text in group["text"]])], dtype=object)
+            rows = []
+            for group in _groups(part.to_frame("text")):
+                own = [text or "" for text in group["text"]]
+                rows += [(ids, codec.decode(ids) == text.encode()) for text, ids in zip(own, codec.encode(own))]
+            yield pd.DataFrame(rows, columns=["ids", "decodes"])
+        codec.forget()
 
-    return documents.withColumn("ids", encoded(F.col(text_column)))
+    return documents.withColumn("_encoded", encoded(F.col(text_column))).select(*[F.col(f"`{c}`") for c in documents.columns], "_encoded.*")
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes, ids_column: str = "ids") -> DataFrame:
@@ -240,6 +249,7 @@ def token_digests(documents: DataFrame, ranks: bytes, id_column: str = "doc_id",
                 out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
                 out.insert(0, "id", part["id"].to_numpy())
                 yield out
+        codec.forget()
 
     rows = documents.selectExpr(f"`{id_column}` AS id", f"`{text_column}` AS text")
     kind = rows.schema["id"].dataType.simpleString()

@@ -61,7 +61,7 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
             for shingles in shingle_sets(batch.column("text")):
                 waiting.append(_counter(shingles))
                 held += len(shingles)
-                if held > COUNTERS:
+                if held > COUNTERS // 4:
                     total, waiting, held = total + np.bincount(np.concatenate(waiting), minlength=COUNTERS), [], 0
         if waiting:
             total += np.bincount(np.concatenate(waiting), minlength=COUNTERS)
@@ -92,14 +92,14 @@ def _prefixes(texts: DataFrame, levels: np.ndarray) -> DataFrame:
     schema = pa.schema([("gram", pa.int64()), ("name", pa.int64()), ("size", pa.int32()), ("place", pa.int32())])
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, seen = shipped.value.astype(np.uint64), set()
+        levels, seen = shipped.value, set()
         for batch in batches:
             grams, names, sizes = [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 if not len(shingles) or (name := set_name(shingles)) in seen:
                     continue
                 seen.add(name)
-                order = np.argsort(levels[_counter(shingles)] << np.uint64(58) | shingles >> np.uint64(6), kind="stable")
+                order = np.argsort(levels[_counter(shingles)].astype(np.uint64) << np.uint64(58) | shingles >> np.uint64(6), kind="stable")
                 grams.append(shingles[order[:len(shingles) - -(-PERCENT * len(shingles) // 100) + 1]])
                 names.append(name)
                 sizes.append(len(shingles))

@@ -62,10 +62,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
-    ranks = byte_bpe.read_ranks()
-    tokens = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", exact.alias("decodes"))
+    tokens = byte_bpe.encode_texts(docs.select("doc_id", "text"), byte_bpe.read_ranks())
+    return tokens.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decodes")
 
 
 STAGES = [

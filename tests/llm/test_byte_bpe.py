@@ -34,6 +34,7 @@ def test_odd_pieces():
 def test_columns_stay_and_null_decodes_to_nothing(spark, documents, no_documents):
     ranks = byte_bpe.read_ranks()
     tokens = byte_bpe.decode_ids(byte_bpe.encode_texts(documents, ranks), ranks)
-    assert tokens.columns == [*documents.columns, "ids", "decoded"]
+    assert tokens.columns == [*documents.columns, "ids", "decodes", "decoded"]
+    assert tokens.where("NOT decodes").isEmpty()
     assert all(bytes(row["decoded"]) == (row["text"] or "").encode() for row in tokens.collect())
     assert byte_bpe.token_digests(no_documents, ranks).collect() == []
