@@ -13,8 +13,12 @@ from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
+
+from airlens.llm.textblocks import text_blocks
 
 # The split pattern that belongs to the rank files; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -204,19 +208,21 @@ def encode_texts(documents: DataFrame, ranks: bytes, text_column: str = "text")
     as an empty one and has no ids. All rows and their columns stay as they are.
     """
     lines = documents.sparkSession.sparkContext.broadcast(ranks)
+    schema = StructType([*documents.schema.fields, StructField("ids", BinaryType()), StructField("decodes", BooleanType())])
 
-    @F.pandas_udf("ids binary, decodes boolean")
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(lines.value)
-        for part in texts:
-            rows = []
-            for group in _groups(part.to_frame("text")):
-                own = [text or "" for text in group["text"]]
-                rows += [(ids, codec.decode(ids) == text.encode()) for text, ids in zip(own, codec.encode(own))]
-            yield pd.DataFrame(rows, columns=["ids", "decodes"])
+        for batch in batches:
+            for first, end, _, _ in text_blocks(batch.column(text_column), GROUP_CHARS):
+                part = batch.slice(first, end - first)
+                texts = [text or "" for text in part.column(text_column).to_pylist()]
+                ids = codec.encode(texts)
+                exact = [codec.decode(own) == text.encode() for own, text in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.binary()), pa.array(exact, pa.bool_())],
+                                                 names=[*part.schema.names, "ids", "decodes"])
         codec.forget()
 
-    return documents.withColumn("_encoded", encoded(F.col(text_column))).select(*[F.col(f"`{c}`") for c in documents.columns], "_encoded.*")
+    return documents.mapInArrow(encode, schema)
 
 
 def decode_ids(tokens: DataFrame, ranks: bytes, ids_column: str = "ids") -> DataFrame:
