@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.llm.components import connected_components, tile_blocks
+from airlens.llm.ngram_join import shingle_sets
 from airlens.llm.tables import broadcast_if_small, written
 from airlens.llm.textblocks import RollingHash, mix, text_blocks
 
@@ -18,6 +19,9 @@ MAX_EDITS = 2
 LEAST_BYTES = 40  # shorter lines are the same only if they are equal
 MIN_CONTEXTS = 5
 TILE_BYTES = 2_000_000  # line text that meets in one task
+SKETCH = 128  # n-grams by which two texts are compared
+COPY = 0.7  # similarity of copies; a little under that of ``ngram_join``, as sketches only estimate it
+BROADCAST_SKETCHES = 10_000
 
 
 def within_edits(a: bytes, b: bytes, most: int = MAX_EDITS) -> bool:
@@ -113,15 +117,38 @@ def line_classes(lines: DataFrame) -> DataFrame:
     return connected_components(links).select(F.col("node").alias("name"), F.col("component").alias("class"))
 
 
+def text_sketches(texts: DataFrame) -> DataFrame:
+    """``key, sketch``: the least n-gram hashes of each text, in order; ``texts`` has ``key, text``."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [(shingles[:SKETCH] >> np.uint64(1)).astype(np.int64) for shingles in shingle_sets(batch.column("text"))]
+            yield pa.RecordBatch.from_pydict({"key": batch.column("key"), "sketch": pa.array(least, pa.list_(pa.int64()))})
+
+    return texts.select("key", "text").mapInArrow(sketch, "key long, sketch array<long>")
+
+
+def unlike_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the distinct ``key, other`` whose texts aren't copies of each other, up to some changed words."""
+    keys = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct()
+    sketches = written(text_sketches(texts.join(broadcast_if_small(written(keys)), "key", "left_semi")).dropDuplicates(["key"]))
+    others = sketches.join(pairs.select(F.col("other").alias("key")).distinct(), "key", "left_semi").select(F.col("key").alias("other"), F.col("sketch").alias("b"))
+    both = pairs.join(sketches.withColumnRenamed("sketch", "a"), "key").join(broadcast_if_small(written(others), BROADCAST_SKETCHES), "other")
+    least = F.slice(F.array_sort(F.array_union("a", "b")), 1, SKETCH)
+    shared = F.size(F.array_intersect(least, F.array_intersect("a", "b")))
+    return both.where(shared < COPY * F.size(least)).select("key", "other")
+
+
 def remove_repeated_lines(documents: DataFrame, min_contexts: int = MIN_CONTEXTS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows with repeated lines cut from their text, and with ``n_lines`` and ``n_removed``.
 
     Lines count as the same if two changed bytes turn one into the other, or a
-    chain of such lines does; lines under 40 bytes have to be equal. A line that
-    stands between at least ``min_contexts`` different pairs of neighbours is
-    boilerplate: it stays where it comes first, by id and place, and goes
-    elsewhere. Copies of a whole document keep their lines, as these have the
-    same neighbours in each copy.
+    chain of such lines does; lines under 40 bytes have to be equal. A repeated
+    line stays where it comes first, by id and place, and goes from every text
+    that isn't a copy of that first one. Copies of a whole document, up to some
+    changed words, keep their lines, so that they can still be found as copies.
+    A line that stands between at least ``min_contexts`` different pairs of
+    neighbours is boilerplate and goes from copies and from its own text too.
 
     Null texts stay null and have no lines. Blank lines stay. No row is dropped
     or merged; repeated rows are cut alike. All other columns stay as they are.
@@ -134,10 +161,14 @@ def remove_repeated_lines(documents: DataFrame, min_contexts: int = MIN_CONTEXTS
     names = places.select("id", "key", "at", "around", F.xxhash64("line").alias("name"))
     classes = written(line_classes(places.select(F.xxhash64("line").alias("name"), "line")))
     classed = names.join(broadcast_if_small(classes), "name", "left").withColumn("class", F.coalesce("class", "name"))
-    repeated = (classed.groupBy("class", "around").agg(F.min(F.struct("id", "key", "at")).alias("first"))
-                .groupBy("class").agg(F.count("*").alias("n"), F.min("first").alias("first")).where(F.col("n") >= min_contexts).drop("n"))
+    repeated = (classed.groupBy("class", "around").agg(F.min(F.struct("id", "key", "at")).alias("first"), F.min("key").alias("low"), F.max("key").alias("high"))
+                .groupBy("class").agg((F.count("*") >= min_contexts).alias("common"), F.min("first").alias("first"), (F.min("low") < F.max("high")).alias("shared"))
+                .where("common OR shared").select("class", "common", F.col("first.key").alias("other"), F.col("first.at").alias("first_at")))
     repeated = written(repeated)
-    gone = (classed.join(broadcast_if_small(repeated), "class").where((F.col("key") != F.col("first.key")) | (F.col("at") != F.col("first.at")))
+    again = written(classed.join(broadcast_if_small(repeated), "class").where("common AND at <> first_at OR key <> other").select("key", "at", "other", "common"))
+    pairs = written(again.where("NOT common").select("key", "other").distinct())
+    unlike = written(unlike_pairs(pairs, documents.select(key.alias("key"), text.alias("text"))))
+    gone = (again.where("common").select("key", "at").unionByName(again.where("NOT common").join(broadcast_if_small(unlike), ["key", "other"], "left_semi").select("key", "at"))
             .groupBy("key").agg(F.collect_set("at").alias("gone")))
     gone = written(gone)
     joined = documents.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("row"), key.alias("key")).join(broadcast_if_small(gone), "key", "left")

@@ -83,6 +83,17 @@ def test_boilerplate_stays_once_and_copies_stay_whole(spark):
     assert got[(40, None)] == 0 and got[(41, "")] == 0
 
 
+def test_passages_go_from_unlike_texts_and_stay_in_copies(spark):
+    """Invented notices of three lines in seven texts and of one line in two; the last texts are near copies."""
+    notice = ["This invented notice has a first line that all have.", "Its middle line always has the same neighbours.", "Its last line ends it."]
+    words = lambda seed, n: " ".join(f"w{seed * 1000 + i}" for i in range(n))
+    rows = [(i, "\n".join([words(i, 40), *notice, words(i + 50, 40)])) for i in range(7)]
+    rows += [(10 + i, f"{words(10 + i, 30)}\nonly two texts share this\n{words(60 + i, 30)}") for i in range(2)]
+    rows += [(20 + i, f"{words(20, 60)}\n{words(30, 30)} changed{i}\n{words(40, 60)}") for i in range(3)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row["doc_id"]: row["n_removed"] for row in found.collect()} == {0: 0, **dict.fromkeys(range(1, 7), 3), 10: 0, 11: 1, 20: 0, 21: 0, 22: 0}
+
+
 def test_shuffled_joins_and_empty_table(spark, documents, no_documents, monkeypatch):
     few = sorted(map(str, line_dedup.remove_repeated_lines(documents, 2).collect()))
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
