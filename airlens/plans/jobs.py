@@ -70,14 +70,39 @@ def expand_lookback(spark: SparkSession, visits: DataFrame, out: str, days: int
 
 # Exposure ----------------------------------------------------------------------
 
+def stored_exposures(spark: SparkSession, out: str) -> DataFrame | None:
+    """Current content of an exposure store; plain Parquet files in ``out`` count until there is a version."""
+    latest = store.read_latest(spark, out, ["pollutant"])
+    return store.read_unversioned(spark, out) if latest is None else latest
+
+
+def _put_exposures(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
+    """Replace or add exposures by (location_id, pollutant) and return them.
+    The first version takes over the rows of plain files."""
+    key = ["location_id", "pollutant"]
+    rows = cut_lineage(rows, required=True)
+    if not rows.isEmpty():
+        plain = stored_exposures(spark, out) if store.read_latest(spark, out, ["pollutant"]) is None else None
+        whole = rows if plain is None else rows.unionByName(plain.join(rows.select(*key), key, "left_anti"))
+        store.replace_by_key(spark, whole, out, ["pollutant"], key)
+    return rows
+
+
 def store_visit_exposure(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Append same-day exposures for (location, pollutant) pairs not yet
+    """Add same-day exposures for (location, pollutant) pairs not yet
     stored; pairs already stored are skipped before any interpolation."""
     grid, bounds = study._grid(spark, folder)
-    stored = store.read_or_none(spark, out)
     rows = ex.visit_exposure(study._candidates(spark, folder), study._samples(spark, folder), grid, bounds,
-                             study.GRID_SIZE, stored=stored)
-    return store.append_new(spark, rows, out, ["location_id", "pollutant"])
+                             study.GRID_SIZE, stored=stored_exposures(spark, out))
+    return _put_exposures(spark, rows, out)
+
+
+def refresh_exposures(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Replace or add the stored exposures of all maps that the landed feeds
+    change, and return them. Run it before the feeds are loaded into the
+    readings; it can be repeated, also after a stop."""
+    changes = study.exposure_refresh(spark, folder)
+    return _put_exposures(spark, changes.select("location_id", "pollutant", "visit_day", F.col("new_value").alias("value"), "matched"), out)
 
 
 # Census ---------------------------------------------------------------------------

@@ -96,6 +96,16 @@ def read_latest(spark: SparkSession, path: str, partition_cols: list[str]) -> Da
     return every.drop(VERSION)
 
 
+def read_unversioned(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the Parquet files that lie in ``path`` itself, outside all versions."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    files = [status.getPath().toString() for status in fs.listStatus(hpath)
+             if status.isFile() and status.getPath().getName().endswith(".parquet")]
+    return spark.read.parquet(*files) if files else None
+
+
 def write_version(spark: SparkSession, content: DataFrame, path: str, partition_cols: list[str]) -> int:
     """Write ``content`` as the next version; returns its number."""
     version = max(_versions(spark, path), default=0) + 1

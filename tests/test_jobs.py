@@ -55,6 +55,29 @@ def test_lookback_and_exposure_append_once(spark, small, scratch):
     assert _rows(stored, want.columns) == _rows(want)
 
 
+def test_late_readings_replace_stored_exposures(spark, small, scratch):
+    out = f"{scratch}/exposure"
+    before = study.visit_exposure(spark, small)
+    before.write.parquet(out)
+    # Every temperature export gets an invented late reading for a day that already has exposures.
+    day = before.where("matched AND pollutant = 'TEMP'").agg(F.min("visit_day")).first()[0]
+    late = f"{scratch}/late"
+    os.makedirs(late)
+    for name in os.listdir(small):
+        if name != "temperature_exports.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(late, name))
+    read_table(spark, small, "temperature_exports").withColumn("content", F.concat(F.rtrim("content"), F.lit(f"\n{day:%d/%m/%Y};05:00;99\n")))\
+        .write.parquet(f"{late}/temperature_exports.parquet")
+    pairs = lambda df, value="value": {(r["location_id"], r["pollutant"]): r[value] for r in df.collect()}
+    old, new = pairs(before), pairs(study.exposure_refresh(spark, late), "new_value")
+    assert any(key in old and old[key] != pytest.approx(value) for key, value in new.items()) and new.keys() - old.keys()
+    for _ in range(2):
+        jobs.refresh_exposures(spark, late, out)
+        stored = jobs.stored_exposures(spark, out)
+        assert stored.count() == len(old | new) and pairs(stored) == pytest.approx(old | new)
+    assert jobs.store_visit_exposure(spark, small, out).count() == 0
+
+
 def test_tract_and_document_upserts_repeat(spark, small, scratch):
     files = read_table(spark, small, "census_files")
     first = jobs.upsert_tracts(spark, files, scratch)
