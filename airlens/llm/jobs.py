@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.llm import (byte_bpe, decontamination, language_id, license_scan, line_dedup, ngram_join, quality_rules, repeated_text,
-                         secret_scan, url_filter)
+from airlens.llm import (byte_bpe, decontamination, language_id, license_scan, line_dedup, ngram_join, personal_data, quality_rules,
+                         repeated_text, secret_scan, url_filter)
 from airlens.sources.tables import read_table
 
 
@@ -69,3 +69,9 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
 def line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without boilerplate lines, with the number of lines that it had and lost."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, and the words that disclose it."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")

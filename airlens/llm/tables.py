@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airlens.session import shared_folder
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 
 def written(table: DataFrame) -> DataFrame:
@@ -24,6 +25,7 @@ def written(table: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, most: int | None = None) -> DataFrame:
-    """The table, to be broadcast if it has few enough rows; larger ones are joined by a shuffle."""
+    """The table, to be broadcast if it has few enough rows and bytes; larger ones are joined by a shuffle."""
     most = BROADCAST_ROWS if most is None else most
-    return F.broadcast(table) if table.limit(most + 1).count() <= most else table
+    size = table.limit(most + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    return F.broadcast(table) if size["rows"] <= most and (size["bytes"] or 0) <= BROADCAST_BYTES else table
