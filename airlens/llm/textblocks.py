@@ -79,7 +79,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 _cached: dict[str, np.ndarray] = {}
 
 
-def _step_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the rolling step and of its inverse, kept for blocks of the usual size."""
     if count > BLOCK_BYTES + 1:
         return _powers(_STEP, count), _powers(pow(_STEP, -1, 1 << 64), count)
@@ -93,7 +93,7 @@ class RollingHash:
     """64-bit hashes of any spans of a byte block, from one running sum."""
 
     def __init__(self, data: np.ndarray, fold: np.ndarray = SAME):
-        up, self._down = _step_powers(len(data) + 1)
+        up, self._down = powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_CODES[fold][data] * up[:len(data)], out=self._sums[1:])
 
