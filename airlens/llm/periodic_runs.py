@@ -22,8 +22,10 @@ from airlens.llm.textblocks import RollingHash, mix, output_batch, powers, text_
 
 LEAST_WORDS = 12  # a run has this many words and two whole periods at least
 TILE_WORDS = 1 << 15
-LONG_TEXT = 1 << 16  # characters from which a text's tiles are dealt out over tasks
-_PIECES = "content string, period long, start long, end long"
+LONG_TEXT = 10_000  # words from which a text's tiles are dealt out over tasks
+_PIECES = pa.schema([("content", pa.string()), ("period", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+# A tile's pieces are still to be found; it has its octaves' least and greatest period and its first word instead.
+_TILES = _PIECES.append(pa.field("words", pa.binary()))
 
 
 class _WordSums:
@@ -89,48 +91,45 @@ def solve_tiles(words: np.ndarray, bounds: np.ndarray, least: int = 1, most: int
     return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, dtype=np.int64),) * 3
 
 
-def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Contents, word hashes and word bounds of blocks of texts."""
-    for batch in batches:
-        contents = np.array(batch.column("content").to_pylist(), dtype=object)
-        for first, end, data, offsets in text_blocks(batch.column("text")):
-            starts, ends, bounds = word_spans(data, offsets)
-            yield contents[first:end], mix(RollingHash(data).spans(starts, ends)), bounds
-
-
-def _solve_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for contents, words, bounds in _word_blocks(batches):
-        period, start, end = solve_tiles(words, bounds)
-        text = np.searchsorted(bounds, start, side="right") - 1
-        yield pa.RecordBatch.from_pydict({"content": pa.array(contents[text], pa.string()), "period": period, "start": start - bounds[text], "end": end - bounds[text]})
+def _cut(words: np.ndarray, tile_words: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Tiles of a long text: all octaves that fit into one share it, each longer octave has its own."""
+    least, most = 1, max(tile_words // 8, 8)
+    while least <= len(words) // 2:
+        for core in range(0, len(words), 4 * most):
+            first = max(core - 2 * most, 0)
+            yield least, first, most, words[first:core + 8 * most].astype("<u8").tobytes()
+        least = most = 2 * most
 
 
-def _cut_tiles(tile_words: int):
-    """Tiles of long texts: all octaves that fit into one share it, each longer octave has its own."""
-    schema = pa.schema([("content", pa.string()), ("least", pa.int64()), ("most", pa.int64()), ("first", pa.int64()), ("words", pa.binary())])
+def _solve_texts(long_text: int, tile_words: int):
+    """Pieces of all runs in short texts, and the tiles of long ones."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for contents, words, bounds in _word_blocks(batches):
-            for content, low, high in zip(contents, bounds[:-1], bounds[1:]):
-                least, most = 1, max(tile_words // 8, 8)
-                while least <= (high - low) // 2:
-                    for first in range(0, int(high - low), 4 * most):
-                        start = max(first - 2 * most, 0)
-                        part = words[low + start:min(low + first + 8 * most, high)]
-                        yield output_batch(schema, [[content], [least], [most], [start], [part.astype("<u8").tobytes()]])
-                    least, most = 2 * most, 2 * most
-        yield output_batch(schema, [[]] * 5)
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = np.array(batch.column("content").to_pylist(), dtype=object)
+            for row, end_row, data, offsets in text_blocks(batch.column("text")):
+                starts, ends, bounds = word_spans(data, offsets)
+                words, own = mix(RollingHash(data).spans(starts, ends)), contents[row:end_row]
+                for i in np.flatnonzero(np.diff(bounds) > long_text):
+                    for least, first, most, part in _cut(words[bounds[i]:bounds[i + 1]], tile_words):
+                        yield output_batch(_TILES, [[own[i]], [least], [first], [most], [part]])
+                sizes = np.diff(bounds)
+                words = words[np.repeat(sizes <= long_text, sizes)]
+                bounds = np.r_[0, np.cumsum(np.where(sizes <= long_text, sizes, 0))]
+                period, start, end = solve_tiles(words, bounds)
+                text = np.searchsorted(bounds, start, side="right") - 1
+                yield output_batch(_TILES, [own[text].tolist(), period, start - bounds[text], end - bounds[text], pa.nulls(len(text), pa.binary())])
 
-    return cut
+    return solve
 
 
 def _solve_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            content, least, most, first, words = (column[row].as_py() for column in batch.columns)
+            content, least, first, most, words = (column[row].as_py() for column in batch.columns)
             words = np.frombuffer(words, dtype="<u8")
             period, start, end = solve_tiles(words, np.array([0, len(words)]), least, most)
-            yield pa.RecordBatch.from_pydict({"content": pa.array([content] * len(start), pa.string()), "period": period, "start": start + first, "end": end + first})
+            yield output_batch(_PIECES, [[content] * len(start), period, start + first, end + first])
 
 
 def find_runs(texts: DataFrame, long_text: int = LONG_TEXT, tile_words: int = TILE_WORDS) -> DataFrame:
@@ -140,11 +139,10 @@ def find_runs(texts: DataFrame, long_text: int = LONG_TEXT, tile_words: int = TI
     run is a longest stretch of twelve words or more in which words one period
     apart are identical, two whole periods at least. Its period is the smallest.
     """
-    size = F.length("text")
-    short = texts.where(size <= long_text).select("content", "text").mapInArrow(_solve_texts, _PIECES)
-    tiles = texts.where(size > long_text).select("content", "text").mapInArrow(
-        _cut_tiles(tile_words), "content string, least long, most long, first long, words binary")
-    long = tiles.repartition("content", "least", "first").mapInArrow(_solve_cut, _PIECES)
+    found = written(texts.select("content", "text").mapInArrow(_solve_texts(long_text, tile_words), "content string, period long, start long, end long, words binary"))
+    tiles = found.where("words IS NOT NULL").repartition("content", "period", "start")
+    long = tiles.mapInArrow(_solve_cut, "content string, period long, start long, end long")
+    short = found.where("words IS NULL").drop("words")
     by = Window.partitionBy("content", "period").orderBy("start", "end")
     reached = F.max("end").over(by.rowsBetween(Window.unboundedPreceding, -1))
     pieces = short.unionByName(long).distinct().withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))

@@ -111,7 +111,10 @@ def disclosing_terms(found: DataFrame, least_contexts: int = LEAST_CONTEXTS, mos
     near = places.join(broadcast_if_small(written(known)), value, "left_semi").select("row", *value, "beside", F.explode("terms").alias("term"))
     apart = near.select(*value, "term", "beside").distinct().groupBy(*value, "term").count().where(F.col("count") >= least_contexts)
     together = near.select(*value, "term", "row").distinct().groupBy(*value, "term").agg(F.count(F.lit(1)).alias("together"))
-    pairs = written(together.join(apart, [*value, "term"], "left_semi").groupBy("term").agg(F.max("together").alias("together")))
+    pairs = together.join(apart, [*value, "term"], "left_semi").groupBy("term").agg(F.max("together").alias("together"))
+    # Words beside too many other values can't pass; only the rest is counted in the whole corpus.
+    beside = places.select("row", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count(F.lit(1)).alias("held"))
+    pairs = written(pairs.join(beside, "term").where(F.log2(F.col("held") / F.col("together")) <= most_doubt).select("term", "together"))
     held = found.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).join(broadcast_if_small(pairs), "term", "left_semi")
     doubt = F.log2(F.col("held") / F.col("together"))
     return pairs.join(held.groupBy("term").agg(F.count(F.lit(1)).alias("held")), "term").select("term", doubt.alias("doubt")).where(F.col("doubt") <= most_doubt)

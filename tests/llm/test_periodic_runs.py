@@ -37,7 +37,7 @@ def _texts():
     return texts + texts[20:24]
 
 
-@pytest.mark.parametrize("long_text, tile_words", [(1 << 16, 1 << 15), (40, 64)])
+@pytest.mark.parametrize("long_text, tile_words", [(10_000, 1 << 15), (20, 64)])
 def test_runs_equal_brute_force_in_one_piece_and_in_tiles(spark, long_text, tile_words):
     texts = _texts()
     rows = [(i, text, "r", 1) for i, text in enumerate(texts)] + [(None, "a " * 12, "r", 1)]
