@@ -41,12 +41,13 @@ def cells(row_html: Column) -> Column:
 
 
 def _numeric_char(entity: Column) -> Column:
-    """Character of a numeric reference such as '&#233;' or '&#xE9;'."""
+    """Character of a numeric reference such as '&#233;' or '&#xE9;'; a number without a character stays as it is."""
     body = F.regexp_extract(entity, _NUMERIC_ENTITY, 1)
     code = F.when(F.lower(F.substring(body, 1, 1)) == "x",
-                  F.conv(F.substring(body, 2, 8), 16, 10)).otherwise(body).cast("long")
-    hex8 = F.lpad(F.conv(code.cast("string"), 10, 16), 8, "0")
-    return F.decode(F.unhex(hex8), "UTF-32")
+                  F.conv(F.substring(body, 2, 12), 16, 10)).otherwise(body).try_cast("long")
+    known = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    hex8 = F.lpad(F.conv(F.when(known, code).otherwise(F.lit(32)).cast("string"), 10, 16), 8, "0")
+    return F.when(known, F.decode(F.unhex(hex8), "UTF-32")).otherwise(entity)
 
 
 def unescape(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from airlens.functions.dates import day_first_date, season_flags
 from airlens.functions.text import fold_key
-from airlens.operators.geometry import grid_cell_of
+from airlens.operators.geometry import grid_cell_of, hex_cell_id, hex_cell_of, with_hex_ids
 from airlens.operators.interpolation import idw_at
 from airlens.operators.readings import PLOTTED_POLLUTANTS
 from airlens.operators.geometry import LOCATION_GRID_CELL_SQL
@@ -66,8 +66,11 @@ def values_at_locations(rows: DataFrame, day_col: str, samples: DataFrame, grid:
     need, and joined back on that key. Both uses of the rows read them from
     one intermediate table.
     """
-    celled = cut_lineage(grid_cell_of(rows, grid, bounds, size))
-    centres = grid.select("cell_id", "cx", "cy")
+    return values_in_cells(cut_lineage(grid_cell_of(rows, grid, bounds, size)), day_col, samples, grid.select("cell_id", "cx", "cy"), power)
+
+
+def values_in_cells(celled: DataFrame, day_col: str, samples: DataFrame, centres: DataFrame, power: float = 3.0) -> DataFrame:
+    """``values_at_locations`` for rows that have their ``cell_id`` and ``matched`` already, on any grid."""
     targets = celled.where("matched").select("pollutant", F.col(day_col).alias("day"), "cell_id").distinct()\
         .join(centres, "cell_id")
     values = idw_at(targets, samples, power).select(
@@ -92,6 +95,14 @@ def visit_exposure(candidates: DataFrame, samples: DataFrame, grid: DataFrame, b
     return valued.select("location_id", "pollutant", "visit_day", "value", "matched")
 
 
+def hex_visit_exposure(candidates: DataFrame, samples: DataFrame, hexes: DataFrame, bounds, side: float = 600.0, power: float = 3.0) -> DataFrame:
+    """Same-day value of the hexagon around each location; nulls, 0 and false where no hexagon strictly holds it."""
+    placed = hex_cell_of(candidates.select("location_id", "pollutant", "visit_day", "x", "y"), hexes, bounds, side)
+    celled = cut_lineage(placed.withColumn("cell_id", hex_cell_id(F.col("q"), F.col("r"))))
+    valued = values_in_cells(celled, "visit_day", samples, with_hex_ids(hexes), power)
+    return valued.select("location_id", "pollutant", "visit_day", "q", "r", "value", "matched")
+
+
 def exposure_changes(located: DataFrame, maps: DataFrame, old_samples: DataFrame, new_samples: DataFrame, grid: DataFrame,
                      bounds, size: float = 1000.0, power: float = 3.0) -> DataFrame:
     """Old and new value at each location whose map of the visit day changed.

@@ -170,6 +170,43 @@ def hex_grid(spark: SparkSession, boundaries: DataFrame, boundary_id: int = 1,
     return kept.select("q", "r", "cx", "cy", corners.alias("vertices"))
 
 
+def hex_cell_id(q: Column, r: Column) -> Column:
+    """One number for a hexagon, as square cells have."""
+    return r.cast("long") * 1_000_000 + q + 500_000
+
+
+def with_hex_ids(hexes: DataFrame) -> DataFrame:
+    """Hexagons as cells of a surface: ``cell_id, cx, cy``."""
+    return hexes.select(hex_cell_id(F.col("q"), F.col("r")).alias("cell_id"), "cx", "cy")
+
+
+def hex_cell_of(points: DataFrame, hexes: DataFrame, bounds: tuple[float, float, float, float], side: float = 600.0,
+                x: str = "x", y: str = "y") -> DataFrame:
+    """Add ``q``, ``r`` and ``matched``: the hexagon of ``hex_grid`` that strictly holds the point, else nulls and false.
+
+    The point's fractional axial coordinates are rounded to the nearest centre,
+    so no polygon is tested, however many hexagons there are."""
+    min_x, _, _, max_y = bounds
+    down, across = (F.lit(max_y) - F.col(y)) / side, (F.col(x) - min_x) / side
+    placed = points.withColumns({"_fr": down * 2 / 3, "_fq": across / math.sqrt(3.0) - down / 3})
+    placed = placed.withColumns({"_q": F.round("_fq"), "_r": F.round("_fr"), "_s": F.round(-F.col("_fq") - F.col("_fr"))})
+    off_q, off_r, off_s = F.abs(F.col("_q") - F.col("_fq")), F.abs(F.col("_r") - F.col("_fr")), F.abs(F.col("_s") + F.col("_fq") + F.col("_fr"))
+    # The three rounded coordinates must add up to 0: the one that moved most follows from the others.
+    q = F.when((off_q > off_r) & (off_q > off_s), -F.col("_r") - F.col("_s")).otherwise(F.col("_q"))
+    r = F.when((off_r >= off_q) & (off_r > off_s), -F.col("_q") - F.col("_s")).otherwise(F.col("_r"))
+    placed = placed.select(*points.columns, q.cast("int").alias("_q"), r.cast("int").alias("_r"))
+    dx = F.col(x) - (F.lit(min_x) + F.lit(side * math.sqrt(3.0)) * (F.col("_q") + F.col("_r") / 2.0))
+    dy = F.col(y) - (F.lit(max_y) - F.lit(1.5 * side) * F.col("_r"))
+    half = side * math.sqrt(3.0) / 2 - 1e-6  # rounding may move an edge by less than a micrometre
+    slant = lambda sign: F.abs(dx / 2 + sign * dy * (math.sqrt(3.0) / 2)) < half
+    strictly = (F.abs(dx) < half) & slant(1) & slant(-1)
+    # The grid's size is fixed by its box and side, so it is broadcast.
+    kept = hexes.select(F.col("q").alias("_q"), F.col("r").alias("_r"), F.lit(True).alias("_hit"))
+    out = placed.withColumn("_inside", F.coalesce(strictly, F.lit(False))).join(F.broadcast(kept), ["_q", "_r"], "left")
+    matched = F.col("_inside") & F.coalesce("_hit", F.lit(False))
+    return out.select(*points.columns, F.when(matched, F.col("_q")).alias("q"), F.when(matched, F.col("_r")).alias("r"), matched.alias("matched"))
+
+
 def polygon_centroid(vertices: Column) -> tuple[Column, Column, Column]:
     """(centroid_x, centroid_y, area) of a simple polygon by the shoelace
     formula, computed relative to the first vertex to keep precision."""

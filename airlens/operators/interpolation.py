@@ -65,7 +65,7 @@ def nearest(samples: Column, px: Column, py: Column, k: int) -> Column:
     return F.slice(F.array_sort(keyed), 1, k)
 
 
-def _surface_cells(surfaces: DataFrame, grid: DataFrame, n_tiles: int) -> DataFrame:
+def surface_cells(surfaces: DataFrame, grid: DataFrame, n_tiles: int) -> DataFrame:
     """Every (surface row, cell) pair, produced by an equi-join on a tile
     number.
 
@@ -81,7 +81,7 @@ def _surface_cells(surfaces: DataFrame, grid: DataFrame, n_tiles: int) -> DataFr
                         F.pmod(F.xxhash64("cell_id"), F.lit(n_tiles)).cast("int").alias("_tile"))
     spread = surfaces.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias("_tile"))
     spread = spread.repartition(tasks, "_tile", "pollutant", "day")
-    return spread.join(F.broadcast(tiled), "_tile").drop("_tile")
+    return spread.join(F.broadcast(tiled), "_tile")
 
 
 def idw_samples(daily_means: DataFrame) -> DataFrame:
@@ -108,10 +108,10 @@ def idw_surface(samples: DataFrame, grid: DataFrame, power: float = 3.0,
 
     Sample rows meet the grid through the tiled equi-join, and the weighted
     sums are grouped per (pollutant, day, cell). All rows of one group are
-    produced in one task, so partial aggregation leaves one row per group
-    before the shuffle. Groups without samples give no rows."""
-    pairs = _surface_cells(samples, grid, n_tiles)
-    return _idw_sums(pairs, ["pollutant", "day", "cell_id"], power)
+    produced in one task; the tile number stays in the key, so they are summed
+    there without another shuffle. Groups without samples give no rows."""
+    pairs = surface_cells(samples, grid, n_tiles)
+    return _idw_sums(pairs, ["_tile", "pollutant", "day", "cell_id"], power).drop("_tile")
 
 
 def idw_at(targets: DataFrame, samples: DataFrame, power: float = 3.0) -> DataFrame:
@@ -126,7 +126,7 @@ def idw_at(targets: DataFrame, samples: DataFrame, power: float = 3.0) -> DataFr
 def idw_nearest_k(surfaces: DataFrame, grid: DataFrame, k: int = 4, power: float = 3.0,
                   n_tiles: int = 64) -> DataFrame:
     """As ``idw_surface`` over only the k samples nearest to each centre."""
-    cells = _surface_cells(surfaces, grid, n_tiles)
+    cells = surface_cells(surfaces, grid, n_tiles)
     near = nearest(F.col("samples"), F.col("cx"), F.col("cy"), k)
     return cells.select("pollutant", "day", "cell_id",
                         idw_value(near, F.col("cx"), F.col("cy"), power).alias("value"))
@@ -337,7 +337,7 @@ def spline_coefficients(samples: DataFrame, scale: float = 1000.0,
 
 
 def kriging_surface(coeffs: DataFrame, grid: DataFrame, nugget: float = 0.0, n_tiles: int = 64) -> DataFrame:
-    cells = _surface_cells(coeffs, grid, n_tiles)
+    cells = surface_cells(coeffs, grid, n_tiles)
     total = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["c"] * spherical(
         F.sqrt((t["x"] - F.col("cx")) * (t["x"] - F.col("cx")) + (t["y"] - F.col("cy")) * (t["y"] - F.col("cy"))),
         nugget, F.col("sill"), F.col("fit_param")))
@@ -345,7 +345,7 @@ def kriging_surface(coeffs: DataFrame, grid: DataFrame, nugget: float = 0.0, n_t
 
 
 def spline_surface(coeffs: DataFrame, grid: DataFrame, scale: float = 1000.0, n_tiles: int = 64) -> DataFrame:
-    cells = _surface_cells(coeffs, grid, n_tiles)
+    cells = surface_cells(coeffs, grid, n_tiles)
     px, py = F.col("cx") / scale, F.col("cy") / scale
 
     def phi(t):

@@ -2,7 +2,8 @@
 daily sample and GeoJSON exports, rasterised surfaces, PNG images and the
 short keys under which images are published.
 
-Writers use partitioned Parquet/text/CSV output. Re-builds overwrite only
+Surfaces are written as partitioned Parquet, samples, GeoJSON texts and images
+as files at the names that the catalogue records. Re-builds overwrite only
 the (pollutant, day) partitions they touch (dynamic partition overwrite),
 and a table that is read and rewritten in one job is first cut from its
 lineage with ``checkpoint()`` into the session's checkpoint folder.
@@ -165,11 +166,12 @@ def daily_sample_rows(daily_means: DataFrame) -> DataFrame:
                               "station_name", "pollutant", "day", "mean", "x", "y")
 
 
-def write_daily_samples(rows: DataFrame, out: str) -> None:
-    """One headed CSV per (pollutant, day): each surface's rows go to one
-    task, so each partition folder holds exactly one file."""
-    (rows.repartition("pollutant", "day").sortWithinPartitions("pollutant", "day", "station_code")
-     .write.mode("overwrite").option("header", True).partitionBy("pollutant", "day").csv(out))
+def daily_sample_pieces(rows: DataFrame) -> DataFrame:
+    """Pieces of one headed CSV file per (pollutant, day), stations in order of their code."""
+    columns = ["station_code", "station_name", "pollutant", "day", "mean", "x", "y"]
+    lines = rows.select("path", F.col("station_code").cast("long").alias("part"), F.to_csv(F.struct(*columns)).alias("line"))
+    heads = rows.select("path").distinct().select("path", F.lit(None).cast("long").alias("part"), F.lit(",".join(columns)).alias("line"))
+    return heads.unionByName(lines).select("path", F.struct(F.col("part").isNotNull(), "part").alias("part"), F.concat("line", F.lit("\n")).cast("binary").alias("content"))
 
 
 def _feature(size: float):
@@ -198,11 +200,10 @@ def geojson_lines(surface: DataFrame, grid: DataFrame, size: float = 1000.0) ->
     return numbered.select("pollutant", "day", "cell_id", line.alias("value"))
 
 
-def write_geojson(lines: DataFrame, out: str) -> None:
-    """One text file per surface under pollutant=…/day=… folders; rows of a
-    surface share one task and keep their cell_id order."""
-    (lines.repartition("pollutant", "day").sortWithinPartitions("pollutant", "day", "cell_id")
-     .select("pollutant", "day", "value").write.mode("overwrite").partitionBy("pollutant", "day").text(out))
+def geojson_pieces(lines: DataFrame) -> DataFrame:
+    """Pieces of one GeoJSON file per surface."""
+    return lines.select(geojson_file(F.col("pollutant"), F.col("day")).alias("path"), F.col("cell_id").alias("part"),
+                        F.concat("value", F.lit("\n")).cast("binary").alias("content"))
 
 
 def geojson_summary(daily: DataFrame, n_cells: int) -> DataFrame:
@@ -211,6 +212,18 @@ def geojson_summary(daily: DataFrame, n_cells: int) -> DataFrame:
                         F.lit(n_cells).cast("long").alias("n_features")).where(F.lit(n_cells) > 0)
 
 
+def map_files(surface: DataFrame, samples: DataFrame, images: DataFrame) -> DataFrame:
+    """The four files of each map, with the number of samples and of surface cells.
+
+    ``samples`` are ``daily_sample_rows``; ``images`` has file_name and scale."""
+    kept = surface.select("pollutant", "day").distinct()
+    row = lambda table, kind, path: table.select("day", "pollutant", kind.alias("kind"), path.alias("path"), "records")
+    counted = lambda table: table.groupBy("pollutant", "day").agg(F.count(F.lit(1)).alias("records"))
+    return (row(counted(samples).join(kept, ["pollutant", "day"], "left_semi"), F.lit("amostra"), sample_file(F.col("pollutant"), F.col("day")))
+            .unionByName(row(counted(surface), F.lit("geojson"), geojson_file(F.col("pollutant"), F.col("day"))))
+            .unionByName(row(images.withColumn("records", F.lit(None).cast("long")), F.col("scale"), F.col("file_name"))))
+
+
 # Rasters and images -------------------------------------------------------------
 
 def pixel_cells(spark: SparkSession, grid: DataFrame, bounds, width: int = 1000, height: int = 1000,

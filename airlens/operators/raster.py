@@ -2,8 +2,8 @@
 
 A raster is a header row (size, origin, pixel size) plus one row per pixel.
 Per-pixel rules (grey level, transparency, threshold, clipping, sampling)
-are column expressions. Connected regions need a whole image, so they run
-per raster in ``applyInPandas``; each group is one image.
+are column expressions. Connected regions are labelled in ``applyInPandas``;
+each group is one image, or one tile of a large image.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlens.operators.regions import largest_region_by_tiles
 from airlens.operators.geometry import BOUNDARY_EDGES_SQL, boundary_edges, every_pair, polygon_hits, polygon_test_sql
 
 
@@ -193,10 +194,13 @@ def largest_region_edges(width: int, height: int, rows: np.ndarray, cols: np.nda
     return er, ec, int(filled[win])
 
 
-def largest_region(rasters: DataFrame, pixels: DataFrame, level: int = 127) -> DataFrame:
-    """Outer edge of the largest bright region of each raster, painted green."""
+def largest_region(rasters: DataFrame, pixels: DataFrame, level: int = 127, tile: int = 2048) -> DataFrame:
+    """Outer edge of the largest bright region of each raster, painted green.
+
+    Images of up to ``tile`` × ``tile`` pixels are solved in one task each,
+    larger ones tile by tile, with the same result."""
     values = threshold_raster(pixels, level)
-    sized = values.join(rasters.select("raster_id", "width", "height"), "raster_id")
+    large = F.col("width").cast("long") * F.col("height") > tile * tile
 
     def per_raster(pdf: pd.DataFrame) -> pd.DataFrame:
         w, h = int(pdf["width"].iloc[0]), int(pdf["height"].iloc[0])
@@ -204,15 +208,15 @@ def largest_region(rasters: DataFrame, pixels: DataFrame, level: int = 127) -> D
         pdf = pdf[keep]
         er, ec, size = largest_region_edges(w, h, pdf["row"].to_numpy(), pdf["col"].to_numpy(),
                                             pdf["value"].to_numpy())
-        n = len(er)
-        return pd.DataFrame({"raster_id": np.full(n, pdf["raster_id"].iloc[0] if len(pdf) else 0, dtype=np.int64),
-                             "row": er.astype(np.int32), "col": ec.astype(np.int32),
-                             "region_size": np.full(n, size, dtype=np.int64),
-                             "red": np.zeros(n, dtype=np.int16), "green": np.full(n, 255, dtype=np.int16),
-                             "blue": np.zeros(n, dtype=np.int16)})
-
-    schema = "raster_id long, row int, col int, region_size long, red smallint, green smallint, blue smallint"
-    return sized.groupBy("raster_id").applyInPandas(per_raster, schema)
+        return pd.DataFrame({"raster_id": np.full(len(er), pdf["raster_id"].iloc[0] if len(pdf) else 0, dtype=np.int64),
+                             "row": er.astype(np.int32), "col": ec.astype(np.int32), "region_size": np.full(len(er), size, dtype=np.int64)})
+
+    small = values.join(rasters.where(~large).select("raster_id", "width", "height"), "raster_id")
+    edges = small.groupBy("raster_id").applyInPandas(per_raster, "raster_id long, row int, col int, region_size long")
+    if not rasters.where(large).isEmpty():
+        edges = edges.unionByName(largest_region_by_tiles(rasters.where(large), values, _label, tile))
+    paint = [F.lit(value).cast("smallint").alias(band) for band, value in (("red", 0), ("green", 255), ("blue", 0))]
+    return edges.select("raster_id", "row", "col", "region_size", *paint)
 
 
 # Colour scales ----------------------------------------------------------------

@@ -21,6 +21,7 @@ from airlens.operators import visits as vs
 from airlens.plans import study
 from airlens.session import cut_lineage, shared_folder
 from airlens.sources import store
+from airlens.sources.named_files import write_named_files
 from airlens.sources.tables import read_table
 
 
@@ -180,6 +181,21 @@ def build_surfaces(spark: SparkSession, folder: str, out: str, touched: DataFram
     return store.read_latest(spark, f"{out}/catalogue", ["pollutant"])
 
 
+def build_hex_surfaces(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the hexagonal surface of every map to ``{out}/hex_surface`` and return it."""
+    store.replace_partitions(spark, study.hex_surface(spark, folder), f"{out}/hex_surface", ["pollutant", "day"])
+    return store.read_latest(spark, f"{out}/hex_surface", ["pollutant", "day"])
+
+
+def build_kriged_surfaces(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Fit variogram models to every map, krige it with the best one, and
+    write both to ``{out}/variograms`` and ``{out}/kriged_surface``; returns the fits."""
+    fits = cut_lineage(study.fitted_kriging_maps(spark, folder), required=True)
+    store.replace_partitions(spark, study.fitted_kriging_surface(spark, folder, fits), f"{out}/kriged_surface", ["pollutant", "day"])
+    store.replace_partitions(spark, fits, f"{out}/variograms", ["pollutant"])
+    return fits
+
+
 def refresh_maps(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Take in the landed pages and temperature exports that weren't yet, and
     rebuild only the maps they open or change; returns those maps.
@@ -237,18 +253,41 @@ def study_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_geojson(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write one GeoJSON file per daily surface below ``out``; returns their paths."""
     grid, _ = study._grid(spark, folder)
     surface = study.idw_surface(spark, folder)
-    pr.write_geojson(pr.geojson_lines(surface, grid, study.GRID_SIZE), out)
+    write_named_files(pr.geojson_pieces(pr.geojson_lines(surface, grid, study.GRID_SIZE)), out)
     return pr.geojson_summary(study.daily_scale(spark, folder), grid.count())
 
 
 def export_daily_samples(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write one headed CSV file of station means per pollutant and day below ``out``; returns its rows with their path."""
     rows = pr.daily_sample_rows(study.station_daily_mean(spark, folder))
-    pr.write_daily_samples(rows, out)
+    write_named_files(pr.daily_sample_pieces(rows), out)
     return rows
 
 
+def export_map_files(spark: SparkSession, folder: str, out: str, catalogue: str | None = None) -> DataFrame:
+    """Write the sample, the surface and both images of every finished map
+    below ``out`` and return the files. With ``catalogue`` their names and the
+    map's status are recorded there. Repeating the job leaves the same files."""
+    from airlens.plans import maps
+    plotted = F.col("pollutant").isin(*study.rd.PLOTTED_POLLUTANTS)
+    grid, _ = study._grid(spark, folder)
+    means = cut_lineage(study.station_daily_mean(spark, folder).where(plotted))
+    surface = cut_lineage(study.ip.idw_surface(study.ip.idw_samples(means), grid))
+    daily = study.rd.daily_scale(means)
+    images = cut_lineage(pr.map_images(surface, grid, daily, pr.fixed_scale(spark), maps.PIXELS_PER_CELL))
+    samples = pr.daily_sample_rows(means)
+    write_named_files(pr.daily_sample_pieces(samples.join(surface.select("pollutant", "day").distinct(), ["pollutant", "day"], "left_semi")), out)
+    write_named_files(pr.geojson_pieces(pr.geojson_lines(surface, grid, study.GRID_SIZE)), out)
+    write_named_files(images.select(F.col("file_name").alias("path"), F.lit(0).alias("part"), F.col("png").alias("content")), out)
+    if catalogue is not None:
+        status = pr.surface_status(surface.select("day", "pollutant").distinct(), grid.count(), daily)
+        store.replace_by_key(spark, pr.catalogue_rows(status), catalogue, ["pollutant"], ["pollutant", "day"])
+    return pr.map_files(surface, samples, images)
+
+
 # Models -------------------------------------------------------------------------------
 
 def export_naive_bayes(spark: SparkSession, folder: str, out: str) -> DataFrame:

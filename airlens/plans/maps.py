@@ -4,11 +4,17 @@ surfaces and exports. Each takes (spark, folder) and returns one result.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from airlens.operators import raster as rs
 from airlens.plans import study
+from airlens.session import shared_folder
 from airlens.sources.tables import read_table
 
 
+PIXELS_PER_CELL = 4
+
+
 def _pixels(spark, folder):
     return read_table(spark, folder, "raster_pixels")
 
@@ -62,7 +68,7 @@ def rasterize_surface(spark, folder, width: int = 1000, height: int = 1000):
     return pr.rasterize(study.idw_surface(spark, folder), pixels)
 
 
-def map_image_render(spark, folder, pixels_per_cell: int = 4):
+def map_image_render(spark, folder, pixels_per_cell: int = PIXELS_PER_CELL):
     from airlens.operators import products as pr
     grid, _ = study._grid(spark, folder)
     surface = study.idw_surface(spark, folder)
@@ -81,6 +87,12 @@ def daily_sample_export(spark, folder):
     return pr.daily_sample_rows(study.station_daily_mean(spark, folder))
 
 
+def map_file_export(spark, folder, out: str | None = None):
+    """The files of every finished map, written below ``out``: by default a new folder among the session's shared ones."""
+    from airlens.plans import jobs
+    return jobs.export_map_files(spark, folder, out or f"{shared_folder(spark)}/maps-{uuid4()}")
+
+
 def map_publish_keys(spark, folder):
     from airlens.operators import products as pr
     return pr.map_publish_keys(_calendar(spark, folder), study.daily_scale(spark, folder),

@@ -13,12 +13,14 @@ from airlens.operators import exposure as ex
 from airlens.operators import geometry as geo
 from airlens.operators import interpolation as ip
 from airlens.operators import readings as rd
+from airlens.operators import variogram as vg
 from airlens.operators import visits as vs
 from airlens.session import cut_lineage
 from airlens.sources.tables import read_table
 
 GRID_BOUNDARY = 1
 GRID_SIZE = 1000.0
+HEX_SIDE = 600.0
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,7 +88,7 @@ def square_grid(spark, folder, boundary_id: int = GRID_BOUNDARY, size: float = G
     return geo.square_grid(spark, _t(spark, folder, "boundaries"), boundary_id, size)
 
 
-def hex_grid(spark, folder, boundary_id: int = GRID_BOUNDARY, side: float = 600.0):
+def hex_grid(spark, folder, boundary_id: int = GRID_BOUNDARY, side: float = HEX_SIDE):
     return geo.hex_grid(spark, _t(spark, folder, "boundaries"), boundary_id, side)
 
 
@@ -175,6 +177,19 @@ def visit_exposure(spark, folder):
     return ex.visit_exposure(_candidates(spark, folder, samples), samples, grid, bounds, GRID_SIZE)
 
 
+def hex_surface(spark, folder, side: float = HEX_SIDE):
+    """The daily surfaces on the hexagonal grid."""
+    return ip.idw_surface(_samples(spark, folder), geo.with_hex_ids(hex_grid(spark, folder, side=side)))
+
+
+def hex_visit_exposure(spark, folder, side: float = HEX_SIDE):
+    """Same-day exposure of each visit location, read from hexagonal maps."""
+    samples = cut_lineage(_samples(spark, folder))
+    _, bounds = _grid(spark, folder)
+    hexes = cut_lineage(hex_grid(spark, folder, side=side))
+    return ex.hex_visit_exposure(_candidates(spark, folder, samples), samples, hexes, bounds, side)
+
+
 def missing_exposures(spark, folder):
     """Exposure candidates that no earlier run has stored."""
     return ex.missing_exposures(exposure_candidates(spark, folder), _t(spark, folder, "stored_exposures"))\
@@ -279,6 +294,17 @@ def kriging_surface(spark, folder, sill=None, range_m: float = 20_000.0, nugget:
     return ip.kriging_surface(coeffs, grid, nugget)
 
 
+def fitted_kriging_maps(spark, folder, lag: float = 5000.0):
+    """Three variogram models fitted to every daily map, the best one marked."""
+    return vg.fit_variograms(semivariogram(spark, folder, lag), lag)
+
+
+def fitted_kriging_surface(spark, folder, fits=None):
+    """Kriging surface of every daily map with its best variogram model."""
+    fits = cut_lineage(fitted_kriging_maps(spark, folder)) if fits is None else fits
+    return vg.fitted_kriging(ip.coincident_means(station_daily_mean(spark, folder)), fits, _grid(spark, folder)[0])
+
+
 def spline_surface(spark, folder):
     grid, _ = _grid(spark, folder)
     samples = ip.coincident_means(station_daily_mean(spark, folder))

@@ -1,5 +1,6 @@
 """Writing jobs: repeated runs change nothing and results match the queries."""
 
+import csv
 import glob
 import json
 import os
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlens.plans import census, jobs, maps, study
-from airlens.sources import store
+from airlens.sources import named_files, store
 from airlens.sources.tables import read_table
 
 
@@ -116,21 +117,50 @@ def test_surface_build_catalogue_and_keys(spark, small, scratch):
         assert r["fixa_key"] == fixa[(r["day"], r["pollutant"])]
 
 
-def test_exports_write_files(spark, small, scratch):
-    summary = {(r["pollutant"], str(r["day"])): r["n_features"]
-               for r in jobs.export_geojson(spark, small, f"{scratch}/geojson").collect()}
-    files = glob.glob(f"{scratch}/geojson/pollutant=*/day=*/*.txt")
-    assert len(files) == len(summary)
-    for f in files[:5]:
-        doc = json.loads(open(f).read())
-        key = (f.split("pollutant=")[1].split("/")[0], f.split("day=")[1].split("/")[0])
-        assert len(doc["features"]) == summary[key]
+def _files(out):
+    return {os.path.relpath(os.path.join(folder, name), out) for folder, _, names in os.walk(out) for name in names if not name.endswith(".crc")}
+
+
+def test_exports_write_files_at_their_paths(spark, small, scratch):
+    summary = jobs.export_geojson(spark, small, f"{scratch}/maps").collect()
+    assert _files(f"{scratch}/maps") == {r["path"] for r in summary}
+    for r in summary[:5]:
+        doc = json.loads(open(f"{scratch}/maps/{r['path']}").read())
         ids = [feat["properties"]["cell_id"] for feat in doc["features"]]
-        assert ids == sorted(ids)
-    rows = jobs.export_daily_samples(spark, small, f"{scratch}/samples")
-    csvs = glob.glob(f"{scratch}/samples/pollutant=*/day=*/*.csv")
-    assert len(csvs) == rows.select("path").distinct().count()
-    assert open(csvs[0]).readline().startswith("path,station_code")
+        assert len(ids) == r["n_features"] and ids == sorted(ids)
+    rows = jobs.export_daily_samples(spark, small, f"{scratch}/samples").collect()
+    assert _files(f"{scratch}/samples") == {r["path"] for r in rows}
+    path = rows[0]["path"]
+    with open(f"{scratch}/samples/{path}", newline="") as file:
+        written = list(csv.DictReader(file))
+    assert sorted((int(r["station_code"]), r["station_name"]) for r in written) == sorted((r["station_code"], r["station_name"]) for r in rows if r["path"] == path)
+
+
+def test_map_files_exist_and_a_repeated_run_leaves_the_same(spark, small, scratch):
+    out = f"{scratch}/maps"
+    files = jobs.export_map_files(spark, small, out, f"{scratch}/catalogue").collect()
+    assert _files(out) == {r["path"] for r in files} and len(files) == 4 * len({(r["day"], r["pollutant"]) for r in files})
+    for r in files:
+        content = open(f"{out}/{r['path']}", "rb").read()
+        if r["kind"] == "geojson":
+            assert len(json.loads(content)["features"]) == r["records"]
+        elif r["kind"] == "amostra":
+            assert content.count(b"\n") == r["records"] + 1
+        else:
+            assert content.startswith(b"\x89PNG") and r["records"] is None
+    catalogue = jobs.store.read_latest(spark, f"{scratch}/catalogue", ["pollutant"]).collect()
+    assert {r["png_movel_file"] for r in catalogue} == {r["path"] for r in files if r["kind"] == "movel"}
+    jobs.export_map_files(spark, small, out)
+    assert _files(out) == {r["path"] for r in files}
+
+
+def test_a_lost_attempt_leaves_no_file(scratch):
+    writer = named_files._Writer(scratch)
+    writer.write(iter([{"path": "a/one.txt", "content": b"half"}]))
+    message = writer.write(iter([{"path": "a/one.txt", "content": b"whole "}, {"path": "a/one.txt", "content": b"file"}, {"path": "two", "content": b""}]))
+    writer.commit([message, None])
+    assert _files(scratch) == {"a/one.txt", "two"} and open(f"{scratch}/a/one.txt").read() == "whole file"
+    assert sorted(os.listdir(scratch)) == ["a", "two"]
 
 
 def test_naive_bayes_export(spark, data_root, scratch):

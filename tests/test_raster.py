@@ -99,3 +99,24 @@ def test_ramp_levels_and_classes(spark):
                                   ("MP10", None, 4, None)], "pollutant string, day date, cell_id long, value double")
     got = {r["cell_id"]: r["class"] for r in rs.color_classes(surf).collect()}
     assert got == {1: 1, 2: 3, 3: 5, 4: None}
+
+
+def test_large_images_in_tiles_equal_flood_fill(spark):
+    rng = np.random.default_rng(4)
+    ring = np.zeros((23, 30), dtype=int)
+    ring[3:20, 4:27] = 255
+    ring[6:17, 7:24] = 0  # a hole across several tiles
+    ring[9:13, 10:20] = 255  # an island in it
+    ring[10:12, 12:15] = 0
+    images = [ring, np.where(rng.random((25, 31)) < 0.45, 255, 0), np.where(rng.random((40, 17)) < 0.6, 255, 0), np.full((20, 20), 255),
+              np.eye(24, dtype=int) * 255, np.zeros((19, 19), dtype=int), np.kron(rng.random((6, 6)) < 0.6, np.ones((4, 4))).astype(int) * 255]
+    rasters = spark.createDataFrame([(k, img.shape[1], img.shape[0]) for k, img in enumerate(images)], "raster_id long, width int, height int")
+    # Dark pixels are left out of every second image: missing ones count as dark.
+    pixels = spark.createDataFrame([(k, r, c, *[int(v)] * 3) for k, img in enumerate(images) for (r, c), v in np.ndenumerate(img) if v or k % 2],
+                                   "raster_id long, row int, col int, red int, green int, blue int")
+    found = {}
+    for row in rs.largest_region(rasters, pixels, tile=8).collect():
+        found.setdefault(row.raster_id, []).append((row.row, row.col, row.region_size))
+    for k, img in enumerate(images):
+        edges, size = _brute_largest(img) if img.any() else (set(), 0)
+        assert sorted(found.get(k, [])) == sorted((r, c, size) for r, c in edges), k
