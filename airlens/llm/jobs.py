@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlens.llm import (byte_bpe, decontamination, language_id, license_scan, line_dedup, ngram_join, personal_data, quality_rules,
                          repeated_text, secret_scan, url_filter)
+from airlens.sources import store
 from airlens.sources.tables import read_table
 
 
@@ -26,6 +27,16 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
 
 
+def scan_new_versions(spark: SparkSession, versions: DataFrame, ledger: str) -> DataFrame:
+    """Secrets in all versions; only texts that the ledger at that path doesn't hold yet are scanned, and then added to it.
+
+    The job can be repeated after a stop: it scans what is still missing.
+    """
+    _, fresh = secret_scan.scan_secrets(versions, store.read_or_none(spark, ledger))
+    store.append_new(spark, fresh, ledger, ["blob", "rule_version"])
+    return secret_scan.scan_secrets(versions, store.read_or_none(spark, ledger))[0]
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, rule and verdict of every page's address."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"))

@@ -19,11 +19,16 @@ _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
 _FOLD = np.where(_LETTER, LOWER, 32).astype(np.uint64)
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """A bin for the three bytes around each position; all that isn't a letter counts as a space."""
-    around = np.full(len(data) + 2, 32, dtype=np.uint64)
-    around[1:-1] = _FOLD[data]
-    codes = (around[:-2] << np.uint64(16)) | (around[1:-1] << np.uint64(8)) | around[2:]
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A bin for the three bytes around each position; all that isn't a letter counts as a space.
+
+    A text begins and ends at a space, whatever texts lie beside it.
+    """
+    here = _FOLD[data]
+    before, after = np.roll(here, 1), np.roll(here, -1)
+    before[offsets[:-1][offsets[:-1] < len(data)]] = 32
+    after[offsets[1:][offsets[1:] > 0] - 1] = 32
+    codes = (before << np.uint64(16)) | (here << np.uint64(8)) | after
     return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
 
 
@@ -48,7 +53,7 @@ def learn_languages(documents: DataFrame, max_documents: int = 4000, text_column
         for batch in batches:
             names = np.array(batch.column("lang").to_pylist(), dtype=object)
             for first, end, data, offsets in text_blocks(batch.column("text")):
-                bins, letters = _trigrams(data), _LETTER[data]
+                bins, letters = _trigrams(data, offsets), _LETTER[data]
                 for row in range(first, end):
                     part = slice(offsets[row - first], offsets[row - first + 1])
                     counts = totals.setdefault(names[row], np.zeros(BINS, dtype=np.int64))
@@ -64,7 +69,7 @@ def learn_languages(documents: DataFrame, max_documents: int = 4000, text_column
 
 
 def mix_languages(likelihoods: np.ndarray, bounds: np.ndarray, rounds: int = 12, penalty: float = 3.0) -> tuple[np.ndarray, np.ndarray]:
-    """Main language and its share for each text, from the log-likelihood of each word in each language.
+    """Main language and the shares of the chosen languages for each text, from the log-likelihood of each word in each language.
 
     ``bounds`` has the first word of each text and the end. Expectation-
     maximisation finds the proportions of all languages; then sets of the
@@ -72,7 +77,7 @@ def mix_languages(likelihoods: np.ndarray, bounds: np.ndarray, rounds: int = 12,
     the log-likelihood by ``penalty`` times half the logarithm of the word count.
     """
     counts = np.diff(bounds)
-    best, share = np.full(len(counts), -1), np.zeros(len(counts))
+    best, share = np.full(len(counts), -1), np.zeros((len(counts), likelihoods.shape[1]))
     full = np.flatnonzero(counts)
     if not len(full) or not likelihoods.shape[1]:
         return best, share
@@ -86,49 +91,53 @@ def mix_languages(likelihoods: np.ndarray, bounds: np.ndarray, rounds: int = 12,
         weights = np.add.reduceat(parts, starts, axis=0) / n
     order = np.argsort(-weights, axis=1, kind="stable")
     rank = np.argsort(order, axis=1, kind="stable")
-    top, top_share = np.full(len(full), -np.inf), np.zeros(len(full))
-    for size in range(1, min(languages, 4) + 1):
+    top, top_share = np.full(len(full), -np.inf), np.zeros((len(full), languages))
+    for size in range(1, languages + 1):
         chosen = np.where(rank < size, weights, 0)
         chosen /= chosen.sum(axis=1, keepdims=True)
         fit = np.add.reduceat(np.log(np.maximum((chances * chosen[text_of]).sum(axis=1), 1e-300)), starts)
         fit -= penalty * size * np.log(n[:, 0] + 1) / 2
         better = fit > top
-        top, top_share = np.where(better, fit, top), np.where(better, chosen.max(axis=1), top_share)
+        top, top_share = np.where(better, fit, top), np.where(better[:, None], chosen, top_share)
     best[full], share[full] = order[:, 0], top_share
     return best, share
 
 
 def language_of(text: Column, names: list[str], likelihoods: np.ndarray) -> Column:
-    """Main language of a text as ``lang_pred`` with its share of the words as ``score``.
+    """Main language of a text as ``lang_pred`` with its share of the words as ``score``,
+    and all its languages with their shares as ``languages``.
 
-    Texts that are null or have no letter get ``und`` and score 0, and so does
+    Texts that are null or have no letter get ``und``, score 0 and no languages, and so does
     every text if no language was learned.
     """
     table = np.ascontiguousarray(likelihoods.T)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, languages map<string,double>")
     def identify(texts: pa.Array) -> pa.Array:
-        found, scores = np.full(len(texts), -1), np.zeros(len(texts))
+        found, shares = np.full(len(texts), -1), np.zeros((len(texts), len(names)))
         for first, end, data, offsets in text_blocks(texts):
             starts, ends, bounds = word_spans(data, offsets, _LETTER)
-            bins, fits = _trigrams(data), np.zeros((len(starts), len(table)))
+            bins, fits = _trigrams(data, offsets), np.zeros((len(starts), len(table)))
             for language, column in enumerate(table):
                 sums = np.concatenate([[0.0], np.cumsum(column[bins], dtype=np.float64)])
                 fits[:, language] = sums[ends] - sums[starts]
-            found[first:end], scores[first:end] = mix_languages(fits, bounds)
+            found[first:end], shares[first:end] = mix_languages(fits, bounds)
             ascii_letters = np.r_[0, np.cumsum(_LETTER[data] & (data < 128))]
             for row in np.flatnonzero((found[first:end] >= 0) & (ascii_letters[offsets[1:]] == ascii_letters[offsets[:-1]])):
                 if not any(map(str.isalpha, data[offsets[row]:offsets[row + 1]].tobytes().decode())):
-                    found[first + row], scores[first + row] = -1, 0.0
-        return pa.StructArray.from_arrays([pa.array([names[i] if i >= 0 else UNDETERMINED for i in found], pa.string()), pa.array(scores)],
-                                          names=["lang_pred", "score"])
+                    found[first + row], shares[first + row] = -1, 0.0
+        row, language = np.nonzero(shares)
+        mixed = pa.MapArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()),
+                                        pa.array([names[i] for i in language], pa.string()), pa.array(shares[row, language], pa.float64()))
+        return pa.StructArray.from_arrays([pa.array([names[i] if i >= 0 else UNDETERMINED for i in found], pa.string()),
+                                           pa.array(shares.max(axis=1, initial=0.0)), mixed], names=["lang_pred", "score", "languages"])
 
     return identify(text)
 
 
 def identify_languages(documents: DataFrame, names: list[str], likelihoods: np.ndarray, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """``lang_pred`` and ``score`` of every text, as ``language_of`` gives them.
+    """``lang_pred``, ``score`` and ``languages`` of every text, as ``language_of`` gives them.
 
     Rows are neither dropped nor merged; columns other than the two named play
     no part.

@@ -29,10 +29,12 @@ IDENTIFIER_TAG = "spdx license identifier"
 # How freely a text under each licence may be reused: 1 freely, 0 not at all.
 FREEDOM = {
     "mit": 1.0, "apache": 1.0, "bsd": 1.0, "isc": 1.0, "public-domain": 1.0, "cc0": 1.0, "unlicense": 1.0,
-    "cc-by": 0.9, "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2,
+    "cc-by": 0.9, "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.5, "cc-by-nd": 0.2, "gpl": 0.4, "agpl": 0.3, "cc-by-nc": 0.2,
     "all-rights-reserved": 0.0,
 }
 UNKNOWN_FREEDOM = 0.1
+# Names in expressions of licences that notices name differently.
+SAME_LICENCE = {"apache-2.0": "apache-2"}
 
 # Separators are the ASCII characters that are neither digits nor letters.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -68,7 +70,7 @@ def evaluate_expression(text: str) -> tuple[list[str], float] | None:
             waiting.append(token)
         elif operand and word not in _STRENGTH and token != ")":
             if not (waiting and waiting[-1] == "with"):
-                names.append(word)
+                names.append(SAME_LICENCE.get(word, word))
             values.append(freedom(word))
             operand = False
         elif not operand and word in _STRENGTH:

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.llm.components import connected_components, tile_blocks
+from airlens.llm.components import tile_blocks
 from airlens.llm.ngram_join import shingle_sets
 from airlens.llm.tables import broadcast_if_small, written
 from airlens.llm.textblocks import RollingHash, mix, text_blocks
+from airlens.operators.components import connected_components
 
 MAX_EDITS = 2
 LEAST_BYTES = 40  # shorter lines are the same only if they are equal

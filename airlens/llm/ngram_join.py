@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.llm.components import connected_components, tile_blocks
+from airlens.llm.components import tile_blocks
 from airlens.llm.textblocks import LOWER, RollingHash, mix, output_batch, shingle_hashes, text_blocks, word_spans
 from airlens.llm.tables import broadcast_if_small, written
+from airlens.operators.components import connected_components
 
 WORDS = 5
 PERCENT = 75  # least similarity

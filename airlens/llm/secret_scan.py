@@ -75,7 +75,7 @@ def scan_secrets(versions: DataFrame, ledger: DataFrame | None = None, rule_vers
     places = versions.select(F.col(id_column).alias("id"), F.unhex(F.sha2(text, 256)).alias("blob"))
     blobs = versions.select(F.unhex(F.sha2(text, 256)).alias("blob"), text.alias("text"))
     if ledger is not None:
-        ledger = ledger.where(F.col("rule_version") == rule_version)
+        ledger = ledger.where(F.col("rule_version") == rule_version).dropDuplicates(["blob"])
         blobs = blobs.join(ledger.select("blob"), "blob", "left_anti")
     fresh = scan_blobs(blobs.dropDuplicates(["blob"]), rule_version)
     known = fresh if ledger is None else ledger.select(fresh.columns).unionByName(fresh)

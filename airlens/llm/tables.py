@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.session import shared_folder
+from airlens.sources.tables import written
+
+__all__ = ["broadcast_if_small", "written"]
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 << 20
 
 
-def written(table: DataFrame) -> DataFrame:
-    """The table, written to the shared checkpoint folder and read again.
-
-    Unlike a checkpoint this also forgets what the planner has derived about
-    the rows, which grows with every join of a loop.
-    """
-    path = f"{shared_folder(table.sparkSession)}/table-{uuid4()}"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def broadcast_if_small(table: DataFrame, most: int | None = None) -> DataFrame:
     """The table, to be broadcast if it has few enough rows and bytes; larger ones are joined by a shuffle."""
     most = BROADCAST_ROWS if most is None else most

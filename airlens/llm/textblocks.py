@@ -1,7 +1,7 @@
 """Whole texts as NumPy byte blocks: words, hashes and spans without a Python loop per word.
 
 An Arrow text column already holds all its texts as one byte buffer with
-offsets. The functions here work on that buffer in blocks of a few megabytes, so
+offsets. The functions here work on that buffer in blocks of half a megabyte, so
 memory stays bounded by the block or by one very long text.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0xD1342543DE82EF95  # odd, so that it has an inverse modulo 2**64
 _LOW = 4096

@@ -106,13 +106,15 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), _UPPER, _LOWER), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def candidate_keys(host: Column, path: Column, path_lengths: list[int]) -> Column:
+def candidate_keys(host: Column, path: Column, path_lengths: list[int], longest_host: int) -> Column:
     """All rules that could fit an address, longest first.
 
     Each is a domain that the host equals or lies under, with as much of the
-    path as some rule has.
+    path as some rule has. Domains longer than any rule's are left out, so a very
+    long host has no more of them than a short one.
     """
-    labels = F.split(host, r"\.")
+    tail = F.when(F.length(host) <= longest_host, host).otherwise(F.regexp_replace(F.right(host, F.lit(longest_host + 1)), r"^[^.]*\.?", ""))
+    labels = F.split(tail, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     starts = F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths])
     keys = F.flatten(F.transform(domains, lambda d: F.transform(F.array_compact(starts), lambda p: F.struct((-F.length(d) - F.length(p)).alias("n"), F.concat(d, p).alias("key")))))
@@ -138,7 +140,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, otherwise:
     host, path = split_url(F.col("url"))
     lengths = sorted({len(rule) - len(rule.partition("/")[0]) for rule in rules})
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url")).select("id", host.alias("host"), path.alias("path"))
-    keyed = rows.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths) if rules else F.array().cast("array<string>"))
+    longest = max((len(rule.partition("/")[0]) for rule in rules), default=0)
+    keyed = rows.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths, longest) if rules else F.array().cast("array<string>"))
     universe = keyed.select(F.explode("keys").alias("key")).select(F.xxhash64("key").alias("key"))
     listed = spark.createDataFrame(list(rules.items()), "rule string, verdict string").withColumn("key", F.xxhash64("rule"))
     cascades = spark.sparkContext.broadcast((build_cascade(listed.select("key"), universe),

@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,7 +54,7 @@ def test_mixed_and_odd_texts(spark, small):
     names, likelihoods = language_id.learn_languages(table)
     texts = {row["lang"]: row["text"] for row in table.where("length(text) BETWEEN 1500 AND 3000").collect()}
     rows = [(0, None), (1, ""), (2, "12 ½ ۳ — €"), (3, texts["de"] + " " + texts["en"][:600]), (4, "é"), (5, texts["fr"]), (5, texts["fr"])]
-    found = sorted(map(tuple, language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), names, likelihoods).collect()))
+    found = sorted(map(tuple, language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), names, likelihoods).select("doc_id", "lang_pred", "score").collect()))
     assert found[:3] == [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0)]
     assert found[3][1] == "de" and 0.6 < found[3][2] < 0.95
     assert found[4][1] in names and [row[1] for row in found[5:]] == ["fr", "fr"]
@@ -61,6 +62,31 @@ def test_mixed_and_odd_texts(spark, small):
     assert language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), nothing, table).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_a_text_is_judged_by_itself_and_may_hold_many_languages():
+    alone = language_id._trigrams(np.frombuffer(b"de", np.uint8), np.array([0, 2]))
+    beside = language_id._trigrams(np.frombuffer(b"xdey", np.uint8), np.array([0, 1, 1, 3, 4, 4]))
+    assert list(alone) == list(beside[1:3])
+    fits = np.array([[0.0 if k == i % 5 else -40.0 for k in range(5)] for i in range(500)])
+    best, shares = language_id.mix_languages(fits, np.array([0, 500]))
+    assert best[0] >= 0 and np.allclose(shares[0], 0.2, atol=0.01)
+
+
+def test_languages_column_and_clashing_names(spark, small):
+    table = spark.read.parquet(f"{small}/documents.parquet")
+    names, likelihoods = language_id.learn_languages(table)
+    clashing = table.select("doc_id", "text", F.lit(1).alias("found"), F.lit("x").alias("lang_pred"), F.lit(2).alias("languages"))
+    for row in language_id.identify_languages(clashing, names, likelihoods).collect():
+        assert row.lang_pred == "und" and row.languages == {} or max(row.languages, key=row.languages.get) == row.lang_pred and abs(sum(row.languages.values()) - 1) < 1e-9
+    assert language_id.identify_languages(clashing.limit(0), names, likelihoods).collect() == []
+
+
+def test_a_very_long_host_is_judged_like_a_short_one(spark):
+    hosts = ["a." * 500_000 + "example.com", "x" * 60 + ".www.example.com", "b.net", ".".join(["www.example.com"] * 3)]
+    table = spark.createDataFrame([(i, f"https://{host}/en/") for i, host in enumerate(hosts)], "page_id long, url string")
+    found = {row.page_id: row.rule for row in url_filter.judge_urls(table).collect()}
+    assert found == {0: "example.com/en/", 1: "www.example.com/en/", 2: None, 3: "www.example.com/en/"}
+
+
 def _judged(url):
     match = re.search(r"://([^/?#]*)([^?#]*)", url or "", re.S) if "://" in (url or "") else None
     host, path = (re.sub("[A-Z]", lambda m: m[0].lower(), match[1]), match[2]) if match else ("", "")
