@@ -22,15 +22,18 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language at all: those that are null or have no letter.
+    """Drop documents in no language at all, those that are null or have no letter, and name the language of the others.
 
-    Languages are learned from the labelled documents. Where there are none,
-    nothing can be told apart and all documents stay.
+    Languages are learned from the labelled documents; a document keeps its
+    label, and one without gets the language that was found. Where there are no
+    labels, nothing can be told apart and all documents stay as they are.
     """
     names, likelihoods = language_id.learn_languages(docs)
     if not names:
         return docs
-    return docs.where(language_id.language_of(F.col("text"), names, likelihoods)["lang_pred"] != language_id.UNDETERMINED)
+    found = docs.select(F.struct("*").alias("doc"), language_id.language_of(F.col("text"), names, likelihoods)["lang_pred"].alias("found"))
+    found = found.where(F.col("found") != language_id.UNDETERMINED)
+    return found.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found")).alias("doc")).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
