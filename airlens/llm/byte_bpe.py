@@ -29,9 +29,9 @@ NO_RANK = np.int64(1 << 40)
 # Pieces above this many bytes hold the matrix back for long; they merge with a heap instead.
 LONGEST_ROW = 256
 # Characters whose pieces are encoded together.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 250_000
 # Known pieces are forgotten beyond this count, which bounds a worker's memory.
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 100_000
 
 
 class BytePairCodec:

@@ -132,7 +132,8 @@ def language_of(text: Column, names: list[str], likelihoods: np.ndarray) -> Colu
         return pa.StructArray.from_arrays([pa.array([names[i] if i >= 0 else UNDETERMINED for i in found], pa.string()),
                                            pa.array(shares.max(axis=1, initial=0.0)), mixed], names=["lang_pred", "score", "languages"])
 
-    return identify(text)
+    # A filter on the result would otherwise call it a second time.
+    return identify.asNondeterministic()(text)
 
 
 def identify_languages(documents: DataFrame, names: list[str], likelihoods: np.ndarray, id_column: str = "doc_id",
