@@ -10,6 +10,7 @@ an Arrow-batched pandas function with the weights as constants.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.operators.readings import PLOTTED_POLLUTANTS
+from airlens.session import cut_lineage
 
 FEATURES = (*PLOTTED_POLLUTANTS, "autumn", "winter", "spring", "summer")
 LABEL = "admitted"
@@ -137,117 +139,108 @@ def write_predictions(scored: DataFrame, path: str, features=FEATURES, label: st
 
 # Neural network ---------------------------------------------------------------------
 
-def _init_weights(n_in: int, hidden: int, seed: int, bias: float) -> list[np.ndarray]:
-    rng = np.random.default_rng(seed)
-    lim1 = math.sqrt(6.0 / (n_in + hidden))
-    lim2 = math.sqrt(6.0 / (hidden + 1))
-    return [rng.uniform(-lim1, lim1, (n_in, hidden)), np.zeros(hidden),
-            rng.uniform(-lim2, lim2, (hidden, 1)), np.full(1, bias)]
+ADAM_DECAY = (0.9, 0.999)
+ADAM_EPSILON = 1e-7
 
 
-def _forward(w, x):
-    h = np.maximum(x @ w[0] + w[1], 0.0)
-    return h, (h @ w[2] + w[3])[:, 0]
+def _layers(weights: np.ndarray, n_in: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hidden weights and biases, output weights and bias, as views of one flat array."""
+    hidden = (len(weights) - 1) // (n_in + 2)
+    cuts = np.cumsum([n_in * hidden, hidden, hidden])
+    first, first_bias, last, last_bias = np.split(weights, cuts)
+    return first.reshape(n_in, hidden), first_bias, last, last_bias
 
 
-def train_partition(x: np.ndarray, y: np.ndarray, weights: list[np.ndarray], epochs: int, batch: int,
-                    lr: float, seed: int) -> list[np.ndarray]:
-    """Adam on squared error over one partition's rows, in seeded order."""
-    w = [a.copy() for a in weights]
-    m = [np.zeros_like(a) for a in w]
-    v = [np.zeros_like(a) for a in w]
-    b1, b2, eps = 0.9, 0.999, 1e-7
+def _first_weights(n_in: int, hidden: int, seed: int, bias: float) -> np.ndarray:
     rng = np.random.default_rng(seed)
-    t = 0
-    for _ in range(epochs):
-        order = rng.permutation(len(y))
-        for s in range(0, len(y), batch):
-            idx = order[s:s + batch]
-            xb, yb = x[idx], y[idx]
-            h, out = _forward(w, xb)
-            g_out = 2.0 * (out - yb)[:, None] / len(idx)
-            g = [None] * 4
-            g[2] = h.T @ g_out
-            g[3] = g_out.sum(axis=0)
-            g_h = (g_out @ w[2].T) * (h > 0)
-            g[0] = xb.T @ g_h
-            g[1] = g_h.sum(axis=0)
-            t += 1
-            for k in range(4):
-                m[k] = b1 * m[k] + (1 - b1) * g[k]
-                v[k] = b2 * v[k] + (1 - b2) * g[k] * g[k]
-                mh = m[k] / (1 - b1 ** t)
-                vh = v[k] / (1 - b2 ** t)
-                w[k] = w[k] - lr * mh / (np.sqrt(vh) + eps)
-    return w
+    first, last = math.sqrt(6.0 / (n_in + hidden)), math.sqrt(6.0 / (hidden + 1))
+    return np.concatenate([rng.uniform(-first, first, n_in * hidden), np.zeros(hidden),
+                           rng.uniform(-last, last, hidden), [bias]])
+
+
+def network_output(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    first, first_bias, last, last_bias = _layers(weights, x.shape[1])
+    return np.maximum(x @ first + first_bias, 0.0) @ last + last_bias
+
+
+def loss_gradient(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Gradient of the mean squared error over these rows."""
+    first, first_bias, last, last_bias = _layers(weights, x.shape[1])
+    active = np.maximum(x @ first + first_bias, 0.0)
+    error = 2.0 * (active @ last + last_bias - y) / len(y)
+    back = np.outer(error, last) * (active > 0)
+    return np.concatenate([(x.T @ back).ravel(), back.sum(axis=0), active.T @ error, [error.sum()]])
+
+
+def _minibatches(frames: Iterator[pd.DataFrame], size: int) -> Iterator[np.ndarray]:
+    """Rows sorted by their first column, up to ``size`` at a time and never of two values of it."""
+    rest = None
+    for frame in frames:
+        rows = frame.to_numpy(dtype=np.float64)
+        if rest is not None:
+            rows = np.concatenate([rest, rows])
+        *ended, rows = np.split(rows, np.flatnonzero(np.diff(rows[:, 0])) + 1)
+        full = len(rows) // size * size
+        for part in [*ended, rows[:full]]:
+            yield from (part[i:i + size] for i in range(0, len(part), size))
+        rest = rows[full:]
+    if rest is not None and len(rest):
+        yield rest
 
 
 def fit_neural_regressor(train: DataFrame, features=FEATURES, label: str = LABEL, hidden: int = 20,
                          epochs: int = 50, batch: int = 32, lr: float = 1e-3, seed: int = 42,
-                         local_epochs: int = 5, key: str = "location_id") -> list[np.ndarray]:
-    """Data-parallel training: each round every partition runs
-    ``local_epochs`` of Adam from the current weights inside
-    ``mapInPandas``; the driver averages the returned weights by row count
-    (federated averaging). Rounds × local epochs = ``epochs``. Only the
-    weights travel; rows stay in their partitions.
-
-    For repeatable results the caller fixes the partitioning (an explicit
-    hash repartition); rows are ordered by ``key`` inside each partition and
-    each partition's shuffling seed derives from the seed, round and
-    partition number."""
-    n_in = len(features)
-    mean_y = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    weights = _init_weights(n_in, hidden, seed, float(mean_y))
-    rounds = max(1, math.ceil(epochs / local_epochs))
-    cols = list(features) + [label]
-    data = train.select(F.col(key), *[F.col(c).cast("double").alias(c) for c in cols])
-    flat_len = sum(a.size for a in weights)
-    shapes = [a.shape for a in weights]
-    for r in range(rounds):
-        this_epochs = min(local_epochs, epochs - r * local_epochs)
-        current = [a.copy() for a in weights]
-
-        def step(batches, current=current, this_epochs=this_epochs, r=r):
-            import numpy as _np
-            from pyspark import TaskContext
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames).sort_values(key, kind="stable")
-            if len(pdf) == 0:
-                return
-            x = pdf[list(features)].to_numpy(dtype=_np.float64)
-            y = pdf[label].to_numpy(dtype=_np.float64)
-            part_seed = seed * 1_000_003 + r * 7919 + TaskContext.get().partitionId()
-            w = train_partition(x, y, current, this_epochs, batch, lr, part_seed)
-            flat = _np.concatenate([a.ravel() for a in w])
-            yield pd.DataFrame({"n": [len(y)], "w": [flat.tolist()]})
-
-        parts = data.mapInPandas(step, "n long, w array<double>").collect()
-        total = sum(p["n"] for p in parts)
-        if total == 0:
-            break
-        avg = sum(np.asarray(p["w"]) * p["n"] for p in parts) / total
-        out, pos = [], 0
-        for shape in shapes:
-            size = int(np.prod(shape))
-            out.append(avg[pos:pos + size].reshape(shape))
-            pos += size
-        assert pos == flat_len
-        weights = out
-    return weights
-
-
-def neural_predictions(rows: DataFrame, weights: list[np.ndarray], features=FEATURES) -> DataFrame:
+                         rows_per_part: int = 100_000, key: str = "location_id") -> np.ndarray:
+    """Weights of a network with one hidden layer, trained by Adam on squared error.
+
+    Up to about ``rows_per_part`` rows this is plain mini-batch training. More
+    rows are dealt into parts by a hash of ``key``. In each epoch every part
+    goes on from the same weights, and Spark averages what the parts have
+    learned by their number of rows. A task reads its rows as a sorted stream
+    and holds one Arrow batch of them. The result depends on the rows and the
+    parameters, not on how Spark has partitioned them. Without rows the
+    weights stay as they were drawn.
+    """
+    n_rows, mean = train.agg(F.count(F.lit(1)), F.avg(F.col(label).cast("double"))).first()
+    weights = _first_weights(len(features), hidden, seed, float(mean or 0.0))
+    if not n_rows:
+        return weights
+    parts = math.ceil(n_rows / rows_per_part)
+    rows = train.select(F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(parts)).alias("part"), F.col(key).alias("key"),
+                        *[F.col(c).cast("double").alias(c) for c in (*features, label)])
+    rows = cut_lineage(rows.repartition(parts, "part"))
+    # What an epoch hands on: the weights, both running means of Adam and its number of steps.
+    state = np.concatenate([weights, np.zeros(2 * len(weights) + 1)])
+    for epoch in range(epochs):
+        def learn(frames: Iterator[pd.DataFrame], start=state) -> Iterator[pd.DataFrame]:
+            part, n = None, 0
+            for block in _minibatches(frames, batch):
+                if block[0, 0] != part:
+                    if n:
+                        yield pd.DataFrame({"n": [n], "state": [np.concatenate([w, m, v, [steps]])]})
+                    part, n = block[0, 0], 0
+                    w, m, v = np.split(start[:-1], 3)
+                    steps = start[-1]
+                gradient = loss_gradient(w, block[:, 1:-1], block[:, -1])
+                n, steps = n + len(block), steps + 1
+                m = ADAM_DECAY[0] * m + (1 - ADAM_DECAY[0]) * gradient
+                v = ADAM_DECAY[1] * v + (1 - ADAM_DECAY[1]) * gradient ** 2
+                w = w - lr * m / (1 - ADAM_DECAY[0] ** steps) / (np.sqrt(v / (1 - ADAM_DECAY[1] ** steps)) + ADAM_EPSILON)
+            if n:
+                yield pd.DataFrame({"n": [n], "state": [np.concatenate([w, m, v, [steps]])]})
+
+        shuffled = rows.sortWithinPartitions("part", F.xxhash64(F.lit(seed + epoch), "key"), "key").drop("key")
+        learned = shuffled.mapInPandas(learn, "n long, state array<double>")
+        averages = learned.select("n", F.posexplode("state").alias("place", "value"))\
+            .groupBy("place").agg((F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("value"))
+        state = np.array([value for _, value in sorted(averages.collect())])
+    return state[:len(weights)]
+
+
+def neural_predictions(rows: DataFrame, weights: np.ndarray, features=FEATURES) -> DataFrame:
     """Prediction per row from fixed weights, in Arrow batches."""
-    from pyspark.sql.functions import pandas_udf
-
-    w = [a.copy() for a in weights]
-
-    @pandas_udf("double")
+    @F.pandas_udf("double")
     def predict(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        _, out = _forward(w, x)
-        return pd.Series(out)
+        return pd.Series(network_output(weights, np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])))
 
     return rows.select("*", predict(*[F.col(f).cast("double") for f in features]).alias("prediction"))

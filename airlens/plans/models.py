@@ -43,19 +43,14 @@ def admission_naive_bayes(spark, folder):
     return scored_naive_bayes(spark, folder).select("location_id", "admitted", "prediction", "p_admit")
 
 
-def admission_neural_regressor(spark, folder, seed: int = 42, partitions: int = 8):
-    """Held-out predictions of the network and their squared error.
-
-    Each of ``partitions`` parts of the training rows fits the weights on its
-    own before they are averaged, so this number is part of the method and is
-    never derived from the data. Choose it so that a part fits into a task.
-    """
+def admission_neural_regressor(spark, folder, seed: int = 42):
+    """Held-out predictions of the network and their squared error."""
     table = _table(spark, folder)
     split = md.random_split(table, seed)
     rows = table.join(split, "location_id")
     stats = md.scaling_stats(rows.where(F.col("split") == "train"))
     scaled = md.standardize(rows, stats).join(rows.select("location_id", "admitted", "split"), "location_id")
-    scaled = cut_lineage(scaled.repartition(partitions, "location_id"))
+    scaled = cut_lineage(scaled)
     weights = md.fit_neural_regressor(scaled.where(F.col("split") == "train"), seed=seed)
     test = md.neural_predictions(scaled.where(F.col("split") == "test"), weights)
     mse = test.agg(F.avg((F.col("prediction") - F.col("admitted")) ** 2)).first()[0]

@@ -77,3 +77,25 @@ def test_neural_regressor_laws(spark, data_root, table):
     assert first["test_mse"].iloc[0] <= 1.02 * baseline
     again = jobs.admission_neural_regressor(spark, folder).toPandas().sort_values("location_id")
     assert np.allclose(first["prediction"].to_numpy(), again["prediction"].to_numpy())
+
+
+def test_network_learns_alike_however_rows_are_partitioned(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(900, 2))
+    rows = [(i, float(a), float(b), float(abs(a) + b)) for i, (a, b) in enumerate(x)]
+    table = spark.createDataFrame(rows, "location_id long, a double, b double, y double")
+    fit = lambda df, **more: md.fit_neural_regressor(df, ("a", "b"), "y", hidden=8, epochs=8, lr=0.02, **more)
+    y = np.array([r[3] for r in rows])
+    for limit in (10_000, 250):  # one part, then four whose weights are averaged
+        weights = fit(table.repartition(3), rows_per_part=limit)
+        assert np.allclose(weights, fit(table.repartition(7).orderBy(F.rand(5)), rows_per_part=limit))
+        assert ((md.network_output(weights, x) - y) ** 2).mean() < 0.1 * y.var()
+    assert len(fit(table.limit(0))) == 8 * 4 + 1
+
+
+def test_gradient_equals_small_differences():
+    rng = np.random.default_rng(2)
+    x, y, w = rng.normal(size=(40, 3)), rng.normal(size=40), rng.normal(size=5 * 5 + 1)
+    loss = lambda w: ((md.network_output(w, x) - y) ** 2).mean()
+    steps = np.eye(len(w)) * 1e-6
+    assert np.allclose(md.loss_gradient(w, x, y), [(loss(w + s) - loss(w - s)) / 2e-6 for s in steps], atol=1e-5)
