@@ -94,17 +94,19 @@ def outstanding_maps(combined: DataFrame, stations: DataFrame, pollutants=PLOTTE
     """Daily maps that new rows open or change, with their scale after the load.
 
     ``combined`` has rows of ``combined_readings``; those from another source
-    than 'stored' are new. A map is outstanding if a new row with a value
-    enters one of its station means."""
+    than 'stored' are new, but for 'withdrawn' ones, which no longer count. A
+    map is outstanding if a new row with a value enters one of its station
+    means or a withdrawn one leaves them. It has no scale if none is left."""
     located = stations.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     valued = combined.where(F.col("hourly_mean").isNotNull() & F.col("day").isNotNull()).select(
         fold_key(F.col("station_name")).alias("_name_key"), pollutant_code(F.col("parameter_name")).alias("pollutant"), "day",
-        (F.col("source") != "stored").alias("_new"))
+        (~F.col("source").isin("stored", "withdrawn")).alias("_new"), (F.col("source") == "withdrawn").alias("_withdrawn"))
     entering = valued.where(F.col("pollutant").isin(*pollutants)).join(_station_keys(located).select("_name_key").distinct(), "_name_key", "left_semi")
-    maps = entering.groupBy("day", "pollutant").agg(F.count_if("_new").alias("new_rows"), F.bool_or(~F.col("_new")).alias("had_surface"))
-    scale = daily_scale(combined_station_means(combined, stations))
-    return maps.where("new_rows > 0").join(scale, ["day", "pollutant"])\
-        .select("day", "pollutant", "new_rows", "had_surface", "n_stations", "vmin", "vmax")
+    maps = entering.groupBy("day", "pollutant").agg(F.count_if("_new").alias("new_rows"), F.bool_or(~F.col("_new")).alias("had_surface"),
+                                                    F.bool_or("_withdrawn").alias("_withdrawn"))
+    scale = daily_scale(combined_station_means(combined.where("source <> 'withdrawn'"), stations))
+    return maps.where("new_rows > 0 OR _withdrawn").join(scale, ["day", "pollutant"], "left")\
+        .select("day", "pollutant", "new_rows", "had_surface", F.coalesce("n_stations", F.lit(0)).alias("n_stations"), "vmin", "vmax")
 
 
 def _mean_or_null(value: str):

@@ -15,10 +15,13 @@ from airlens.functions.dates import day_first_date, year_month
 from airlens.functions.text import null_tokens
 from airlens.operators import census as cs
 from airlens.operators import exposure as ex
+from airlens.operators import interpolation as ip
 from airlens.operators import models as md
+from airlens.operators import portal as pt
 from airlens.operators import products as pr
+from airlens.operators import readings as rd
 from airlens.operators import visits as vs
-from airlens.plans import study
+from airlens.plans import feeds, study
 from airlens.session import cut_lineage, shared_folder
 from airlens.sources import store
 from airlens.sources.named_files import write_named_files
@@ -89,11 +92,14 @@ def _put_exposures(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
     return rows
 
 
-def store_visit_exposure(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def store_visit_exposure(spark: SparkSession, folder: str, out: str, maps: str | None = None) -> DataFrame:
     """Add same-day exposures for (location, pollutant) pairs not yet
-    stored; pairs already stored are skipped before any interpolation."""
+    stored; pairs already stored are skipped before any interpolation.
+    ``maps`` is the output folder of ``refresh_maps``, whose readings then count too."""
     grid, bounds = study._grid(spark, folder)
-    rows = ex.visit_exposure(study._candidates(spark, folder), study._samples(spark, folder), grid, bounds,
+    samples = study._samples(spark, folder) if maps is None else cut_lineage(ip.idw_samples(
+        rd.combined_station_means(current_readings(spark, folder, maps), read_table(spark, folder, "stations"))))
+    rows = ex.visit_exposure(study._candidates(spark, folder, samples), samples, grid, bounds,
                              study.GRID_SIZE, stored=stored_exposures(spark, out))
     return _put_exposures(spark, rows, out)
 
@@ -154,22 +160,42 @@ def upsert_known_children(spark: SparkSession, census_files: DataFrame, tracts:
 
 # Maps -------------------------------------------------------------------------------
 
+def _pages_that_count(pages: DataFrame) -> DataFrame:
+    """Ids of the latest page of each file name, as ``source_id`` of reading rows."""
+    return pt.latest_pages(pages).select(F.lit("page").alias("source"), F.col("page_id").alias("source_id"))
+
+
+def current_readings(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The stored readings and those that ``refresh_maps`` has taken in below
+    ``out``, in the columns of ``combined_readings``. Of pages that share a
+    file name only the latest counts."""
+    stored = feeds.combined_readings(spark, folder).where("source = 'stored'")
+    taken, pages = (store.read_or_none(spark, f"{out}/{name}") for name in ("readings", "pages"))
+    if taken is None:
+        return stored
+    if pages is not None:
+        replaced = pages.select(F.lit("page").alias("source"), F.col("page_id").alias("source_id"))\
+            .join(_pages_that_count(pages), ["source", "source_id"], "left_anti")
+        taken = taken.join(replaced, ["source", "source_id"], "left_anti")
+    return stored.unionByName(taken)
+
+
 def build_surfaces(spark: SparkSession, folder: str, out: str, touched: DataFrame | None = None) -> DataFrame:
-    """Build outstanding daily surfaces and record them in the catalogue.
+    """Build daily surfaces from ``current_readings`` and record them in the catalogue.
 
     ``touched`` limits the work to (pollutant, day) keys (for instance
     ``products.touched_keys`` of readings loaded since the last run); by
-    default every key of the calendar is built. Surfaces and samples get a
+    default every key of the calendar is built, and every map that rows taken
+    in by ``refresh_maps`` have opened outside it. Surfaces and samples get a
     new version of exactly the touched partitions; catalogue rows are
     replaced by key."""
-    calendar = pr.map_calendar(read_table(spark, folder, "readings"))
-    means = study.station_daily_mean(spark, folder)
+    means = cut_lineage(rd.combined_station_means(current_readings(spark, folder, out), read_table(spark, folder, "stations")))
+    opened = means.where(F.col("pollutant").isin(*rd.PLOTTED_POLLUTANTS)).select("day", "pollutant")
+    calendar = pr.map_calendar(read_table(spark, folder, "readings")).unionByName(opened).distinct()
     if touched is not None:
         calendar = calendar.join(touched, ["pollutant", "day"], "left_semi")
         means = means.join(touched, ["pollutant", "day"], "left_semi")
     grid, _ = study._grid(spark, folder)
-    from airlens.operators import interpolation as ip
-    from airlens.operators import readings as rd
     surface = ip.idw_surface(ip.idw_samples(means), grid)
     daily = rd.daily_scale(means)
     status = pr.catalogue_rows(pr.surface_status(calendar, grid.count(), daily))
@@ -200,22 +226,31 @@ def refresh_maps(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Take in the landed pages and temperature exports that weren't yet, and
     rebuild only the maps they open or change; returns those maps.
 
-    The new rows are appended to ``{out}/readings`` last, so a run that stops
-    earlier is repeated whole, and a second run over the same feeds finds
-    nothing to do."""
-    from airlens.operators import interpolation as ip
-    from airlens.operators import readings as rd
-    from airlens.plans import feeds
+    The new rows are appended to ``{out}/readings`` and the pages to
+    ``{out}/pages`` last, so a run that stops earlier is repeated whole, and a
+    second run over the same feeds finds nothing to do. When a newer page of a
+    file name lands, the rows of the older one stop counting and their maps are
+    rebuilt. A map that loses its last value is marked as failed in the
+    catalogue; its old surface stays in the store."""
     shared_folder(spark)
     key = ["source", "source_id", "row_no"]
+    landed = read_table(spark, folder, "portal_pages").select("page_id", "file_name", "landed_at")
+    known, taken = (store.read_or_none(spark, f"{out}/{name}") for name in ("pages", "readings"))
     combined = feeds.combined_readings(spark, folder)
-    taken = store.read_or_none(spark, f"{out}/readings")
     if taken is not None:
-        combined = combined.join(taken.select(*key), key, "left_anti").unionByName(taken.withColumn("source", F.lit("stored")))
+        known = landed.limit(0) if known is None else known
+        page = ["source", "source_id"]
+        now, before = _pages_that_count(known.unionByName(landed).distinct()), _pages_that_count(known)
+        fresh = combined.join(taken.select(*key), key, "left_anti")
+        is_page = F.col("source") == "page"
+        counts = lambda rows: rows.where(~is_page).unionByName(rows.where(is_page).join(now, page, "left_semi"))
+        withdrawn = taken.join(before.join(now, page, "left_anti"), page, "left_semi")
+        combined = counts(fresh).unionByName(counts(taken).withColumn("source", F.lit("stored")))\
+            .unionByName(withdrawn.withColumn("source", F.lit("withdrawn")))
     combined = cut_lineage(combined, required=True)
     stations = read_table(spark, folder, "stations")
     outstanding = cut_lineage(rd.outstanding_maps(combined, stations))
-    means = cut_lineage(rd.combined_station_means(combined, stations).join(outstanding.select("day", "pollutant"), ["day", "pollutant"], "left_semi"))
+    means = cut_lineage(rd.combined_station_means(combined.where("source <> 'withdrawn'"), stations).join(outstanding.select("day", "pollutant"), ["day", "pollutant"], "left_semi"))
     grid, _ = study._grid(spark, folder)
     surface = ip.idw_surface(ip.idw_samples(means), grid)
     status = pr.catalogue_rows(pr.surface_status(outstanding.select("day", "pollutant"), grid.count(), rd.daily_scale(means)))
@@ -223,7 +258,8 @@ def refresh_maps(spark: SparkSession, folder: str, out: str) -> DataFrame:
         store.replace_partitions(spark, surface, f"{out}/surface", ["pollutant", "day"])
         store.replace_partitions(spark, pr.daily_sample_rows(means), f"{out}/samples", ["pollutant", "day"])
         store.replace_by_key(spark, status, f"{out}/catalogue", ["pollutant"], ["pollutant", "day"])
-    store.append_new(spark, combined.where("source <> 'stored'"), f"{out}/readings", key)
+    store.append_new(spark, combined.where("source NOT IN ('stored', 'withdrawn')"), f"{out}/readings", key)
+    store.append_new(spark, landed, f"{out}/pages", ["page_id"])
     return outstanding
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from airlens.plans import census, jobs, maps, study
+from airlens.plans import census, feeds, jobs, maps, study
 from airlens.sources import named_files, store
 from airlens.sources.tables import read_table
 
@@ -188,3 +188,30 @@ def test_visit_exposure_skips_partly_stored_pairs(spark, data_root, sub):
     # Sums of doubles may differ in the last digits, as their order isn't fixed.
     values = lambda df: {(r["location_id"], r["pollutant"], r["visit_day"], r["matched"]): r["value"] for r in df.collect()}
     assert values(rest) == pytest.approx(values(full.where(F.col("pollutant") != pollutants[0])), rel=1e-12)
+
+
+def test_a_newer_page_replaces_the_rows_of_the_older_one(spark, small, scratch):
+    folder, out = f"{scratch}/tables", f"{scratch}/maps"
+    os.makedirs(folder)
+    for name in os.listdir(small):
+        if name != "portal_pages.parquet":
+            os.symlink(os.path.join(small, name), os.path.join(folder, name))
+    pages = read_table(spark, small, "portal_pages")
+    readings = feeds.portal_page_ingest(spark, small).where("hourly_mean IS NOT NULL")
+    chosen = readings.groupBy("page_id").count().orderBy(F.desc("count"), "page_id").first()["page_id"]
+    # The newer page is invented: the same file without any data row, then both in one folder.
+    newer = pages.where(F.col("page_id") == chosen).withColumn("page_id", F.lit(10 ** 9).cast("long"))\
+        .withColumn("landed_at", F.expr("landed_at + INTERVAL 900 DAYS")).withColumn("html", F.lit("<table></table>"))
+    pages.write.parquet(f"{folder}/portal_pages.parquet")
+    assert jobs.refresh_maps(spark, folder, out).count() > 0
+    newer.write.mode("append").parquet(f"{folder}/portal_pages.parquet")
+    spark.catalog.refreshByPath(folder)
+    changed = jobs.refresh_maps(spark, folder, out)
+    assert changed.where("new_rows = 0").count() == changed.count() > 0
+    assert jobs.refresh_maps(spark, folder, out).isEmpty()
+    columns = ["source", "source_id", "row_no", "hourly_mean"]
+    assert _rows(jobs.current_readings(spark, folder, out), columns) == _rows(feeds.combined_readings(spark, folder), columns)
+    # Building everything anew agrees with what the refreshes have left.
+    columns = ["day", "pollutant", "status", "vmin", "vmax"]
+    before = set(_rows(store.read_latest(spark, f"{out}/catalogue", ["pollutant"]), columns))
+    assert before <= set(_rows(jobs.build_surfaces(spark, folder, out), columns))
