@@ -8,7 +8,7 @@ falls back to a shuffle join (with skew splitting) when the network grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import utc_date
@@ -138,6 +138,49 @@ def latest_hourly_readings(readings: DataFrame) -> DataFrame:
         .select("station_code", "pollutant", "day", "hour", "latest.reading_id", "latest.hourly_mean", "n_loads", "changed")
 
 
+def reading_gaps(readings: DataFrame) -> DataFrame:
+    """Longest stretches of missing hours between the first and the last hour
+    with a value, per station and pollutant. An hour is named by the time at
+    its end, so '24:00' is the next midnight; other hour texts don't count."""
+    hour = F.when(F.col("hour").rlike(r"^(0[1-9]|1[0-9]|2[0-4]):00\z"), F.substring("hour", 1, 2).cast("long"))
+    present = readings.where("hourly_mean IS NOT NULL").select(
+        "station_code", pollutant_code(F.col("parameter_name")).alias("pollutant"),
+        (F.unix_date(utc_date(F.col("reading_date"))) * 24 + hour).alias("at"))
+    present = present.where((F.col("pollutant") != "") & F.col("at").isNotNull()).distinct()
+    before = F.lag("at").over(Window.partitionBy("station_code", "pollutant").orderBy("at"))
+    time = lambda hours: F.timestamp_seconds(hours * 3600)
+    return present.withColumn("before", before).where("at - before > 1").select(
+        "station_code", "pollutant", time(F.col("before") + 1).alias("first_missing"), time(F.col("at") - 1).alias("last_missing"),
+        (F.col("at") - F.col("before") - 1).alias("n_hours"))
+
+
+def map_refresh_history(readings: DataFrame, stations: DataFrame, pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
+    """Maps that each day of loading rebuilt, with their scale before and after.
+
+    A run loads the readings of one ``loaded_at`` date. Sums of a station run
+    on from one of its loads to the next, and each state is valid for all runs
+    of the map until the station's next load, so no run adds up older rows again."""
+    station = ["pollutant", "day", "_station_code", "_station_name", "_x", "_y"]
+    loads = readings.where("hourly_mean IS NOT NULL").select(
+        "station_name", "hourly_mean", pollutant_code(F.col("parameter_name")).alias("pollutant"),
+        utc_date(F.col("reading_date")).alias("day"), utc_date(F.col("loaded_at")).alias("run_day"))
+    located = stations.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    loads = _join_stations(loads.where(F.col("pollutant").isin(*pollutants)), located, "inner")\
+        .groupBy(*station, "run_day").agg(F.sum("hourly_mean").alias("total"), F.count("*").alias("n"))
+    by_run = Window.partitionBy(*station).orderBy("run_day")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, 0)
+    states = loads.select("pollutant", "day", "run_day", F.round(F.sum("total").over(so_far) / F.sum("n").over(so_far), 0).alias("mean"),
+                          F.lead("run_day").over(by_run).alias("until"))
+    runs = loads.groupBy("pollutant", "day").agg(F.collect_set("run_day").alias("runs"))
+    valid = F.filter("runs", lambda run: (run >= F.col("run_day")) & (F.col("until").isNull() | (run < F.col("until"))))
+    versions = states.join(runs, ["pollutant", "day"]).select("pollutant", "day", "mean", F.explode(valid).alias("run_day"))\
+        .groupBy("run_day", "day", "pollutant").agg(F.min("mean").alias("vmin"), F.max("mean").alias("vmax"))
+    earlier = Window.partitionBy("pollutant", "day").orderBy("run_day")
+    return versions.select("run_day", "day", "pollutant", F.lag("run_day").over(earlier).alias("previous_run_day"),
+                           F.lag("vmin").over(earlier).alias("old_vmin"), F.lag("vmax").over(earlier).alias("old_vmax"), "vmin", "vmax")\
+        .select("*", (F.col("vmin") - F.col("old_vmin")).alias("vmin_shift"), (F.col("vmax") - F.col("old_vmax")).alias("vmax_shift"))
+
+
 def network_daily_mean(readings: DataFrame) -> DataFrame:
     """Mean of every hourly row per stored parameter label and day."""
     return (readings
@@ -217,3 +260,32 @@ FROM ({STATION_DAILY_MEAN_SQL}) WHERE mean IS NOT NULL GROUP BY ALL
 STATION_READING_COUNT_SQL = """
 SELECT station_name, count(*) AS n_readings FROM readings GROUP BY ALL
 """
+
+READING_GAPS_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT station_code, {CODE.format('parameter_name')} AS pollutant,
+         {UTC_DAY.format('reading_date')} + CAST(left(hour, 2) AS INT) * INTERVAL 1 HOUR AS present_at
+  FROM readings WHERE hourly_mean IS NOT NULL AND regexp_full_match(hour, '(0[1-9]|1[0-9]|2[0-4]):00')),
+steps AS (SELECT *, lead(present_at) OVER (PARTITION BY station_code, pollutant ORDER BY present_at) AS later
+          FROM present WHERE pollutant <> '' AND present_at IS NOT NULL)
+SELECT station_code, pollutant, present_at + INTERVAL 1 HOUR AS first_missing, later - INTERVAL 1 HOUR AS last_missing,
+       date_diff('hour', present_at, later) - 1 AS n_hours
+FROM steps WHERE later > present_at + INTERVAL 1 HOUR
+"""
+
+MAP_REFRESH_HISTORY_SQL = f"""
+WITH entering AS (
+  SELECT {UTC_DAY.format('r.loaded_at')} AS run_day, {UTC_DAY.format('r.reading_date')} AS day,
+         {CODE.format('r.parameter_name')} AS pollutant, s.station_code, r.hourly_mean
+  FROM readings r JOIN stations s ON {FOLD.format('r.station_name')} = {FOLD.format('s.station_name')}
+  WHERE s.x IS NOT NULL AND s.y IS NOT NULL AND r.hourly_mean IS NOT NULL),
+runs AS (SELECT DISTINCT run_day, day, pollutant FROM entering WHERE pollutant IN {PLOTTED_POLLUTANTS}),
+means AS (SELECT runs.run_day, day, pollutant, station_code, round(avg(hourly_mean)) AS mean
+          FROM runs JOIN entering e USING (day, pollutant) WHERE e.run_day <= runs.run_day GROUP BY ALL),
+versions AS (SELECT run_day, day, pollutant, min(mean) AS vmin, max(mean) AS vmax FROM means GROUP BY ALL),
+steps AS (SELECT *, lag(run_day) OVER w AS previous_run_day, lag(vmin) OVER w AS old_vmin, lag(vmax) OVER w AS old_vmax
+          FROM versions WINDOW w AS (PARTITION BY day, pollutant ORDER BY run_day))
+SELECT run_day, day, pollutant, previous_run_day, old_vmin, old_vmax, vmin, vmax,
+       vmin - old_vmin AS vmin_shift, vmax - old_vmax AS vmax_shift
+FROM steps
+"""

@@ -72,6 +72,16 @@ def latest_hourly_readings(spark, folder):
     return rd.latest_hourly_readings(_t(spark, folder, "readings"))
 
 
+def reading_gaps(spark, folder):
+    """Stretches of missing hours, so that their pages can be fetched again."""
+    return rd.reading_gaps(_t(spark, folder, "readings"))
+
+
+def map_refresh_history(spark, folder):
+    """Maps that each day of loading rebuilt, and how far their scale moved."""
+    return rd.map_refresh_history(_t(spark, folder, "readings"), _t(spark, folder, "stations"))
+
+
 # Geometry -------------------------------------------------------------------
 
 def boundary_polygons(spark, folder):

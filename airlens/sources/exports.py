@@ -96,22 +96,26 @@ def parse_reading_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame, Dat
 
 def read_visit_export(spark: SparkSession, path: str) -> DataFrame:
     """Latin-1, ';'-separated visit exports whose header labels name the
-    columns, in any order. Short lines are padded with nulls; lines with more
-    fields than the header are skipped. ``visit_id`` is a hash of the file and
+    columns, in any order. Short lines are padded with nulls; lines with text
+    beyond the header's columns are skipped. Quoted text may hold separators, doubled
+    quotes and line breaks, so a file is read by one task, as a stream. Empty
+    text and the text 'None' are null. ``visit_id`` is a hash of the file and
     the line's fields, so it repeats from run to run. All files of ``path``
     have the same column order; a missing label fails the read."""
     names = [name for _, name in VISIT_EXPORT_COLUMNS]
-    reader = spark.read.option("header", True).option("sep", ";").option("encoding", "ISO-8859-1")
+    reader = spark.read.option("header", True).option("sep", ";").option("encoding", "ISO-8859-1")\
+        .option("multiLine", True).option("escape", '"')
     labels = [label.strip() for label in reader.csv(path).columns]
     missing = [label for label, _ in VISIT_EXPORT_COLUMNS if label not in labels]
     if missing:
         raise ValueError(f"visit export lacks columns: {missing}")
     places = [f"c{i}" for i in range(len(labels))]
-    raw = reader.option("mode", "PERMISSIVE").schema(", ".join(f"{c} string" for c in [*places, "_spare"])).csv(path)
-    kept = raw.where(F.col("_spare").isNull()).select(
+    beyond = [f"beyond{i}" for i in range(len(labels))]
+    raw = reader.option("mode", "PERMISSIVE").schema(", ".join(f"{c} string" for c in [*places, *beyond])).csv(path)
+    kept = raw.where(F.coalesce(*beyond).isNull()).select(
         *[F.col(places[labels.index(label)]).alias(name) for label, name in VISIT_EXPORT_COLUMNS], "_metadata")
     visit_id = F.xxhash64(F.col("_metadata.file_path"), *[F.coalesce(F.col(n), F.lit("\u0000")) for n in names])
-    return kept.select(visit_id.alias("visit_id"), *names)
+    return kept.select(visit_id.alias("visit_id"), *[F.when(~F.col(n).isin("", "None"), F.col(n)).alias(n) for n in names])
 
 
 def read_boundary_files(spark: SparkSession, path: str) -> DataFrame:

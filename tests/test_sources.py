@@ -2,6 +2,7 @@
 written from the tables."""
 
 import os
+from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from airlens.operators import census as cs
 from airlens.operators import geometry as geo
 from airlens.sources import exports
 from airlens.sources.tables import read_table
+from airlens.sources.workbooks import read_workbooks
 
 
 def test_reading_export_round_trip(spark, small, scratch):
@@ -105,3 +107,36 @@ def test_reading_exports_by_label(spark):
     assert got == [(1, "2022-03-05", 21, 'Vale, "A"', None, "-"), (3, "2022-03-06", None, 'Vale, "A"', None, "-")]
     assert [(r["file_id"], r["row_no"]) for r in rejects.collect()] == [(1, 2)]
     assert sorted((r["file_id"], len(r["missing"])) for r in failures.collect()) == [(2, 1), (3, 17)]
+
+
+def test_visit_export_reads_quoted_text(spark, scratch):
+    # Made-up visit export: quoted separators, quotes and a line break, and the text None.
+    names = [name for _, name in exports.VISIT_EXPORT_COLUMNS]
+    os.makedirs(f"{scratch}/q")
+    with open(f"{scratch}/q/v.csv", "w", encoding="iso-8859-1", newline="") as fh:
+        fh.write(";".join(label for label, _ in exports.VISIT_EXPORT_COLUMNS) + "\n" + '1;None; é ;"a;""b""\r\nc";;x' + "\n" + ";" * 20 + "y\n")
+    row, = exports.read_visit_export(spark, f"{scratch}/q").select(*names).collect()
+    assert list(row)[:6] == ["1", None, " é ", 'a;"b"\r\nc', None, "x"] and not any(list(row)[6:])
+
+
+def test_workbooks(spark, scratch):
+    # A made-up workbook with shared, formatted and inline texts, a number, gaps and rows without numbers.
+    parts = {
+        "xl/workbook.xml": '<workbook xmlns="m" xmlns:r="o"><sheets><sheet name="One &amp; two" r:id="a"/><sheet name="Last" r:id="b"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<R><L Id="a" Target="worksheets/s1.xml"/><L Id="b" Target="/xl/worksheets/s2.xml"/></R>',
+        "xl/sharedStrings.xml": '<sst xmlns="m"><si><t> a </t></si><si><r><t>b</t></r><rPh><t>no</t></rPh><r><t>_x000D_c</t></r></si></sst>',
+        "xl/worksheets/s1.xml": '<w xmlns="m"><sheetData><row r="2"><c r="AA2" t="s"><v>1</v></c><c r="B2" t="s"><v>0</v></c><c r="AC2"/></row><row r="4"/>'
+                                '<row r="7"><c r="A7"><v>1.5</v></c></row></sheetData></w>',
+        "xl/worksheets/s2.xml": '<w xmlns="m"><sheetData><row><c t="inlineStr"><is><t>x</t></is></c><c/><c t="inlineStr"><is><t/></is></c></row></sheetData></w>',
+    }
+    with ZipFile(f"{scratch}/b.xlsx", "w") as book:
+        for name, text in parts.items():
+            book.writestr(name, text)
+    rows = {(r["workbook"], r["sheet"], r["row_no"]): r["cells"] for r in read_workbooks(spark, scratch).collect()}
+    assert rows == {("b.xlsx", "One & two", 2): [None, " a ", *[None] * 24, "b\rc"], ("b.xlsx", "One & two", 7): ["1.5"],
+                    ("b.xlsx", "Last", 1): ["x", None, ""]}
+    assert [r["sheet"] for r in read_workbooks(spark, f"{scratch}/b.xlsx", ["Last"]).collect()] == ["Last"]
+    with pytest.raises(Exception, match="no sheet named Other"):
+        read_workbooks(spark, scratch, ["Last", "Other"]).collect()
+    os.makedirs(f"{scratch}/none")
+    assert read_workbooks(spark, f"{scratch}/none").isEmpty()
