@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import day_first_date, season_flags, year_month
@@ -17,12 +17,51 @@ FAMILY_NAMES = ("Abreu", "Barros", "Caldas", "Dantas", "Esteves", "Frota", "Gusm
                 "Orsini", "Pacheco", "Queiroz", "Rezende", "Siqueira", "Tavares", "Valadares")
 
 
+def diagnosis_forecast(series: DataFrame, horizon: int = 30, level_days: int = 90, prior: int = 100) -> DataFrame:
+    """Expected visits and admissions of the coming days, per diagnosis.
+
+    ``series`` comes from ``diagnosis_daily_series``. Its latest day may be
+    incomplete and is left out. A forecast is the mean of the last
+    ``level_days`` days times the share of its weekday, which the year's visits
+    of all diagnoses tell; ``prior`` more visits on every weekday keep this
+    share near 1 where there are few. ``holdout_mae`` is the error of the same
+    method over the last ``horizon`` days, ``baseline_mae`` that of the plain mean."""
+    latest = series.agg(F.max("day")).first()[0]
+    last = F.date_sub(F.lit(latest).cast("date"), 1)
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(name).alias("n")) for kind, name in FORECAST_KINDS])
+    counts = series.select("diagnosis", F.date_diff(last, F.col("day")).alias("ago"), F.weekday("day").alias("weekday"), F.inline(kinds))
+    summed = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    within = lambda start, days: F.col("ago").between(start, start + days - 1)
+
+    def weekday_shares(start: int) -> Column:
+        year = within(start, 364)
+        return F.array(*[(summed(year & (F.col("weekday") == d)) + prior) / (summed(year) / 7 + prior) for d in range(7)])
+
+    shares = counts.where("diagnosis = 'TODOS'").groupBy("kind").agg(weekday_shares(0).alias("shares"), weekday_shares(horizon).alias("held_shares"))
+    levels = counts.groupBy("diagnosis", "kind").agg(
+        (summed(within(0, level_days)) / level_days).alias("level"), (summed(within(horizon, level_days)) / level_days).alias("held_level"),
+        F.array(*[summed(F.col("ago") == ago) for ago in range(horizon)]).alias("held"))
+
+    def error(forecast) -> Column:
+        misses = F.transform("held", lambda n, ago: F.abs(n - forecast(F.date_sub(last, ago))))
+        return F.aggregate(misses, F.lit(0.0), lambda a, x: a + x) / horizon
+
+    days = levels.join(shares, "kind").select(
+        "diagnosis", "kind", "level", "shares", error(lambda day: F.col("held_level") * F.get("held_shares", F.weekday(day))).alias("holdout_mae"),
+        error(lambda day: F.col("held_level")).alias("baseline_mae"), F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("day"))
+    return days.select("diagnosis", "kind", "day", (F.col("level") * F.get("shares", F.weekday("day"))).alias("forecast"), "holdout_mae", "baseline_mae")
+
+
 def visit_date_parse(visits: DataFrame) -> DataFrame:
     """Parsed day per visit, with ``ok`` telling whether it parsed."""
     day = day_first_date(F.col("visit_date"))
     return visits.select("visit_id", day.alias("day")).withColumn("ok", F.col("day").isNotNull())
 
 
+# Kinds of a forecast series and the daily count each one continues.
+FORECAST_KINDS = (("ATENDIMENTO", "visits"), ("INTERNACAO", "admissions"))
+
+
 def dated_visits(visits: DataFrame) -> DataFrame:
     """visit_id and visit_day for visits whose date parses."""
     return visits.select("visit_id", day_first_date(F.col("visit_date")).alias("visit_day"))\

@@ -13,6 +13,7 @@ from airlens.operators import exposure as ex
 from airlens.operators import geometry as geo
 from airlens.operators import interpolation as ip
 from airlens.operators import readings as rd
+from airlens.operators import risk
 from airlens.operators import variogram as vg
 from airlens.operators import visits as vs
 from airlens.session import cut_lineage
@@ -211,6 +212,14 @@ def lag_exposure_contrast(spark, folder):
     return ex.lag_exposure_contrast(lookback_exposure(spark, folder), _t(spark, folder, "visit_locations"), severity_labels(spark, folder))
 
 
+def visit_risk_case_crossover(spark, folder):
+    """How much each pollutant raises the odds of a visit, against the other days of its month."""
+    grid, _ = _grid(spark, folder)
+    cells = location_grid_cell(spark, folder).where("matched").join(grid.select("cell_id", "cx", "cy"), "cell_id")
+    places = trusted_locations(spark, folder).join(cells, "location_id").join(vs.dated_visits(_t(spark, folder, "visits")), "visit_id")
+    return risk.case_crossover(risk.month_exposures(places, cut_lineage(_samples(spark, folder))))
+
+
 def oldest_exposure_candidates(spark, folder, n: int = 100_000):
     return ex.oldest_candidates(_candidates(spark, folder), n)
 
@@ -265,6 +274,11 @@ def diagnosis_daily_series(spark, folder):
     return vs.diagnosis_daily_series(_t(spark, folder, "visits"))
 
 
+def diagnosis_forecast(spark, folder):
+    """The next 30 days of visits and admissions for every diagnosis."""
+    return vs.diagnosis_forecast(cut_lineage(diagnosis_daily_series(spark, folder)))
+
+
 def visit_lookback_days(spark, folder):
     return vs.lookback_days(_t(spark, folder, "visits"))
 
