@@ -20,6 +20,7 @@ for _i, _members in enumerate(_CLASSES):
 _CLASS_OF[0x80:0xC0] = len(_CLASSES) + 2  # later bytes of a character
 _CLASS_OF[0xC0:] = len(_CLASSES) + 1
 N_CLASSES = len(_CLASSES) + 2
+BLOCK_WORDS = 50_000
 
 
 def count_text(text: str, words: list[bytes]) -> tuple[int, int, int, int]:
@@ -59,11 +60,17 @@ def language_references(documents: DataFrame, min_share: float = 0.002, text_col
 
     A word is common if it makes up at least ``min_share`` of its language's
     words, so a language has ``1 / min_share`` common words at most, however
-    large the corpus. A task leaves out words below a tenth of that share among
-    its own texts; a count is too low by that tenth of the total at most.
-    Rows without a text or language don't count.
+    large the corpus. Every word is counted; a task hands on its counts when it
+    holds ``BLOCK_WORDS`` different ones. Rows without a text or language don't
+    count.
     """
 
+    def rows_of(words: dict[str, Counter], classes: dict[str, np.ndarray]) -> pd.DataFrame:
+        rows = [(language, "word", word, n) for language, counts in words.items() for word, n in counts.items()]
+        rows += [(language, "words", b"", counts.total()) for language, counts in words.items()]
+        rows += [(language, "class", bytes([i]), int(n)) for language, counts in classes.items() for i, n in enumerate(counts)]
+        return pd.DataFrame(rows, columns=["lang", "kind", "item", "n"])
+
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, classes = defaultdict(Counter), defaultdict(lambda: np.zeros(N_CLASSES, dtype=np.int64))
         for frame in frames:
@@ -71,13 +78,11 @@ def language_references(documents: DataFrame, min_share: float = 0.002, text_col
                 data = text.encode()
                 words[language].update(data.split())
                 classes[language] += class_counts(data)
-        rows = []
-        for language, counts in words.items():
-            total = counts.total()
-            rows += [(language, "word", word, n) for word, n in counts.items() if n >= 0.1 * min_share * total]
-            rows += [(language, "words", b"", total)]
-            rows += [(language, "class", bytes([i]), int(n)) for i, n in enumerate(classes[language])]
-        yield pd.DataFrame(rows, columns=["lang", "kind", "item", "n"])
+                if sum(map(len, words.values())) >= BLOCK_WORDS:
+                    yield rows_of(words, classes)
+                    words.clear()
+                    classes.clear()
+        yield rows_of(words, classes)
 
     rows = documents.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     counts = rows.mapInPandas(count, "lang string, kind string, item binary, n long").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))

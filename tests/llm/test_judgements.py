@@ -36,6 +36,18 @@ def test_texts_unlike_their_language_are_not_kept(spark):
     assert not kept.pop(999) and all(kept.values())
 
 
+def test_references_count_every_word_in_any_partitioning(spark, monkeypatch):
+    # "rare" makes up 1 % of all words, but nearly none of most parts.
+    rows = [(i, "common " * 99 + ("rare" if i else "rare " * 5), "en") for i in range(40)] + [(99, "rare " * 3, "en"), (100, "a b c", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    times = Counter(word for _, text, language in rows if language for word in text.split())
+    monkeypatch.setattr(quality_rules, "BLOCK_WORDS", 2)
+    for parts in (1, 7, 41):
+        (classes, words, shares), = quality_rules.language_references(table.repartition(parts), min_share=0.01).values()
+        assert list(words) == [b"common", b"rare"] and classes.sum() == pytest.approx(1)
+        assert list(shares) == pytest.approx([times["common"] / times.total(), times["rare"] / times.total(), 0])
+
+
 def test_quality_without_rows_or_references(spark, documents, no_documents):
     assert quality_rules.language_references(no_documents) == {}
     assert {row["divergence"] for row in quality_rules.judge_quality(documents, {}).collect()} == {0.0}
