@@ -215,3 +215,11 @@ def test_a_newer_page_replaces_the_rows_of_the_older_one(spark, small, scratch):
     columns = ["day", "pollutant", "status", "vmin", "vmax"]
     before = set(_rows(store.read_latest(spark, f"{out}/catalogue", ["pollutant"]), columns))
     assert before <= set(_rows(jobs.build_surfaces(spark, folder, out), columns))
+
+
+def test_new_exposures_count_the_readings_taken_in(spark, small, scratch):
+    jobs.refresh_maps(spark, small, f"{scratch}/maps")
+    pairs = lambda rows, value: {(r["location_id"], r["pollutant"]): r[value] for r in rows.collect()}
+    stored = pairs(jobs.store_visit_exposure(spark, small, f"{scratch}/exposure", maps=f"{scratch}/maps"), "value")
+    changed = pairs(study.exposure_refresh(spark, small), "new_value")
+    assert changed and {key: stored[key] for key in changed} == pytest.approx(changed)
