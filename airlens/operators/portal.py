@@ -10,7 +10,7 @@ over as many tasks as there are documents; the only shuffles are the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.functions import html as H
@@ -52,14 +52,20 @@ def _outcome():
                .otherwise(F.lit("good")))
 
 
-def page_outcome(pages: DataFrame) -> DataFrame:
-    """outcome and ledger status of each page."""
+def page_judgement() -> tuple[Column, Column]:
+    """Outcome of a page from its ``html``, and the status that the ledger keeps."""
     outcome = _outcome()
     message = (F.when(outcome == "updating", F.lit(UPDATING_TEXT))
                .when(outcome == "no_records", F.lit(NO_RECORDS_TEXT))
                .otherwise(F.lit("no table")))
     status = F.when(outcome == "good", F.lit(DONE_STATUS))\
         .otherwise(F.substring(F.concat(F.lit("error: "), message), 1, 50))
+    return outcome, status
+
+
+def page_outcome(pages: DataFrame) -> DataFrame:
+    """outcome and ledger status of each page."""
+    outcome, status = page_judgement()
     return pages.select("page_id", "file_name", outcome.alias("outcome"), status.alias("status"))
 
 

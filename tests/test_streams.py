@@ -1,8 +1,10 @@
 """Streams over staged landing folders equal their batch queries, and a
 second run over the same checkpoint adds nothing."""
 
+import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from airlens.plans import census, feeds, streams, study
@@ -28,6 +30,26 @@ def test_page_stream_restart_adds_nothing(spark, data_root):
     assert run("a") == run("a") == run("b")
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (1, 2, 0), (2, 1, 0)])
+def test_latest_page_counts_in_any_arrival_order(spark, scratch, order):
+    # Invented pages: two good ones and a later one without records, all of one file name, and one of another.
+    page = lambda mean: ("<table></table><table><tr><td>Title</td></tr><tr><td>Data</td><td>Média Horária</td></tr>"
+                         f"<tr><td>05/01/2022</td><td>{mean}</td></tr></table>")
+    day = lambda n: datetime.datetime(2022, 2, n)
+    arrivals = [[(1, "a", day(1), page(1)), (7, "b", day(9), page(7))], [(3, "a", day(2), page(3)), (2, "a", day(2), page(2))],
+                [(4, "a", day(3), ingest.pt.NO_RECORDS_TEXT)]]
+    schema = "page_id long, file_name string, landed_at timestamp, html string"
+    seen = []
+    for i in order:
+        spark.createDataFrame(arrivals[i], schema).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        seen += arrivals[i]
+        got = ingest.stream_pages(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/progress")
+        want = ingest.pt.page_readings(spark.createDataFrame(seen, schema))
+        assert _rows(got.select(want.columns)) == _rows(want)
+    status = store.read_latest(spark, f"{scratch}/out/pages_seen", ["landed_day"])
+    assert sorted((r["page_id"], r["outcome"]) for r in status.collect()) == [(1, "good"), (2, "good"), (3, "good"), (4, "no_records"), (7, "good")]
+
+
 def test_temperature_stream_equals_batch(spark, data_root):
     folder = os.path.join(data_root, "odd")
     got = streams.temperature_stream_ingest(spark, folder)
