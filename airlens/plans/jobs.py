@@ -8,7 +8,7 @@ upserts write a new version of the partitions they touch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.functions.dates import day_first_date, year_month
@@ -32,15 +32,20 @@ from airlens.sources.tables import read_table
 
 def load_visit_staging(spark: SparkSession, visits: DataFrame, out: str) -> DataFrame:
     """Append typed staging rows and rejected rows (with their reason) that
-    are not stored yet; returns rows read, loaded and rejected."""
+    are not stored yet; returns rows read, loaded and rejected.
+
+    The export is read once. Its rows are counted on their way to an
+    intermediate table, in the tasks that write it, so a lost executor's
+    rows don't count twice."""
+    dated = F.col("visit_date").isNotNull() & day_first_date(F.col("visit_date")).isNotNull()
+    taken = Observation("visits taken in")
+    visits = cut_lineage(visits.observe(taken, F.count(F.lit(1)).alias("rows_read"), F.count_if(dated).alias("rows_loaded"),
+                                        F.count_if(~dated).alias("rows_rejected")), required=True)
     good, rejects = vs.staging_clean(visits)
     loaded = store.append_new(spark, good, f"{out}/visit_staging", ["visit_id"])
     rejected = store.append_new(spark, rejects, f"{out}/visit_rejects", ["visit_id"])
-    counts = visits.agg(F.count(F.lit(1)).alias("rows_read"),
-                        F.count_if(day_first_date(F.col("visit_date")).isNotNull()).alias("rows_loaded"),
-                        F.count_if(day_first_date(F.col("visit_date")).isNull()).alias("rows_rejected"))
-    return counts.select("*", F.lit(loaded.count()).alias("rows_new"),
-                         F.lit(rejected.count()).alias("rejects_new"))
+    counts = {**taken.get, "rows_new": loaded.count(), "rejects_new": rejected.count()}
+    return spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
 
 
 def stage_export(spark: SparkSession, visits: DataFrame, staging: str) -> int:
@@ -136,18 +141,19 @@ def upsert_tracts(spark: SparkSession, census_files: DataFrame, out: str) -> Dat
 
 
 def upsert_documents(spark: SparkSession, census_files: DataFrame, dictionary: DataFrame, out: str) -> DataFrame:
-    """Replace whole census documents by (dataset, _id), one collection per
-    dataset (a partition of the document table)."""
-    docs = cs.latest_documents(census_files, dictionary)
-    store.replace_by_key(spark, docs, f"{out}/documents", ["dataset"], ["dataset", "_id"])
-    return store.read_latest(spark, f"{out}/documents", ["dataset"])
+    """Replace whole census documents by (dataset, _id) and return the fields of
+    all that are stored. ``{out}/collections`` has one row per document, one
+    collection per dataset (a partition)."""
+    docs = cs.as_documents(cs.latest_documents(census_files, dictionary))
+    store.replace_by_key(spark, docs, f"{out}/collections", ["dataset"], ["dataset", "_id"])
+    return cs.document_fields(store.read_latest(spark, f"{out}/collections", ["dataset"]))
 
 
 def upsert_known_children(spark: SparkSession, census_files: DataFrame, tracts: DataFrame,
                           out: str) -> DataFrame:
     """Upsert child rows of known tracts by (dataset, cd_setor), variables
     as clean text in a map; returns the per-file load counts."""
-    counts, kept = cs.child_known_tracts(census_files, tracts)
+    counts, kept = cs.child_known_tracts(census_files, tracts, reuse=True)
     values = F.map_from_arrays(F.col("header"), F.transform(
         "header", lambda _h, i: null_tokens(F.get(F.col("fields"), i))))
     rows = cs.latest_by_key(kept.select("dataset", "cd_setor", "file_name", "line_no",

@@ -8,6 +8,7 @@ import unicodedata
 import pyarrow.parquet as pq
 import pytest
 
+from airlens.operators import census as cs
 from airlens.plans import census as jobs
 
 
@@ -264,3 +265,18 @@ def test_tract_upsert_matches_python(spark, data_root, sub):
     got = {r["cd_setor"]: tuple(r[c] for c, _ in TRACT_COLUMNS)
            for r in jobs.census_tract_upsert(spark, folder).collect()}
     assert got == best
+
+
+def test_documents_keep_every_value_and_type(spark):
+    # Invented fields: one of three kinds, a repeated one, and a document with an empty text.
+    schema = "dataset string, _id string, field string, kind string, int_value long, double_value double, text_value string"
+    fields = [("a", "1", "x", "int", 2 ** 40, None, None), ("a", "2", "x", "double", None, 3.0, None), ("a", "3", "x", "text", None, None, ""),
+              ("a", "1", "y", "text", None, None, "7"), ("b", "1", "x", "int", -1, None, None)]
+    repeated = [("b", "1", "x", "text", None, None, "-1"), ("b", "1", "x", "int", 5, None, None)]
+    documents = cs.as_documents(spark.createDataFrame(fields + repeated, schema))
+    assert documents.count() == 4
+    back = cs.document_fields(documents)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(fields, key=str)
+    assert {r["dataset"]: (r["n_documents"], r["schema"]) for r in cs.collection_schemas(documents).collect()} == {
+        "a": (3, "OBJECT<x: VARIANT, y: STRING>"), "b": (1, "OBJECT<x: BIGINT>")}
+    assert cs.document_fields(cs.as_documents(spark.createDataFrame([], schema))).isEmpty()
