@@ -57,17 +57,32 @@ def _chained(words: Column, seed: int) -> Column:
     return F.aggregate(words, F.lit(seed).cast("long"), lambda total, word: F.xxhash64(total, word))
 
 
-def _windows(words: Column, length: int) -> Column:
+def _long_windows(words: Column) -> Column:
+    """Two hashes of every window of ten words, in order of their first word."""
+    pairs = _once(gram_hashes(words), lambda grams: F.zip_with(
+        grams, _ahead(grams, GRAM_WORDS), lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
+    return F.slice(pairs, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+
+
+def _short_windows(words: Column, length: Column) -> Column:
     """Two hashes of every window of ``length`` words, in order of their first word."""
-    count = F.greatest(F.size(words) - length + 1, F.lit(0))
-    if length == WINDOW_WORDS:
-        pairs = _once(gram_hashes(words), lambda grams: F.zip_with(
-            grams, _ahead(grams, GRAM_WORDS), lambda a, b: F.struct(a.alias("a"), b.alias("b"))))
-        return F.slice(pairs, 1, count)
+    count = F.size(words) - length + 1
     starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(_chained(F.slice(words, i, length), 0).alias("a"), _chained(F.slice(words, i, length), 1).alias("b")))
 
 
+def _places(name: str, long: DataFrame, short: DataFrame | None) -> DataFrame:
+    """Every window with its place: ``name, length, at, a, b``.
+
+    Rows of ``long`` have ``words`` and give their windows of ten words; rows of
+    ``short`` have a ``length`` too and give those of that many words.
+    """
+    found = long.select(name, F.lit(WINDOW_WORDS).alias("length"), F.posexplode(_long_windows(F.col("words"))).alias("at", "window"))
+    if short is not None:
+        found = found.unionByName(short.select(name, "length", F.posexplode(_short_windows(F.col("words"), F.col("length"))).alias("at", "window")))
+    return found.select(name, "length", "at", "window.*")
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and of which items.
@@ -93,28 +108,31 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
     marked = texts.select("content", words).where(F.size("words") >= WINDOW_WORDS).select("content", F.explode(fingerprints(gram_hashes(F.col("words")))).alias("mark"))
     suspects = written(marked.join(broadcast_if_small(marks), "mark", "left_semi").select("content").distinct())
 
-    lengths = [row["n"] for row in items.select(F.least(F.size("words"), F.lit(WINDOW_WORDS)).alias("n")).distinct().collect()]
-    hits = None
-    for length in sorted(lengths):
-        of_length = F.size("words") >= length if length == WINDOW_WORDS else F.size("words") == length
-        passages = items.where(of_length).select("item_id", F.explode(_windows(F.col("words"), length)).alias("window")).select("item_id", "window.*").distinct()
-        among = texts.join(broadcast_if_small(suspects), "content", "left_semi") if length == WINDOW_WORDS else texts
-        places = among.select("content", words).select("content", F.posexplode(_windows(F.col("words"), length)).alias("at", "window")).select("content", "at", "window.*")
-        found = places.join(broadcast_if_small(passages), ["a", "b"]).select("content", F.struct("at", (F.col("at") + length).alias("end")).alias("span"), "item_id")
-        hits = found if hits is None else hits.unionByName(found)
+    size, window = F.size("words"), ["length", "a", "b"]
+    passages = written(_places("item_id", items.where(size >= WINDOW_WORDS), items.where(size < WINDOW_WORDS).withColumn("length", size)).select("item_id", *window).distinct())
+    # Windows that the same items share have the same owners, so a place is joined once, however many items hold it.
+    owners = F.struct(F.bit_xor(F.xxhash64("item_id")).alias("x"), F.bit_xor(F.xxhash64("item_id", F.lit(1))).alias("y"))
+    owned = written(passages.groupBy(*window).agg(owners.alias("owners")))
+    owner_items = passages.join(broadcast_if_small(owned), window).select("owners", "item_id").distinct()
+
+    lengths = [row["length"] for row in owned.where(F.col("length") < WINDOW_WORDS).select("length").distinct().collect()]
+    split = texts.select("content", words)
+    short = split.select("*", F.explode(F.array(*[F.lit(n) for n in sorted(lengths)])).alias("length")) if lengths else None
+    places = _places("content", texts.join(broadcast_if_small(suspects), "content", "left_semi").select("content", words), short)
+    hits = places.join(broadcast_if_small(owned), window).select("content", F.struct("at", (F.col("at") + F.col("length")).alias("end")).alias("span"), "owners")
 
     counted = rows.select("id", F.md5(F.coalesce("text", F.lit(""))).alias("content"), F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words"))
-    if hits is None:
-        counted = counted.withColumns({"n_hit": F.lit(0), "n_items": F.lit(0), "items": F.array().cast("array<string>")})
-    else:
-        covered = F.aggregate(
-            F.array_sort("spans"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")),
-            lambda done, span: F.struct(F.greatest(done["end"], span["end"]).alias("end"),
-                                        (done["total"] + F.greatest(span["end"] - F.greatest(done["end"], span["at"]), F.lit(0))).alias("total")),
-            lambda done: done["total"])
-        per_text = hits.groupBy("content").agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("items"))
-        per_text = per_text.select("content", covered.alias("n_hit"), F.size("items").alias("n_items"), F.array_sort("items").alias("items"))
-        counted = counted.join(per_text, "content", "left")
+    covered = F.aggregate(
+        F.array_sort("spans"), F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")),
+        lambda done, span: F.struct(F.greatest(done["end"], span["end"]).alias("end"),
+                                    (done["total"] + F.greatest(span["end"] - F.greatest(done["end"], span["at"]), F.lit(0))).alias("total")),
+        lambda done: done["total"])
+    per_text = written(hits.groupBy("content").agg(F.collect_set("span").alias("spans"), F.collect_set("owners").alias("owners"))
+                           .select("content", covered.alias("n_hit"), "owners"))
+    names = (per_text.select("content", F.explode("owners").alias("owners")).join(owner_items, "owners")
+             .groupBy("content").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+    found = written(per_text.select("content", "n_hit").join(names, "content").select("*", F.size("items").alias("n_items")))
+    counted = counted.join(broadcast_if_small(found), "content", "left")
     count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
     return counted.select(F.col("id").alias(id_column), "n_words", count("n_hit").alias("n_hit"), count("n_items").alias("n_items"),
                           F.coalesce("items", F.array().cast("array<string>")).alias("items"), (count("n_hit") > 0).alias("contaminated"))

@@ -50,6 +50,15 @@ def test_shuffled_joins_find_the_same(spark, documents, corpus, monkeypatch):
     assert sorted(map(tuple, found.collect())) == _expected([row[:2] for row in corpus], items)
 
 
+def test_passage_shared_by_many_items(spark):
+    # Made-up passages: 3,000 items hold the same twenty words, half of them with an ending of their own.
+    passage = " ".join(f"w{i}" for i in range(20))
+    items = [(f"i{i}", passage + (f" only {i}" if i % 2 else "")) for i in range(3000)]
+    documents = [(1, f"before {passage} after"), (2, f"{passage} only 7"), (3, " ".join(passage.split()[:9])), (4, passage), (5, passage)]
+    found = decontamination.find_contamination(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id string, text string"))
+    assert sorted(map(tuple, found.collect())) == _expected(documents, items)
+
+
 def test_empty_tables(spark, documents, no_documents):
     items = spark.createDataFrame([("a", None)], "item_id string, text string")
     assert {row["contaminated"] for row in decontamination.find_contamination(documents, items).collect()} == {False}
