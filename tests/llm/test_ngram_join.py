@@ -59,3 +59,21 @@ def test_components_of_chains_stars_and_loops(spark):
     for node, component in connected_components(links).collect():
         groups.setdefault(component, set()).add(node)
     assert sorted(map(len, groups.values())) == [1, 2, 49, 301]
+
+
+def test_unlike_documents_do_not_block_together_by_chance(spark, monkeypatch):
+    members, tile_blocks = [], ngram_join.tile_blocks
+    monkeypatch.setattr(ngram_join, "tile_blocks", lambda blocks, capacity: (members.append(blocks.count()), tile_blocks(blocks, capacity))[1])
+    monkeypatch.setattr(ngram_join, "frequency_levels", lambda texts: np.zeros(ngram_join.COUNTERS, dtype=np.uint8))
+    # Made-up words: thirty texts that share half of their words, and a near copy of the first.
+    texts = [" ".join([*(f"s{i}" for i in range(100)), *(f"w{n}x{i}" for i in range(100))]) for n in range(30)]
+    rows = spark.createDataFrame([*enumerate(texts), (30, texts[0] + " end")], "doc_id long, text string")
+    assert {row[0]: row[2] for row in ngram_join.similar_documents(rows).collect()} == {**{i: i for i in range(30)}, 30: 0}
+    assert members == [2]
+
+
+def test_frequent_ngrams_stand_out_in_crowded_counters():
+    counts = np.random.default_rng(5).poisson(400, 10_000)
+    counts[:50] += 150
+    levels = ngram_join._levels(counts)
+    assert levels[:50].min() > np.quantile(levels[50:], 0.99) and levels.max() < 64
