@@ -100,3 +100,25 @@ def test_shuffled_joins_and_empty_table(spark, documents, no_documents, monkeypa
     assert sorted(map(str, line_dedup.remove_repeated_lines(documents, 2).collect())) == few
     assert line_dedup.remove_repeated_lines(no_documents).collect() == []
     assert np.all(line_dedup.link_lines([b"a"], np.array([True]), np.array([True])) == 0)
+
+
+def test_profiles_of_close_lines_differ_by_few_bits():
+    lines = _lines()
+    _, _, data, offsets = next(text_blocks(pa.array(lines)))
+    profiles = line_dedup.line_profiles(data, offsets).view(np.uint64)
+    close = [(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if _distance(a.encode(), b.encode()) <= 2]
+    assert all((profiles[i] ^ profiles[j]).bit_count() <= 4 for i, j in close)
+
+
+def test_lines_with_the_same_beginning_do_not_meet_unless_they_are_close(spark, monkeypatch):
+    met, tile_blocks = [], line_dedup.tile_blocks
+    monkeypatch.setattr(line_dedup, "tile_blocks", lambda blocks, capacity: (met.append(blocks.count()), tile_blocks(blocks, capacity))[1])
+    rng = random.Random(3)
+    # Invented lines: all begin alike, and the last one differs from the first by one letter.
+    lines = ["the same beginning of all lines " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(200)]
+    lines.append(lines[0][:-1] + "!")
+    table = spark.createDataFrame([*enumerate(lines)], "name long, line string")
+    for many in (50_000, 20):
+        monkeypatch.setattr(line_dedup, "MANY_LINES", many)
+        assert {row["name"] for row in line_dedup.line_classes(table).collect()} == {0, 200}
+    assert met[0] < 20 and met[1] == 201
