@@ -135,22 +135,45 @@ def oldest_candidates(candidates: DataFrame, n: int = 100_000) -> DataFrame:
 
 def lookback_exposure(trusted: DataFrame, lookback: DataFrame, samples: DataFrame, grid: DataFrame,
                       bounds, size: float = 1000.0, power: float = 3.0,
-                      pollutants=PLOTTED_POLLUTANTS) -> DataFrame:
-    """Value at each trusted location on each look-back day with a surface."""
-    rows = trusted.join(lookback, "visit_id").join(F.broadcast(surface_keys(samples, pollutants)), "day")
-    valued = values_at_locations(rows, "day", samples, grid, bounds, size, power)
-    return valued.select("location_id", "pollutant", "offset", "day", "value", "matched")
+                      pollutants=PLOTTED_POLLUTANTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Value at each trusted location on each look-back day with a surface.
 
+    Locations meet the values of all pollutants of a cell and day in one row,
+    and are copied per pollutant only after that. ``keep`` names further columns
+    of ``trusted`` to return."""
+    keys = F.broadcast(surface_keys(samples, pollutants))
+    rows = cut_lineage(grid_cell_of(trusted, grid, bounds, size).join(lookback, "visit_id").select("location_id", "cell_id", "matched", "offset", "day", *keep))
+    targets = rows.where("matched").select("day", "cell_id").distinct().join(keys, "day").join(grid.select("cell_id", "cx", "cy"), "cell_id")
+    values = idw_at(targets, samples, power).groupBy("day", "cell_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("pollutant", "value"))).alias("_values"))
+    valued = rows.drop("matched").join(values, ["day", "cell_id"], "left").join(keys, "day")
+    value = F.try_element_at("_values", F.col("pollutant"))
+    return valued.select("location_id", "pollutant", "offset", "day", F.coalesce(value, F.lit(0.0)).alias("value"), value.isNotNull().alias("matched"), *keep)
 
-def lag_exposure_contrast(lookback: DataFrame, locations: DataFrame, labels: DataFrame) -> DataFrame:
-    """Number and mean of matched look-back values per pollutant and offset,
-    for admitted and for other visits. A mean over no rows is null."""
-    rows = lookback.where("matched").join(locations.select("location_id", "visit_id"), "location_id")\
-        .join(labels.select("visit_id", "admitted"), "visit_id")
+
+ADMISSION_COUNTS = ("admitted_visits", "other_visits")
+
+
+def admission_counts(locations: DataFrame, labels: DataFrame) -> DataFrame:
+    """Number of admitted and of other visits of each location."""
     admitted = F.col("admitted") == 1
-    return rows.groupBy("pollutant", "offset").agg(
-        F.count_if(admitted).alias("n_admitted"), F.avg(F.when(admitted, F.col("value"))).alias("mean_admitted"),
-        F.count_if(~admitted).alias("n_other"), F.avg(F.when(~admitted, F.col("value"))).alias("mean_other"))
+    return locations.select("location_id", "visit_id").join(labels.select("visit_id", "admitted"), "visit_id").groupBy("location_id").agg(
+        F.count_if(admitted).alias(ADMISSION_COUNTS[0]), F.count_if(~admitted).alias(ADMISSION_COUNTS[1]))
+
+
+def lag_exposure_contrast(lookback: DataFrame, locations: DataFrame | None = None, labels: DataFrame | None = None) -> DataFrame:
+    """Number and mean of matched look-back values per pollutant and offset,
+    for admitted and for other visits. A mean over no rows is null.
+
+    Without ``locations`` and ``labels`` the look-back rows hold their
+    ``admission_counts`` already, which spares joining them."""
+    rows = lookback.where("matched")
+    if locations is not None:
+        rows = rows.join(admission_counts(locations, labels), "location_id")
+    mean = lambda n: F.sum(F.col("value") * F.col(n)) / F.nullif(F.sum(n), F.lit(0))
+    admitted, other = ADMISSION_COUNTS
+    return rows.groupBy("pollutant", "offset").agg(F.sum(admitted).alias("n_admitted"), mean(admitted).alias("mean_admitted"),
+                                                   F.sum(other).alias("n_other"), mean(other).alias("mean_other"))
 
 
 def exposure_wide(exposures: DataFrame, pollutants=PLOTTED_POLLUTANTS) -> DataFrame:

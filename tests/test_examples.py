@@ -119,3 +119,9 @@ def test_days_do_not_depend_on_the_session_time_zone(spark, small):
         assert days() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_contrast_uses_the_counts_that_lookback_rows_hold(spark):
+    rows = spark.createDataFrame([("NO", 0, 4.0, True, 2, 0), ("NO", 0, 7.0, True, 1, 1), ("NO", 0, 9.0, False, 1, 1)],
+                                 "pollutant string, offset int, value double, matched boolean, admitted_visits long, other_visits long")
+    assert list(map(tuple, ex.lag_exposure_contrast(rows).collect())) == [("NO", 0, 3, 5.0, 1, 7.0)]
