@@ -1,16 +1,18 @@
 """Spatial interpolation of station daily means.
 
 Each (pollutant, day) surface has one sample per station, so its samples are
-gathered into one small array per surface (bounded by the size of the
-station network, not by the number of readings). Values at target points
-are then folded from that array with ``aggregate``: no per-pair rows and no
-second shuffle. Targets meet their surface's samples through an equi-join on
-(pollutant, day); whole surfaces meet the grid through an equi-join on a
+gathered into small arrays (bounded by the size of the station network, not
+by the number of readings). The weight of a station at a cell is the same on
+all days, so the surfaces of a month are matrix products of its samples and
+one table of weights. Whole surfaces meet the grid through an equi-join on a
 grid tile number, which spreads the surface × cell output over many tasks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,12 @@ def surface_cells(surfaces: DataFrame, grid: DataFrame, n_tiles: int) -> DataFra
     return spread.join(F.broadcast(tiled), "_tile")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt by ``keys`` for work that is long for few bytes: an explicit
+    number of partitions is not coalesced by adaptive execution."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism * 4, *keys)
+
+
 def idw_samples(daily_means: DataFrame) -> DataFrame:
     """Sample rows of every surface: (pollutant, day, station_code, x, y, z)
     for station means that are not null."""
@@ -91,36 +99,91 @@ def idw_samples(daily_means: DataFrame) -> DataFrame:
         "pollutant", "day", "station_code", "x", "y", F.col("mean").alias("z"))
 
 
-def _idw_sums(pairs: DataFrame, keys: list[str], power: float) -> DataFrame:
-    """Σ z/dᵖ ÷ Σ 1/dᵖ per key over (sample, target) pairs; the mean of the
-    coincident samples where a target sits on one or more stations."""
-    d2 = (F.col("x") - F.col("cx")) * (F.col("x") - F.col("cx")) \
-        + (F.col("y") - F.col("cy")) * (F.col("y") - F.col("cy"))
-    w = F.when(d2 > 0, F.pow(d2, -power / 2.0))
-    agg = pairs.groupBy(*keys).agg(F.sum(w).alias("_w"), F.sum(w * F.col("z")).alias("_wz"),
-                                   F.avg(F.when(d2 == 0, F.col("z"))).alias("_z0"))
-    return agg.select(*keys, F.coalesce(F.col("_z0"), F.col("_wz") / F.col("_w")).alias("value"))
+def grid_tiles(surfaces: DataFrame, grid: DataFrame, n_tiles: int) -> DataFrame:
+    """Every row of ``surfaces`` beside every tile of the grid, whose cells are
+    the arrays ``cell_id``, ``cx`` and ``cy``. The rows are spread as in
+    ``surface_cells``, but copied per tile, not per cell."""
+    tiles = grid.groupBy(F.pmod(F.xxhash64("cell_id"), F.lit(n_tiles)).cast("int").alias("_tile"))\
+        .agg(F.collect_list(F.struct("cell_id", "cx", "cy")).alias("_c"))\
+        .select("_tile", F.col("_c.cell_id").alias("cell_id"), F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
+    copies = surfaces.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1))).alias("_tile"))
+    return spread(copies).join(F.broadcast(tiles), "_tile").drop("_tile")
+
+
+def _by_cell(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per cell from rows holding the arrays ``cell_id`` and ``value``."""
+    return rows.select("pollutant", "day", *columns, F.explode(F.arrays_zip("cell_id", "value")).alias("_v"))\
+        .select("pollutant", "day", "_v.cell_id", "_v.value", *columns)
+
+
+def _idw_matrix(day: np.ndarray, x: np.ndarray, y: np.ndarray, z: np.ndarray, cx: np.ndarray, cy: np.ndarray,
+                power: float, block: int = 2_000_000) -> np.ndarray:
+    """Inverse-distance values, days × points, from samples whose ``day`` is a
+    number from 0. Where a point sits on stations, the mean of their samples."""
+    places, place = np.unique(x + 1j * y, return_inverse=True)
+    n, total = np.zeros((2, day.max() + 1, len(places)))
+    np.add.at(n, (day, place), 1.0)
+    np.add.at(total, (day, place), z)
+    out = np.empty((len(n), len(cx)))
+    step = max(1, block // len(places))
+    for at in range(0, len(cx), step):
+        part = slice(at, at + step)
+        d2 = (places.real[:, None] - cx[part]) ** 2 + (places.imag[:, None] - cy[part]) ** 2
+        here = d2 == 0
+        weight = np.where(here, 0.0, np.where(here, 1.0, d2) ** (-power / 2.0))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            out[:, part] = (total @ weight) / (n @ weight)
+            if here.any():
+                n0 = n @ here
+                out[:, part] = np.where(n0 > 0, (total @ here) / n0, out[:, part])
+    return out
 
 
 def idw_surface(samples: DataFrame, grid: DataFrame, power: float = 3.0,
-                n_tiles: int = 64) -> DataFrame:
+                n_tiles: int = 8) -> DataFrame:
     """Inverse-distance value of every surface at every grid cell centre.
 
-    Sample rows meet the grid through the tiled equi-join, and the weighted
-    sums are grouped per (pollutant, day, cell). All rows of one group are
-    produced in one task; the tile number stays in the key, so they are summed
-    there without another shuffle. Groups without samples give no rows."""
-    pairs = surface_cells(samples, grid, n_tiles)
-    return _idw_sums(pairs, ["_tile", "pollutant", "day", "cell_id"], power).drop("_tile")
+    The samples of a pollutant and month meet each tile of the grid in one
+    row, which gives the values of all its days there. Days without samples
+    give no rows."""
+    months = samples.groupBy("pollutant", F.trunc("day", "month").alias("_month")).agg(
+        F.collect_list(F.struct("day", "x", "y", "z")).alias("s"))
+    tiles = grid_tiles(months.select("pollutant", "s.day", "s.x", "s.y", "s.z"), grid, n_tiles)
+
+    def values(frames):
+        for frame in frames:
+            for row in frame.itertuples(index=False):
+                day, days = pd.factorize(np.asarray(row.day, dtype=object), use_na_sentinel=False)
+                found = _idw_matrix(day, row.x, row.y, row.z, row.cx, row.cy, power)
+                yield pd.DataFrame({"pollutant": row.pollutant, "day": days, "cell_id": [row.cell_id] * len(days), "value": list(found)})
+
+    return _by_cell(tiles.mapInPandas(values, "pollutant string, day date, cell_id array<long>, value array<double>"))
 
 
 def idw_at(targets: DataFrame, samples: DataFrame, power: float = 3.0) -> DataFrame:
     """Inverse-distance value at given targets (pollutant, day, cell_id, cx,
-    cy): an equi-join of each target to its surface's samples on
-    (pollutant, day), then the grouped sums. Each key has one surface's
-    samples (bounded by the station network) on one side."""
-    pairs = targets.join(samples.select("pollutant", "day", "x", "y", "z"), ["pollutant", "day"])
-    return _idw_sums(pairs, ["pollutant", "day", "cell_id"], power)
+    cy), one row per target whose surface has samples.
+
+    Targets and samples meet by pollutant and month: at most the grid's cells
+    on 31 days, and the station network's means of those days."""
+    by_month = lambda rows, *columns: rows.where("day IS NOT NULL").select(F.col("pollutant").alias("pollutant"), F.trunc("day", "month").alias("_month"), F.unix_date("day").alias("day"), *columns)
+    grouped = lambda rows: spread(rows, "pollutant", "_month").groupBy("pollutant", "_month")
+
+    def values(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        column = lambda table, name: table[name].to_numpy()
+        days, day = np.unique(column(known, "day"), return_inverse=True)
+        at = np.searchsorted(days, column(wanted, "day"))
+        has = days[np.minimum(at, len(days) - 1)] == column(wanted, "day") if len(days) else np.zeros(len(at), dtype=bool)
+        cells, first, cell = np.unique(column(wanted, "cell_id")[has], return_index=True, return_inverse=True)
+        if not len(cells):
+            return pa.table({"pollutant": pa.array([], pa.string()), "day": pa.array([], pa.int32()), "cell_id": pa.array([], pa.int64()), "value": pa.array([], pa.float64())})
+        found = _idw_matrix(day, *(column(known, name) for name in ("x", "y", "z")), *(column(wanted, name)[has][first] for name in ("cx", "cy")), power)
+        at, cell = np.divmod(np.unique(at[has] * len(cells) + cell), len(cells))
+        return pa.table({"pollutant": pa.repeat(wanted["pollutant"][0], len(at)), "day": days[at], "cell_id": cells[cell], "value": found[at, cell]})
+
+    found = grouped(by_month(targets, "cell_id", "cx", "cy")).cogroup(grouped(by_month(samples, "x", "y", "z")))\
+        .applyInArrow(values, "pollutant string, day int, cell_id long, value double")
+    return found.select("pollutant", F.date_from_unix_date("day").alias("day"), "cell_id", "value")
 
 
 def idw_nearest_k(surfaces: DataFrame, grid: DataFrame, k: int = 4, power: float = 3.0,
