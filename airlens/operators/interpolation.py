@@ -279,8 +279,8 @@ IDW_SURFACE_SQL = idw_surface_sql(STATION_DAILY_MEAN_SQL, SQUARE_GRID_SQL)
 # Each surface has one sample per station, so its linear system is small
 # (stations + 3 unknowns at most). It is solved once per surface inside
 # ``applyInPandas`` (one group = one surface's samples), returning the
-# coefficients of a kernel expansion. Grid values are then folded from those
-# coefficients with the same tiled equi-join as the inverse-distance surface.
+# coefficients of a kernel expansion. Grid values are then summed from those
+# coefficients with the same tiles of the grid as the inverse-distance surface.
 
 COEFF_SCHEMA = ("pollutant string, day date, terms array<struct<x:double,y:double,c:double>>, "
                 "a0 double, ax double, ay double, sill double, fit_param double")
@@ -292,19 +292,36 @@ def coincident_means(daily_means: DataFrame) -> DataFrame:
     return rows.groupBy("pollutant", "day", "x", "y").agg(F.avg("mean").alias("z"))
 
 
-def spherical(h, nugget: float, sill, rng: float):
+def spherical(h: np.ndarray, nugget: float, sill: float, rng: float) -> np.ndarray:
     """Spherical variogram: 0 at h = 0, nugget + (sill − nugget)(1.5 h/a −
-    0.5 (h/a)³) below the range a, sill beyond. Works on NumPy arrays and on
-    Spark columns."""
-    import numpy as _np
-    if isinstance(h, _np.ndarray):
-        r = _np.minimum(h / rng, 1.0)
-        g = nugget + (sill - nugget) * (1.5 * r - 0.5 * r ** 3)
-        return _np.where(h == 0, 0.0, g)
-    a = rng if isinstance(rng, Column) else F.lit(rng)
-    r = F.least(h / a, F.lit(1.0))
-    g = F.lit(nugget) + (sill - F.lit(nugget)) * (F.lit(1.5) * r - F.lit(0.5) * r * r * r)
-    return F.when(h == 0, F.lit(0.0)).otherwise(g)
+    0.5 (h/a)³) below the range a, sill beyond."""
+    r = np.minimum(h / rng, 1.0)
+    return np.where(h == 0, 0.0, nugget + (sill - nugget) * (1.5 * r - 0.5 * r ** 3))
+
+
+def kernel_surface(surfaces: DataFrame, grid: DataFrame, n_tiles: int, kernel, trend=lambda row, cx, cy: row.a0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Σ cᵢ k(|p − xᵢ|) + trend at every grid cell centre p, for surfaces with the
+    arrays x, y and c. ``kernel(row, distances)`` and ``trend(row, cx, cy)`` get
+    the surface's row; ``keep`` names columns to return."""
+    def values(frames):
+        for frame in frames:
+            found = []
+            for row in frame.itertuples(index=False):
+                total = np.zeros(len(row.cx))
+                step = max(1, 2_000_000 // len(row.cx))
+                for at in range(0, len(row.x), step):
+                    part = slice(at, at + step)
+                    total += row.c[part] @ kernel(row, np.hypot(row.x[part, None] - row.cx, row.y[part, None] - row.cy))
+                found.append(total + trend(row, row.cx, row.cy))
+            yield frame[["pollutant", "day", "cell_id", *keep]].assign(value=found)
+
+    tiles = grid_tiles(surfaces, grid, n_tiles)
+    kept = "".join(f", {name} {dict(tiles.dtypes)[name]}" for name in keep)
+    return _by_cell(tiles.mapInPandas(values, f"pollutant string, day date, cell_id array<long>{kept}, value array<double>"), *keep)
+
+
+def _term_arrays(coeffs: DataFrame) -> DataFrame:
+    return coeffs.select("*", "terms.x", "terms.y", "terms.c").drop("terms")
 
 
 def kriging_coefficients(samples: DataFrame, sill: float | None = None, rng: float = 20_000.0,
@@ -313,9 +330,6 @@ def kriging_coefficients(samples: DataFrame, sill: float | None = None, rng: flo
     Σ cᵢ γ(|p − xᵢ|) + a0, from [Γ 1; 1ᵀ 0][c; a0] = [z; 0]. Without a
     ``sill`` each surface uses its samples' variance (1 when that is 0).
     Groups with fewer than 2 samples or a singular system give no row."""
-    import numpy as np
-    import pandas as pd
-
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         n = len(pdf)
         if n < 2:
@@ -338,13 +352,12 @@ def kriging_coefficients(samples: DataFrame, sill: float | None = None, rng: flo
                              "terms": [terms], "a0": [float(sol[n])], "ax": [0.0], "ay": [0.0],
                              "sill": [s], "fit_param": [rng]})
 
-    return samples.groupBy("pollutant", "day").applyInPandas(solve, COEFF_SCHEMA)
+    return spread(samples, "pollutant", "day").groupBy("pollutant", "day").applyInPandas(solve, COEFF_SCHEMA)
 
 
 def _tps_kernel(r):
-    import numpy as _np
-    with _np.errstate(divide="ignore", invalid="ignore"):
-        return _np.where(r > 0, r * r * _np.log(r), 0.0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(r > 0, r * r * np.log(r), 0.0)
 
 
 def spline_coefficients(samples: DataFrame, scale: float = 1000.0,
@@ -354,8 +367,6 @@ def spline_coefficients(samples: DataFrame, scale: float = 1000.0,
     The smoothing λ minimises generalised cross-validation,
     GCV(λ) = n‖(I − A)z‖² / tr(I − A)², over the ``lambdas`` grid. Needs
     three samples not on one line; other groups give no row."""
-    import numpy as np
-    import pandas as pd
     empty = ["pollutant", "day", "terms", "a0", "ax", "ay", "sill", "fit_param"]
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -396,26 +407,16 @@ def spline_coefficients(samples: DataFrame, scale: float = 1000.0,
                              "terms": [terms], "a0": [float(sol[n])], "ax": [float(sol[n + 1])],
                              "ay": [float(sol[n + 2])], "sill": [0.0], "fit_param": [lam]})
 
-    return samples.groupBy("pollutant", "day").applyInPandas(solve, COEFF_SCHEMA)
-
-
-def kriging_surface(coeffs: DataFrame, grid: DataFrame, nugget: float = 0.0, n_tiles: int = 64) -> DataFrame:
-    cells = surface_cells(coeffs, grid, n_tiles)
-    total = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["c"] * spherical(
-        F.sqrt((t["x"] - F.col("cx")) * (t["x"] - F.col("cx")) + (t["y"] - F.col("cy")) * (t["y"] - F.col("cy"))),
-        nugget, F.col("sill"), F.col("fit_param")))
-    return cells.select("pollutant", "day", "cell_id", (total + F.col("a0")).alias("value"))
+    return spread(samples, "pollutant", "day").groupBy("pollutant", "day").applyInPandas(solve, COEFF_SCHEMA)
 
 
-def spline_surface(coeffs: DataFrame, grid: DataFrame, scale: float = 1000.0, n_tiles: int = 64) -> DataFrame:
-    cells = surface_cells(coeffs, grid, n_tiles)
-    px, py = F.col("cx") / scale, F.col("cy") / scale
+def kriging_surface(coeffs: DataFrame, grid: DataFrame, nugget: float = 0.0, n_tiles: int = 8) -> DataFrame:
+    return kernel_surface(_term_arrays(coeffs), grid, n_tiles, lambda row, h: spherical(h, nugget, row.sill, row.fit_param))
 
-    def phi(t):
-        r = F.sqrt((t["x"] - px) * (t["x"] - px) + (t["y"] - py) * (t["y"] - py))
-        return F.when(r > 0, r * r * F.log(r)).otherwise(F.lit(0.0))
 
-    total = F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["c"] * phi(t))
-    value = total + F.col("a0") + F.col("ax") * px + F.col("ay") * py
-    return cells.select("pollutant", "day", "cell_id", value.alias("value"),
-                        F.col("fit_param").alias("smoothing"))
+def spline_surface(coeffs: DataFrame, grid: DataFrame, scale: float = 1000.0, n_tiles: int = 8) -> DataFrame:
+    # The coefficients' coordinates are in units of ``scale``.
+    scaled = grid.select("cell_id", (F.col("cx") / scale).alias("cx"), (F.col("cy") / scale).alias("cy"))
+    plane = lambda row, cx, cy: row.a0 + row.ax * cx + row.ay * cy
+    return kernel_surface(_term_arrays(coeffs), scaled, n_tiles, lambda row, h: _tps_kernel(h), plane, keep=("fit_param",))\
+        .withColumnRenamed("fit_param", "smoothing")

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlens.operators.interpolation import surface_cells
+from airlens.operators.interpolation import kernel_surface
 
 # Share of the sill reached at a distance of u ranges; ties between models go to the first.
 MODELS = ("spherical", "exponential", "gaussian")
@@ -24,11 +24,6 @@ def rise(model: str, u: np.ndarray) -> np.ndarray:
     return 1 - np.exp(-u) if model == "exponential" else 1 - np.exp(-u * u)
 
 
-def _rise_column(model: Column, u: Column) -> Column:
-    capped = F.least(u, F.lit(1.0))
-    return F.when(model == "spherical", 1.5 * capped - 0.5 * capped * capped * capped).when(model == "exponential", 1 - F.exp(-u)).otherwise(1 - F.exp(-u * u))
-
-
 def _best_parts(f: np.ndarray, gamma: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nugget, partial sill and misfit of least weighted squares for each row of ``f``, neither below 0."""
     w, wf, wff = n.sum(), f @ n, (f * f) @ n
@@ -81,7 +76,7 @@ def fit_variograms(bins: DataFrame, lag: float) -> DataFrame:
     return surfaces.mapInPandas(fit, _FIT)
 
 
-def fitted_kriging(samples: DataFrame, fits: DataFrame, grid: DataFrame, n_tiles: int = 64) -> DataFrame:
+def fitted_kriging(samples: DataFrame, fits: DataFrame, grid: DataFrame, n_tiles: int = 8) -> DataFrame:
     """Ordinary kriging of every surface at the grid's centres with its chosen model.
 
     Each surface's system has one unknown per station and one more. Where it has
@@ -108,8 +103,5 @@ def fitted_kriging(samples: DataFrame, fits: DataFrame, grid: DataFrame, n_tiles
 
     solved = stations.select("pollutant", "day", "model", "nugget", "part", "range_m", "s.x", "s.y", "s.z").mapInPandas(
         solve, "pollutant string, day date, model string, nugget double, part double, range_m double, x array<double>, y array<double>, z array<double>, c array<double>, a0 double")
-    terms = solved.select("pollutant", "day", "model", "nugget", "part", "range_m", "a0", F.arrays_zip("x", "y", "c").alias("terms"))
-    distance = lambda t: F.sqrt((t["x"] - F.col("cx")) * (t["x"] - F.col("cx")) + (t["y"] - F.col("cy")) * (t["y"] - F.col("cy")))
-    gamma = lambda h: F.when(h > 0, F.col("nugget") + F.col("part") * _rise_column(F.col("model"), h / F.col("range_m"))).otherwise(0.0)
-    total = F.aggregate("terms", F.lit(0.0), lambda sum_, t: sum_ + t["c"] * gamma(distance(t)))
-    return surface_cells(terms, grid, n_tiles).select("pollutant", "day", "cell_id", (total + F.col("a0")).alias("value"))
+    gamma = lambda row, h: np.where(h > 0, row.nugget + row.part * rise(row.model, h / row.range_m), 0.0)
+    return kernel_surface(solved.drop("z"), grid, n_tiles, gamma)

@@ -36,3 +36,7 @@ def test_samples_are_not_copied_per_cell(spark):
         known = [r for r in samples.collect() if r["day"] == DAY]
         weights = [((r["x"] - 1) ** 2 + (r["y"] - 1) ** 2) ** -1.5 for r in known]
         assert abs(values[DAY, 2] - sum(w * r["z"] for w, r in zip(weights, known)) / sum(weights)) < 1e-12
+
+
+def test_surfaces_are_fitted_in_many_tasks(spark):
+    assert ip.spline_coefficients(_samples(spark)).rdd.getNumPartitions() > 1
