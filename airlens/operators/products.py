@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from airlens.functions.dates import utc_date, yyyymmdd
 from airlens.operators.geometry import grid_cell_of
+from airlens.operators.interpolation import spread
 from airlens.operators.raster import FIXED_MAX, ramp_level, ramp_rgb
 from airlens.operators.readings import PLOTTED_POLLUTANTS
 
@@ -267,26 +268,24 @@ def map_images(surface: DataFrame, grid: DataFrame, daily: DataFrame, fixed: Dat
     stay transparent and coloured pixels carry alpha 190. One group is one
     image, bounded by the grid's extent, not by the data volume.
     """
-    fixa = surface.join(fixed, "pollutant").select("pollutant", "day", "cell_id", "value", "vmin", "vmax",
-                                                    F.lit("fixa").alias("scale"))
-    movel = surface.join(daily.select("pollutant", "day", "vmin", "vmax"), ["pollutant", "day"])\
-        .select("pollutant", "day", "cell_id", "value", "vmin", "vmax", F.lit("movel").alias("scale"))
-    both = fixa.unionByName(movel).join(grid.select("cell_id", "i", "j"), "cell_id")
-    r, g, b = ramp_rgb(ramp_level(F.col("value"), F.col("vmin"), F.col("vmax")))
-    coloured = both.select("pollutant", "day", "scale", "vmin", "vmax", "i", "j", r.alias("r"), g.alias("g"),
-                           b.alias("b"))
+    # Each cell meets both scales in one row, so the surface is computed once.
+    scale = lambda name: F.struct(F.lit(name).alias("scale"), "vmin", "vmax").alias(name)
+    scaled = surface.join(fixed.select("pollutant", scale("fixa")), "pollutant", "left")\
+        .join(daily.select("pollutant", "day", scale("movel")), ["pollutant", "day"], "left")
+    both = scaled.select("pollutant", "day", "cell_id", "value", F.explode(F.array_compact(F.array("fixa", "movel"))).alias("_s"))\
+        .select("pollutant", "day", "cell_id", "value", "_s.*").join(grid.select("cell_id", "i", "j"), "cell_id")
+    levels = both.select("pollutant", "day", "scale", "vmin", "vmax", "i", "j", ramp_level(F.col("value"), F.col("vmin"), F.col("vmax")).alias("level"))
+    palette = np.array(grid.sparkSession.range(256).orderBy("id").select(*ramp_rgb(F.col("id"))).collect(), dtype=np.uint8)
     extent = grid.agg(F.max("i").alias("ni"), F.max("j").alias("nj")).first()
     ni, nj = int(extent["ni"]) + 1, int(extent["nj"]) + 1
     k = pixels_per_cell
 
     def render(pdf: pd.DataFrame) -> pd.DataFrame:
         cellsimg = np.zeros((nj, ni, 4), dtype=np.uint8)
-        ok = pdf["r"].notna()
+        ok = pdf["level"].notna()
         sub = pdf[ok]
         jj, ii = sub["j"].to_numpy(dtype=np.int64), sub["i"].to_numpy(dtype=np.int64)
-        cellsimg[jj, ii, 0] = sub["r"].to_numpy(dtype=np.uint8)
-        cellsimg[jj, ii, 1] = sub["g"].to_numpy(dtype=np.uint8)
-        cellsimg[jj, ii, 2] = sub["b"].to_numpy(dtype=np.uint8)
+        cellsimg[jj, ii, :3] = palette[sub["level"].to_numpy(dtype=np.int64)]
         cellsimg[jj, ii, 3] = 190
         img = np.repeat(np.repeat(cellsimg, k, axis=0), k, axis=1)
         first = pdf.iloc[0]
@@ -299,7 +298,7 @@ def map_images(surface: DataFrame, grid: DataFrame, daily: DataFrame, fixed: Dat
 
     schema = ("pollutant string, day date, scale string, file_name string, width int, height int, "
               "n_cells long, png binary")
-    return coloured.groupBy("pollutant", "day", "scale").applyInPandas(render, schema)
+    return spread(levels, "pollutant", "day", "scale").groupBy("pollutant", "day", "scale").applyInPandas(render, schema)
 
 
 # Reference SQL (DuckDB) of the calendar-based products.

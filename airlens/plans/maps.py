@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from airlens.operators import raster as rs
 from airlens.plans import study
-from airlens.session import shared_folder
+from airlens.session import cut_lineage, shared_folder
 from airlens.sources.tables import read_table
 
 
@@ -71,9 +71,10 @@ def rasterize_surface(spark, folder, width: int = 1000, height: int = 1000):
 def map_image_render(spark, folder, pixels_per_cell: int = PIXELS_PER_CELL):
     from airlens.operators import products as pr
     grid, _ = study._grid(spark, folder)
-    surface = study.idw_surface(spark, folder)
-    plotted = surface.where(surface.pollutant.isin(*study.rd.PLOTTED_POLLUTANTS))
-    return pr.map_images(plotted, grid, study.daily_scale(spark, folder), pr.fixed_scale(spark),
+    means = study.station_daily_mean(spark, folder)
+    plotted = cut_lineage(means.where(means.pollutant.isin(*study.rd.PLOTTED_POLLUTANTS)))
+    surface = study.ip.idw_surface(study.ip.idw_samples(plotted), grid)
+    return pr.map_images(surface, grid, study.rd.daily_scale(plotted), pr.fixed_scale(spark),
                          pixels_per_cell)
 
 

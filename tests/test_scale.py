@@ -40,3 +40,13 @@ def test_samples_are_not_copied_per_cell(spark):
 
 def test_surfaces_are_fitted_in_many_tasks(spark):
     assert ip.spline_coefficients(_samples(spark)).rdd.getNumPartitions() > 1
+
+
+def test_images_compute_their_surface_once(spark):
+    grid = spark.createDataFrame([(1, 0, 0, 3.0, 0.0), (2, 1, 0, 1.0, 1.0)], GRID)
+    surface = spark.createDataFrame([("O3", DAY, 1, 20.0), ("O3", DAY, 2, 90.0)], "pollutant string, day date, cell_id long, value double")
+    daily = spark.createDataFrame([("O3", DAY, 10.0, 100.0)], "pollutant string, day date, vmin double, vmax double")
+    images = pr.map_images(surface, grid, daily, pr.fixed_scale(spark))
+    assert "Union" not in _plan(images)
+    assert sorted((r["file_name"], r["n_cells"]) for r in images.collect()) == [
+        ("png_fixa/O3_20220501_0_200_fixa.png", 2), ("png_movel/O3_20220501_10_100_movel.png", 2)]
