@@ -77,7 +77,8 @@ def raster_sample(rasters: DataFrame, pixels: DataFrame, points: DataFrame) -> D
     inside = (col >= 0) & (col < F.col("width")) & (row >= 0) & (row < F.col("height"))
     located = pairs.select("raster_id", F.col("station_code").cast("long").alias("station_code"),
                            F.when(inside, row).alias("row"), F.when(inside, col).alias("col"))
-    out = located.join(pixels.select("raster_id", "row", "col", "red", "green", "blue"), ["raster_id", "row", "col"], "left")
+    # Pixels compress so well that their files look small enough to broadcast; a merge join never holds them whole.
+    out = located.join(pixels.select("raster_id", "row", "col", "red", "green", "blue").hint("merge"), ["raster_id", "row", "col"], "left")
     return out.select("raster_id", "station_code", "row", "col",
                       *[F.col(b).cast("smallint").alias(b) for b in ("red", "green", "blue")])
 
