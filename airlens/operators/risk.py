@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlens.operators.interpolation import idw_at
@@ -33,13 +35,16 @@ def month_exposures(places: DataFrame, samples: DataFrame, pollutants=PLOTTED_PO
     return values.join(visits.select("cell_id", "month", "cases"), ["cell_id", "month"])
 
 
-def _moments(b: Column) -> Column:
-    """Weighted mean and variance of ``values``, each weighted by e^(b·value)."""
-    top = F.when(b > 0, F.array_max("values")).otherwise(F.array_min("values"))
-    weights = F.transform("values", lambda x: F.exp(b * (x - top)))
-    total = lambda items: F.aggregate(items, F.lit(0.0), lambda a, x: a + x)
-    mean = total(F.zip_with("values", weights, lambda x, w: x * w)) / total(weights)
-    return F.struct(mean.alias("mean"), (total(F.zip_with("values", weights, lambda x, w: w * (x - mean) * (x - mean))) / total(weights)).alias("variance"))
+def _moments(values: pd.Series, b: pd.Series) -> pd.DataFrame:
+    """Weighted mean and variance of each array, its values weighted by e^(b·value)."""
+    sizes = values.map(len).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    x, b = np.concatenate(values.to_list()), np.repeat(b.to_numpy(), sizes)
+    each = lambda of, items: np.repeat(of.reduceat(items, starts), sizes)
+    weight = np.exp(b * x - each(np.maximum, b * x))
+    weight /= each(np.add, weight)
+    mean = each(np.add, weight * x)
+    return pd.DataFrame({"mean": mean[starts], "variance": np.add.reduceat(weight * (x - mean) ** 2, starts)})
 
 
 def case_crossover(exposures: DataFrame, step: float = 10.0, tolerance: float = 1e-10, max_steps: int = 200) -> DataFrame:
@@ -60,11 +65,12 @@ def case_crossover(exposures: DataFrame, step: float = 10.0, tolerance: float =
     # Current coefficient of each pollutant and the range that holds the best one.
     open_ = {row["pollutant"]: (0.0, -math.inf, math.inf) for row in summary if row["below"] > 0 and row["above"] > 0}
     fitted = {}
+    moments = F.pandas_udf(_moments, "mean double, variance double")
     for _ in range(max_steps):
         if not open_:
             break
         b = F.element_at(F.create_map(*[F.lit(part) for name, (at, _, _) in open_.items() for part in (name, at)]), F.col("pollutant"))
-        parts = sets.where(F.col("pollutant").isin(*open_)).withColumn("b", b).select("pollutant", "n", "total", _moments(F.col("b")).alias("m"))
+        parts = sets.where(F.col("pollutant").isin(*open_)).withColumn("b", b).select("pollutant", "n", "total", moments("values", "b").alias("m"))
         for row in parts.groupBy("pollutant").agg(F.sum(F.col("total") - F.col("n") * F.col("m.mean")).alias("slope"),
                                                   F.sum(F.col("n") * F.col("m.variance")).alias("information")).collect():
             name, slope, information = row

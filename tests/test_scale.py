@@ -25,6 +25,14 @@ def _samples(spark, days=12):
                                  "pollutant string, day date, x double, y double, z double")
 
 
+def test_pixels_are_not_broadcast(spark):
+    rasters = spark.createDataFrame([(1, 2, 2, 0.0, 2.0, 1.0, -1.0)], "raster_id long, width int, height int, origin_x double, origin_y double, pixel_width double, pixel_height double")
+    pixels = spark.createDataFrame([(1, 0, 1, 7, 8, 9)], "raster_id long, row int, col int, red int, green int, blue int")
+    out = rs.raster_sample(rasters, pixels, spark.createDataFrame([(5, 1.5, 1.5), (6, 9.0, 9.0)], "station_code long, x double, y double"))
+    assert "LeftOuter" in _plan(out) and "BroadcastHashJoin [raster_id" not in _plan(out)
+    assert sorted(map(tuple, out.collect())) == [(1, 5, 0, 1, 7, 8, 9), (1, 6, None, None, None, None, None)]
+
+
 def test_samples_are_not_copied_per_cell(spark):
     grid = spark.createDataFrame([(1, 0, 0, 3.0, 0.0), (2, 1, 0, 1.0, 1.0)], GRID)
     samples = _samples(spark, 2)
@@ -50,3 +58,18 @@ def test_images_compute_their_surface_once(spark):
     assert "Union" not in _plan(images)
     assert sorted((r["file_name"], r["n_cells"]) for r in images.collect()) == [
         ("png_fixa/O3_20220501_0_200_fixa.png", 2), ("png_movel/O3_20220501_10_100_movel.png", 2)]
+
+
+def test_moments_of_many_months_at_once():
+    values = [[1.0, 2.0, 4.0], [700.0, 900.0]]
+    found = risk._moments(pd.Series(values), pd.Series([0.5, 2.0]))
+    weights = np.exp(0.5 * np.array(values[0]))
+    mean = np.average(values[0], weights=weights)
+    assert np.allclose(found["mean"], [mean, 900.0])
+    assert np.allclose(found["variance"], [np.average((np.array(values[0]) - mean) ** 2, weights=weights), 0.0])
+
+
+def test_landed_files_hold_stretches_of_values(spark, small):
+    root = streams.land(spark, small, "census_files", by="file_name")
+    files = spark.read.parquet(f"{root}/landing").selectExpr("file_name", "_metadata.file_path AS at").distinct()
+    assert files.count() == files.select("file_name").distinct().count()
