@@ -21,7 +21,7 @@ from airlens.operators.readings import PLOTTED_POLLUTANTS
 from airlens.operators.geometry import LOCATION_GRID_CELL_SQL
 from airlens.operators.interpolation import IDW_SURFACE_SQL
 from airlens.operators.readings import STATION_DAILY_MEAN_SQL
-from airlens.operators.visits import DAY_SQL, LOOKBACK_DAYS_SQL, dated_visits, severity_columns
+from airlens.operators.visits import DAY_SQL, LOOKBACK_DAYS_SQL, dated_visits, each_lookback_day, severity_columns
 from airlens.session import cut_lineage
 
 TRUSTED_COUNTRY = "BRAZIL"
@@ -133,22 +133,33 @@ def oldest_candidates(candidates: DataFrame, n: int = 100_000) -> DataFrame:
                       "location_id", "visit_id", "visit_day", "pollutant")
 
 
-def lookback_exposure(trusted: DataFrame, lookback: DataFrame, samples: DataFrame, grid: DataFrame,
+def lookback_exposure(trusted: DataFrame, dated: DataFrame, samples: DataFrame, grid: DataFrame,
                       bounds, size: float = 1000.0, power: float = 3.0,
                       pollutants=PLOTTED_POLLUTANTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Value at each trusted location on each look-back day with a surface.
 
-    Locations meet the values of all pollutants of a cell and day in one row,
-    and are copied per pollutant only after that. ``keep`` names further columns
-    of ``trusted`` to return."""
+    ``dated`` has the visit_id and visit_day of every visit. Locations in one
+    cell with one visit day share their look-back values, so these are gathered
+    once per cell and visit day, and a location stays one row until it has met
+    them. ``keep`` names further columns of ``trusted`` to return."""
     keys = F.broadcast(surface_keys(samples, pollutants))
-    rows = cut_lineage(grid_cell_of(trusted, grid, bounds, size).join(lookback, "visit_id").select("location_id", "cell_id", "matched", "offset", "day", *keep))
-    targets = rows.where("matched").select("day", "cell_id").distinct().join(keys, "day").join(grid.select("cell_id", "cx", "cy"), "cell_id")
-    values = idw_at(targets, samples, power).groupBy("day", "cell_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("pollutant", "value"))).alias("_values"))
-    valued = rows.drop("matched").join(values, ["day", "cell_id"], "left").join(keys, "day")
-    value = F.try_element_at("_values", F.col("pollutant"))
-    return valued.select("location_id", "pollutant", "offset", "day", F.coalesce(value, F.lit(0.0)).alias("value"), value.isNotNull().alias("matched"), *keep)
+    located = cut_lineage(grid_cell_of(trusted, grid, bounds, size).join(dated, "visit_id").select("location_id", "cell_id", "visit_day", *keep))
+    # Locations outside every cell have a null cell_id.
+    days = each_lookback_day(located.select("cell_id", "visit_day").distinct())
+    wanted = days.select("cell_id", "day").distinct().join(keys, "day")
+    values = idw_at(wanted.join(grid.select("cell_id", "cx", "cy"), "cell_id"), samples, power)
+    surfaces = wanted.join(values, ["pollutant", "day", "cell_id"], "left").groupBy("cell_id", "day").agg(F.collect_list(F.struct(
+        "pollutant", F.coalesce("value", F.lit(0.0)).alias("value"), F.col("value").isNotNull().alias("matched"))).alias("_surfaces"))
+    weeks = _join_in_cell(days, surfaces, "day").groupBy("cell_id", "visit_day").agg(F.collect_list(F.struct("offset", "day", "_surfaces")).alias("_week"))
+    return _join_in_cell(located, weeks, "visit_day").select("location_id", *keep, F.inline("_week"))\
+        .select("location_id", "offset", "day", *keep, F.inline("_surfaces"))\
+        .select("location_id", "pollutant", "offset", "day", "value", "matched", *keep)
+
+
+def _join_in_cell(rows: DataFrame, others: DataFrame, day: str) -> DataFrame:
+    """Inner join on the cell and ``day``; a null cell is a cell like any other."""
+    others = others.withColumnsRenamed({"cell_id": "_cell", day: "_day"})
+    return rows.join(others, F.col("cell_id").eqNullSafe(F.col("_cell")) & (F.col(day) == F.col("_day"))).drop("_cell", "_day")
 
 
 ADMISSION_COUNTS = ("admitted_visits", "other_visits")

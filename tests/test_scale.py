@@ -5,6 +5,7 @@ import datetime
 import numpy as np
 import pandas as pd
 
+from airlens.operators import exposure as ex
 from airlens.operators import interpolation as ip
 from airlens.operators import products as pr
 from airlens.operators import raster as rs
@@ -73,3 +74,18 @@ def test_landed_files_hold_stretches_of_values(spark, small):
     root = streams.land(spark, small, "census_files", by="file_name")
     files = spark.read.parquet(f"{root}/landing").selectExpr("file_name", "_metadata.file_path AS at").distinct()
     assert files.count() == files.select("file_name").distinct().count()
+
+
+def test_locations_meet_their_week_as_single_rows(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ex, "cut_lineage", lambda rows: kept.append(rows.count()) or rows)
+    grid = spark.createDataFrame([(0, 0, 0, 5.0, 15.0), (1, 1, 0, 15.0, 15.0)], GRID)
+    trusted = spark.createDataFrame([(1, 7, 4.0, 14.0), (2, 7, 6.0, 16.0), (3, 8, 99.0, 99.0), (4, 8, None, None), (5, 9, 4.0, 14.0)],
+                                    "location_id long, visit_id long, x double, y double")
+    last = DAY + datetime.timedelta(3)
+    dated = spark.createDataFrame([(7, last), (8, last)], "visit_id long, visit_day date")
+    found = ex.lookback_exposure(trusted, dated, _samples(spark), grid, (0.0, 0.0, 20.0, 20.0), 10.0).collect()
+    assert kept == [4]
+    assert sorted((r["location_id"], r["offset"], r["day"]) for r in found) == [
+        (at, back, last - datetime.timedelta(back)) for at in (1, 2, 3, 4) for back in range(4)]
+    assert all((r["matched"], r["value"] > 0) == (r["location_id"] < 3,) * 2 for r in found)
